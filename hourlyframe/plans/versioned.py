@@ -1,0 +1,89 @@
+"""Keyed tables that are upserted by writing a new version folder.
+
+Without a transactional table format, an upsert is done copy-on-write:
+the current version and the new rows are combined, the latest row per key
+is kept, and the result is written as the next version folder.  Readers
+take the highest complete version, so a failed write never exposes a half
+merge and a rerun simply writes the same version again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_MARK = "_SUCCESS"
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), _MARK)):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    v = _versions(spark, path)
+    return v[-1] if v else None
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    v = current_version(spark, path)
+    return None if v is None else spark.read.parquet(f"{path}/v={v}")
+
+
+def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row with the greatest ``order`` per key (one partial-aggregating shuffle)."""
+    cols = [c for c in df.columns if c not in keys]
+    order_struct = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    agg = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), order_struct).alias("__row"))
+    return agg.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])
+
+
+def upsert(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str],
+           order: Sequence[Column | str]) -> DataFrame:
+    """Merge ``rows`` into the keyed table at ``path``; the latest by ``order`` wins."""
+    cur = read_current(spark, path)
+    merged = rows if cur is None else cur.select(*rows.columns).unionByName(rows)
+    nxt = 0 if cur is None else current_version(spark, path) + 1
+    keep_latest(merged, keys, order).write.mode("overwrite").parquet(f"{path}/v={nxt}")
+    return spark.read.parquet(f"{path}/v={nxt}")
+
+
+def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace every key present in ``rows`` by exactly ``rows``' rows for it.
+
+    Keys may hold many rows (a request's result rows); keys absent from
+    ``rows`` keep their rows.
+    """
+    cur = read_current(spark, path)
+    if cur is None:
+        merged = rows
+        nxt = 0
+    else:
+        kept = cur.join(rows.select(*keys).distinct(), list(keys), "left_anti")
+        merged = kept.unionByName(rows.select(*cur.columns))
+        nxt = current_version(spark, path) + 1
+    merged.write.mode("overwrite").parquet(f"{path}/v={nxt}")
+    return spark.read.parquet(f"{path}/v={nxt}")
+
+
+def delete_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Drop every row whose key is in ``keys_df``."""
+    cur = read_current(spark, path)
+    if cur is None:
+        return None
+    nxt = current_version(spark, path) + 1
+    cur.join(keys_df.select(*keys).distinct(), list(keys), "left_anti") \
+       .write.mode("overwrite").parquet(f"{path}/v={nxt}")
+    return spark.read.parquet(f"{path}/v={nxt}")
