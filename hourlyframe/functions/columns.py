@@ -62,6 +62,21 @@ def exact_total(x: Column | str) -> Column:
     return F.sum(missing_as_null(x).cast(EXACT_TYPE))
 
 
+def round_stat_sql(v: str) -> str:
+    """SQL text of ``round_stat`` over the SQL expression ``v``."""
+    return f"(rint(CAST({v} AS DOUBLE) * 100D) / 100D + 0D)"
+
+
+def missing_as_null_sql(name: str) -> str:
+    """SQL text of ``missing_as_null`` over the column ``name``."""
+    return f"nanvl({quote(name)}, CAST(NULL AS DOUBLE))"
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def round_stat(v: Column | str) -> Column:
     """Round a statistic to two decimals, ties to even, on 100·v in double.
 

@@ -17,6 +17,8 @@ Decode status, first that applies:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,27 +119,28 @@ def decode(payloads: DataFrame, catalog: Catalog, keep_arrays: bool = False) ->
     return df.drop("__v", "__time")
 
 
-def explode_hours(decoded: DataFrame, catalog: Catalog) -> DataFrame:
+def explode_hours(decoded: DataFrame, catalog: Catalog, carry: Sequence[str] = ()) -> DataFrame:
     """Wide hourly rows of decoded payloads: one row per array position.
 
     Columns: request_id, group_name, idx (0-based), time_text, time, then one
     double per catalog variable (null outside the row's group or when the
     variable is absent).  Expects ``decode(..., keep_arrays=True)`` rows with
-    status ok.
+    status ok.  Columns named in ``carry`` are passed through after
+    group_name.
     """
     names = catalog.all_variables
     empty = F.array().cast("array<double>")
     arrays = decoded.select(
-        "request_id", "group_name",
+        "request_id", "group_name", *carry,
         F.col("__time").alias("time_text"),
         *[F.coalesce(F.col(f"__arr_{x}"), empty).alias(x) for x in names],
     )
     zipped = arrays.select(
-        "request_id", "group_name",
+        "request_id", "group_name", *carry,
         F.posexplode(F.arrays_zip("time_text", *names)).alias("idx", "h"),
     )
     return zipped.select(
-        "request_id", "group_name", F.col("idx").cast("int").alias("idx"),
+        "request_id", "group_name", *carry, F.col("idx").cast("int").alias("idx"),
         F.col("h.time_text").alias("time_text"),
         parse_local_time(F.col("h.time_text")).alias("time"),
         *[F.col(f"h.{x}").alias(x) for x in names],

@@ -25,7 +25,7 @@ REQUEST_COLUMNS = ["request_id", "latitude", "longitude", "start_date", "end_dat
 
 
 def _member(path: str) -> Column:
-    return F.expr(f"try_variant_get(__v, '{path}')")
+    return F.try_variant_get(F.col("__v"), path, "variant")
 
 
 def _json_type(member: Column) -> Column:
@@ -38,12 +38,12 @@ def _is_number(t: Column) -> Column:
 
 def _number(path: str) -> Column:
     t = _json_type(_member(path))
-    return F.when(_is_number(t), F.expr(f"try_variant_get(__v, '{path}', 'double')"))
+    return F.when(_is_number(t), F.try_variant_get(F.col("__v"), path, "double"))
 
 
 def _string(path: str) -> Column:
     t = _json_type(_member(path))
-    return F.when(t == "STRING", F.expr(f"try_variant_get(__v, '{path}', 'string')"))
+    return F.when(t == "STRING", F.try_variant_get(F.col("__v"), path, "string"))
 
 
 def switch_on(member: Column) -> Column:
@@ -85,7 +85,7 @@ def request_scan(docs: DataFrame, catalog: Catalog) -> DataFrame:
     groups_on = F.filter(F.array(*on), lambda x: x.isNotNull()) if on else F.array().cast("array<string>")
     return df.select(
         "doc_id", "file_path", "landed_at",
-        F.expr("try_variant_get(__v, '$.request_id', 'bigint')").alias("request_id"),
+        F.try_variant_get(F.col("__v"), "$.request_id", "bigint").alias("request_id"),
         _number("$.latitude").alias("latitude"),
         _number("$.longitude").alias("longitude"),
         _string("$.start_date").alias("start_date"),
@@ -118,7 +118,7 @@ def effective_resolution(requested: Column) -> Column:
 
 
 def _parse_date(text: Column) -> Column:
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))
 
 
 def validate(current: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ Semantics shared by all grains:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -28,9 +28,10 @@ from hourlyframe.functions.columns import (
     EXACT_TYPE,
     day_of,
     day_start,
-    missing_as_null,
+    missing_as_null_sql,
     month_start,
-    round_stat,
+    quote,
+    round_stat_sql,
 )
 
 DAILY_STATS = ("mean", "min", "max")
@@ -50,6 +51,10 @@ GRAIN_STATS = {
     "daily_summary": FULL_STATS,
 }
 
+# Wide rollups build their many aggregate and output expressions as SQL
+# text, handed to Spark in one call per step: each expression is then one
+# round trip to the JVM instead of a dozen.
+
 
 def default_measures(df: DataFrame, keys: Sequence[str], time_col: str,
                      exclude: Sequence[str] = ("latitude", "longitude")) -> list[str]:
@@ -59,81 +64,133 @@ def default_measures(df: DataFrame, keys: Sequence[str], time_col: str,
             if f.name not in skip and isinstance(f.dataType, NumericType)]
 
 
-def _partials(measures: Sequence[str], weight: Column | None = None) -> list[Column]:
-    """Mergeable per-measure partial aggregates: total, count, min, max."""
+def _p(m: str, part: str) -> str:
+    return quote(f"{m}__{part}")
+
+
+def _partials(measures: Sequence[str]) -> list:
+    """Mergeable per-measure partial aggregates: exact total, count, min, max."""
     out = []
     for m in measures:
-        x = missing_as_null(m)
-        present = x.isNotNull().cast("long")
-        if weight is None:
-            out += [F.sum(x.cast(EXACT_TYPE)).alias(f"{m}__s"),
-                    F.count(x).alias(f"{m}__c")]
-        else:
-            out += [F.sum(x.cast(EXACT_TYPE) * weight).alias(f"{m}__s"),
-                    F.sum(present * weight).alias(f"{m}__c")]
-        out += [F.min(x).alias(f"{m}__lo"), F.max(x).alias(f"{m}__hi")]
+        x = missing_as_null_sql(m)
+        out += [F.expr(f"sum(CAST({x} AS {EXACT_TYPE})) AS {_p(m, 's')}"),
+                F.expr(f"count({x}) AS {_p(m, 'c')}"),
+                F.expr(f"min({x}) AS {_p(m, 'lo')}"),
+                F.expr(f"max({x}) AS {_p(m, 'hi')}")]
     return out
 
 
-def _finish(m: str, stat: str, delivered: Column | None = None) -> Column:
-    """A rounded statistic from the partial aggregates of measure ``m``."""
-    s, c = F.col(f"{m}__s"), F.col(f"{m}__c")
+def _finish(m: str, stat: str, present: str | None = None) -> str:
+    """SQL text of a rounded statistic from the partial aggregates of ``m``.
+
+    ``present`` is a boolean SQL expression; where it is false every
+    statistic is null, the sum included, so that a group that was never
+    delivered does not read as zero.
+    """
+    s, c = _p(m, "s"), _p(m, "c")
     if stat == "mean":
-        v = F.when(c > 0, s.cast("double") / c.cast("double"))
+        v = f"CASE WHEN {c} > 0 THEN CAST({s} AS DOUBLE) / CAST({c} AS DOUBLE) END"
     elif stat == "min":
-        v = F.col(f"{m}__lo")
+        v = _p(m, "lo")
     elif stat == "max":
-        v = F.col(f"{m}__hi")
+        v = _p(m, "hi")
     elif stat == "sum":
-        v = F.coalesce(s.cast("double"), F.lit(0.0))
-        if delivered is not None:
-            v = F.when(delivered, v)
+        v = f"coalesce(CAST({s} AS DOUBLE), 0D)"
     else:
         raise ValueError(f"unknown statistic {stat!r}")
-    return round_stat(v)
+    r = round_stat_sql(v)
+    return r if present is None else f"CASE WHEN {present} THEN {r} END"
 
 
-def rollup(df: DataFrame, grain: str, measures: Sequence[str] | None = None,
-           keys: Sequence[str] = ("request_id",), time_col: str = "time",
-           stats: Sequence[str] | None = None) -> DataFrame:
-    """Wide rollup: keys, the bucket key, then ``{measure}_{stat}`` per measure.
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    ``grain`` is 'daily', 'monthly' or 'daily_summary'.  ``measures``
-    defaults to the numeric non-key columns, so a rollup can itself be
-    rolled up again (its columns become ``{column}_{stat}``).
+
+def _emit(parts: DataFrame, ids: Sequence[str], measures: Sequence[str], stats: Sequence[str],
+          long: bool, present_of: Callable[[str], str | None] = lambda m: None) -> DataFrame:
+    """Finish the partials: wide ``{measure}_{stat}`` columns, or long rows.
+
+    Long output has one row per id and measure: ``variable`` then one
+    column per statistic, produced by one ``inline`` generator in the same
+    projection.
     """
+    head = [quote(k) for k in ids]
+    if not long:
+        return parts.selectExpr(*head, *[f"{_finish(m, s, present_of(m))} AS {quote(f'{m}_{s}')}"
+                                         for m in measures for s in stats])
+    structs = ", ".join(
+        "named_struct('variable', " + _literal(m) + ", "
+        + ", ".join(f"{_literal(s)}, {_finish(m, s, present_of(m))}" for s in stats) + ")"
+        for m in measures)
+    return parts.selectExpr(*head, f"inline(array({structs}))")
+
+
+def _bucketed(df: DataFrame, grain: str, keys: Sequence[str], time_col: str):
     if time_col not in df.columns:
         raise ValueError(f"the series has no '{time_col}' column")
     key_name, bucket = GRAINS[grain]
+    return df.where(F.col(time_col).isNotNull()), [*keys, bucket(time_col).alias(key_name)], key_name
+
+
+def rollup(df: DataFrame, grain: str, measures: Sequence[str] | None = None,
+           keys: Sequence[str] = ("request_id",), time_col: str = "time",
+           stats: Sequence[str] | None = None, long: bool = False) -> DataFrame:
+    """Rollup of a series to ``grain``: 'daily', 'monthly' or 'daily_summary'.
+
+    Wide output (the default): keys, the bucket key, then
+    ``{measure}_{stat}`` per measure in order.  ``long=True`` gives one row
+    per bucket and measure instead.  ``measures`` defaults to the numeric
+    non-key columns, so a rollup can itself be rolled up again (its columns
+    become ``{column}_{stat}``).  One partial aggregation and one shuffle of
+    reduced rows.
+    """
     stats = tuple(stats or GRAIN_STATS[grain])
     measures = list(measures or default_measures(df, keys, time_col))
-    parts = (df.where(F.col(time_col).isNotNull())
-             .groupBy(*keys, bucket(time_col).alias(key_name))
-             .agg(*_partials(measures)))
-    return parts.select(*keys, key_name,
-                        *[_finish(m, s).alias(f"{m}_{s}") for m in measures for s in stats])
+    rows, group_cols, key_name = _bucketed(df, grain, keys, time_col)
+    parts = rows.groupBy(*group_cols).agg(*_partials(measures))
+    return _emit(parts, [*keys, key_name], measures, stats, long)
 
 
 def rollup_long(df: DataFrame, grain: str, measures: Sequence[str] | None = None,
                 keys: Sequence[str] = ("request_id",), time_col: str = "time",
                 stats: Sequence[str] | None = None) -> DataFrame:
     """Long rollup: one row per bucket and measure, a column per statistic."""
-    key_name, _ = GRAINS[grain]
-    stats = tuple(stats or GRAIN_STATS[grain])
-    measures = list(measures or default_measures(df, keys, time_col))
-    wide = rollup(df, grain, measures, keys, time_col, stats)
-    return to_long(wide, [*keys, key_name], measures, stats)
+    return rollup(df, grain, measures, keys, time_col, stats, long=True)
 
 
 def to_long(wide: DataFrame, ids: Sequence[str], measures: Sequence[str],
             stats: Sequence[str]) -> DataFrame:
     """Turn ``{measure}_{stat}`` columns into rows (variable, stat columns)."""
-    rows = F.array(*[
-        F.struct(F.lit(m).alias("variable"),
-                 *[F.col(f"{m}_{s}").alias(s) for s in stats])
-        for m in measures
-    ])
-    return wide.select(*ids, F.inline(rows))
+    structs = ", ".join(
+        "named_struct('variable', " + _literal(m) + ", "
+        + ", ".join(f"{_literal(s)}, {quote(f'{m}_{s}')}" for s in stats) + ")"
+        for m in measures)
+    return wide.selectExpr(*[quote(k) for k in ids], f"inline(array({structs}))")
+
+
+def summary_of_rollup(rolled: DataFrame, measures: Sequence[str] | None = None,
+                      keys: Sequence[str] = ("request_id",), time_col: str = "time",
+                      long: bool = False) -> DataFrame:
+    """Daily summary of a daily or monthly rollup, without a shuffle.
+
+    A rollup has one row per series and bucket, and a day or month bucket
+    starts on one date, so every (series, date) group of the summary holds
+    exactly that one row.  Its mean, min and max are the value itself and
+    its sum the value or 0, each rounded again: a per-row projection equal
+    to ``rollup(rolled, 'daily_summary')`` on such input.
+    """
+    if time_col not in rolled.columns:
+        raise ValueError(f"the series has no '{time_col}' column")
+    measures = list(measures or default_measures(rolled, keys, time_col))
+    rows = rolled.where(F.col(time_col).isNotNull())
+    parts = rows.selectExpr(
+        *[quote(k) for k in keys], f"CAST({quote(time_col)} AS DATE) AS date",
+        *[e for m in measures for e in (
+            f"CAST({missing_as_null_sql(m)} AS {EXACT_TYPE}) AS {_p(m, 's')}",
+            f"CAST({missing_as_null_sql(m)} IS NOT NULL AS BIGINT) AS {_p(m, 'c')}",
+            f"{missing_as_null_sql(m)} AS {_p(m, 'lo')}",
+            f"{missing_as_null_sql(m)} AS {_p(m, 'hi')}")])
+    return _emit(parts, [*keys, "date"], measures, FULL_STATS, long)
 
 
 def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[str]],
@@ -149,7 +206,8 @@ def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[s
     tables' row counts at the same (keys, time).  So the tables are unioned,
     reduced per (keys, time) -- row counts and per-variable partials, combined
     map-side -- weighted, and reduced again per bucket: two shuffles of
-    shrinking data instead of a three-way join.
+    shrinking data instead of a three-way join.  Min and max ignore the
+    weights; totals and counts use them.
 
     ``delivered`` lists (keys..., group_name) pairs whose group counts as
     present for that series; statistics of other groups, sums included, are
@@ -167,45 +225,27 @@ def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[s
         parts = t if parts is None else parts.unionByName(t, allowMissingColumns=True)
     hours = parts.where(F.col(time_col).isNotNull())
 
-    counts = [F.count(F.when(F.col("__g") == i, 1)).alias(f"__n{i}") for i in range(len(groups))]
+    counts = [F.expr(f"count_if(__g = {i}) AS __n{i}") for i in range(len(groups))]
     per_time = hours.groupBy(*keys, time_col).agg(*counts, *_partials(measures))
 
-    def times_other(i: int) -> Column:
-        w = F.lit(1).cast("long")
-        for j in range(len(groups)):
-            if j != i:
-                w = w * F.greatest(F.col(f"__n{j}"), F.lit(1))
-        return w
-
     agg = []
     for i, g in enumerate(groups):
-        w = times_other(i)
+        w = " * ".join(f"greatest(__n{j}, 1L)" for j in range(len(groups)) if j != i) or "1L"
         for m in variables[g]:
-            agg += [F.sum(F.col(f"{m}__s") * w).alias(f"{m}__s"),
-                    F.sum(F.col(f"{m}__c") * w).alias(f"{m}__c"),
-                    F.min(f"{m}__lo").alias(f"{m}__lo"),
-                    F.max(f"{m}__hi").alias(f"{m}__hi")]
+            agg += [F.expr(f"sum({_p(m, 's')} * {w}) AS {_p(m, 's')}"),
+                    F.expr(f"sum({_p(m, 'c')} * {w}) AS {_p(m, 'c')}"),
+                    F.expr(f"min({_p(m, 'lo')}) AS {_p(m, 'lo')}"),
+                    F.expr(f"max({_p(m, 'hi')}) AS {_p(m, 'hi')}")]
     per_bucket = per_time.groupBy(*keys, bucket(time_col).alias(key_name)).agg(*agg)
 
     if delivered is None:
         delivered = group_presence(tables, keys)
     flags = (delivered.groupBy(*keys)
-             .agg(*[F.max(F.col("group_name") == F.lit(g)).alias(f"__p{i}")
-                    for i, g in enumerate(groups)]))
+             .agg(*[F.expr(f"max(group_name = {_literal(g)}) AS __p{i}") for i, g in enumerate(groups)]))
     joined = per_bucket.join(flags, list(keys), "left")
-
-    def present(i: int) -> Column:
-        return F.coalesce(F.col(f"__p{i}"), F.lit(False))
-
-    cols = []
-    for i, g in enumerate(groups):
-        p = present(i)
-        for m in variables[g]:
-            cols += [F.when(p, _finish(m, s, p)).alias(f"{m}_{s}") for s in stats]
-    wide = joined.select(*keys, key_name, *cols)
-    if not long:
-        return wide
-    return to_long(wide, [*keys, key_name], measures, stats)
+    group_index = {m: i for i, g in enumerate(groups) for m in variables[g]}
+    return _emit(joined, [*keys, key_name], measures, stats, long,
+                 present_of=lambda m: f"coalesce(__p{group_index[m]}, false)")
 
 
 def group_presence(tables: dict[str, DataFrame], keys: Sequence[str] = ("request_id",)) -> DataFrame:

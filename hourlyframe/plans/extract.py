@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from hourlyframe.operators import payloads as P
 from hourlyframe.operators import requests as R
 from hourlyframe.operators.align import align_groups, sort_by_time, sorted_within_series
-from hourlyframe.operators.rollups import GRAIN_STATS, aligned_rollup, rollup, to_long
+from hourlyframe.functions.columns import round_stat
+from hourlyframe.operators.rollups import GRAIN_STATS, aligned_rollup
 from hourlyframe.sources.tables import Catalog, load_catalog
 
 RESULT_MULTIPLIER = {"hourly": 1, "daily": 3, "monthly": 4}
@@ -71,24 +72,50 @@ class Batch:
         return docs.unionByName(invalid).unionByName(unserved).unionByName(groups)
 
 
+def decode_latest(payloads: DataFrame, catalog: Catalog) -> DataFrame:
+    """The latest attempt of each (request, group), decoded to typed arrays.
+
+    Keeps the keys, ``attempts``, ``status``, ``n_times`` and the arrays;
+    the body text is dropped once it is decoded.
+    """
+    return P.decode(P.latest_attempts(payloads), catalog, keep_arrays=True).drop("body", "error")
+
+
+def delivery_status(decoded: DataFrame) -> DataFrame:
+    """(request_id, group_name, call_id, status, delivered) of decoded latest attempts."""
+    return decoded.select("request_id", "group_name", "call_id", "status",
+                          (F.col("status") == "ok").alias("delivered"))
+
+
 def group_status(payloads: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
-    """Decoded latest attempts, and (request_id, group_name, call_id, status, delivered)."""
-    latest = P.latest_attempts(payloads)
-    decoded = P.decode(latest, catalog, keep_arrays=True)
-    status = decoded.select("request_id", "group_name", "call_id", "status",
-                            (F.col("status") == "ok").alias("delivered"))
-    return decoded, status
+    """Decoded latest attempts, and their delivery status."""
+    decoded = decode_latest(payloads, catalog)
+    return decoded, delivery_status(decoded)
 
 
-def plan_batch(docs: DataFrame, payloads: DataFrame, catalog_df: DataFrame) -> Batch:
-    catalog = load_catalog(catalog_df)
+def land_decoded(spark: SparkSession, payloads: DataFrame, catalog: Catalog, path: str) -> DataFrame:
+    """Decode the latest attempts once and land them as Parquet.
+
+    Every later stage (status, explosion, audit counts) reads the landed
+    typed arrays, so the JSON bodies are parsed exactly once per run.
+    """
+    decode_latest(payloads, catalog).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def plan_batch(docs: DataFrame, payloads: DataFrame, catalog_df: DataFrame,
+               decoded: DataFrame | None = None, catalog: Catalog | None = None) -> Batch:
+    """Plan every stage of a batch lazily; ``decoded`` may be already landed."""
+    catalog = catalog or load_catalog(catalog_df)
     quarantine = R.request_quarantine(docs)
     current = R.request_latest(R.request_scan(docs, catalog))
     validated = R.validate(current)
     valid = validated.where(F.col("valid"))
     active = R.active_groups(valid, catalog_df)
-    decoded, status = group_status(payloads, catalog)
-    attempts = P.latest_calls(payloads).select("request_id", "group_name", "attempts")
+    if decoded is None:
+        decoded = decode_latest(payloads, catalog)
+    status = delivery_status(decoded)
+    attempts = decoded.select("request_id", "group_name", "attempts")
 
     judged = (active.join(status, ["request_id", "group_name"], "left")
               .join(attempts, ["request_id", "group_name"], "left"))
@@ -126,30 +153,37 @@ def rollup_result(hours: DataFrame, delivered: DataFrame, catalog: Catalog, reso
                           long=long)
 
 
-def summary_of_rollups(hours: DataFrame, delivered: DataFrame, catalog: Catalog) -> DataFrame:
-    """Daily summary of the daily and monthly rollups, one row per rolled-up column.
+def summary_of_rollups(spark: SparkSession, out: str, delivered: DataFrame, catalog: Catalog) -> DataFrame:
+    """Daily summary of the landed daily and monthly results, long.
 
-    The daily option applied to already rolled-up output: per request and
-    date of the rollup's time, mean, min, max and sum of each rollup column
-    (``{variable}_{stat}``).  Sums of groups not delivered stay null.
+    The daily option applied to already rolled-up output: per request, date
+    of the rollup's time and rollup column (``{variable}_{stat}``), the
+    mean, min, max and sum of that column.  A rollup has one row per
+    request and bucket, so each summary group is that single value, rounded
+    again; the sum is 0 for a missing value of a delivered group and null
+    for a group that was not delivered.  Computed row by row from the
+    landed results, with no aggregation.
     """
-    out = None
     group_of = catalog.group_of()
+    grp = F.create_map(*[x for v, g in group_of.items() for x in (F.lit(v), F.lit(g))])
     flags = delivered.select("request_id", "group_name", F.lit(True).alias("__d"))
+    out_df = None
     for resolution in ("daily", "monthly"):
-        wide = rollup_result(hours, delivered, catalog, resolution, long=False)
-        cols = [f"{v}_{s}" for v in catalog.all_variables for s in GRAIN_STATS[resolution]]
-        summary = rollup(wide, "daily_summary", measures=cols)
-        long_ = to_long(summary, ["request_id", "date"], cols, GRAIN_STATS["daily_summary"])
-        long_ = long_.withColumnRenamed("variable", "column")
-        grp = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(group_of[c.rsplit("_", 1)[0]]))])
-        long_ = (long_.withColumn("group_name", grp[F.col("column")])
+        stats = GRAIN_STATS[resolution]
+        rows = spark.read.parquet(f"{out}/{resolution}")
+        cells = F.array(*[F.struct(F.concat(F.col("variable"), F.lit(f"_{s}")).alias("column"),
+                                   F.col(s).alias("value")) for s in stats])
+        long_ = (rows.where(F.col("time").isNotNull())
+                 .withColumn("group_name", grp[F.col("variable")])
                  .join(flags, ["request_id", "group_name"], "left")
-                 .withColumn("sum", F.when(F.col("__d"), F.col("sum")))
-                 .select("request_id", F.lit(resolution).alias("resolution"), "date", "column",
-                         "mean", "min", "max", "sum"))
-        out = long_ if out is None else out.unionByName(long_)
-    return out
+                 .select("request_id", F.col("time").cast("date").alias("date"), "__d", F.inline(cells)))
+        v = round_stat(F.nanvl(F.col("value"), F.lit(None).cast("double")))
+        long_ = long_.select(
+            "request_id", F.lit(resolution).alias("resolution"), "date", "column",
+            v.alias("mean"), v.alias("min"), v.alias("max"),
+            F.when(F.col("__d"), F.coalesce(v, F.lit(0.0))).alias("sum"))
+        out_df = long_ if out_df is None else out_df.unionByName(long_)
+    return out_df
 
 
 def result_rows(root: str, spark: SparkSession) -> DataFrame:
@@ -161,38 +195,84 @@ def result_rows(root: str, spark: SparkSession) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def run_extract(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
-                catalog_df: DataFrame, out: str) -> DataFrame:
-    """Run the whole batch into folder ``out`` and return the status rows.
+ALL_OUTPUTS = ("hourly", "daily", "monthly", "daily_summary", "summary_of_rollups",
+               "rejects", "run_counts", "status")
 
-    Writes ``hours`` (landed delivered readings), ``hourly``, ``daily``,
-    ``monthly``, ``daily_summary`` (summary of hourly results, a sibling of
-    the main output), ``summary_of_rollups``, ``rejects``, ``run_counts``
-    and ``status``.
+# What each output needs written first.
+_NEEDS = {"run_counts": ("hourly", "daily", "monthly"), "status": ("hourly", "daily", "monthly"),
+          "summary_of_rollups": ("daily", "monthly")}
+
+
+def land_hours(spark: SparkSession, batch: Batch, out: str) -> tuple[DataFrame, DataFrame]:
+    """Explode the delivered payloads of served requests once and land them.
+
+    Returns the landed hourly rows (partitioned by resolution and group) and
+    the landed (request_id, group_name) pairs that were delivered.  Reading
+    the landed rows back cuts the lineage to the JSON bodies: every later
+    output starts from typed Parquet, and a lost executor re-reads files
+    rather than re-parsing bodies.
     """
-    batch = plan_batch(docs, payloads, catalog_df)
     cat = batch.catalog
-
     res = batch.delivered.join(batch.valid.select("request_id", "resolution"), "request_id", "inner")
     ok = (batch.decoded_latest.where(F.col("status") == "ok")
           .join(res.select("call_id", "resolution"), "call_id", "inner"))
-    hours = P.explode_hours(ok, cat).join(
-        ok.select("request_id", "group_name", "resolution"), ["request_id", "group_name"], "inner")
+    hours = P.explode_hours(ok, cat, carry=("resolution",))
     hours.write.mode("overwrite").partitionBy("resolution", "group_name").parquet(f"{out}/hours")
-    hours = spark.read.parquet(f"{out}/hours")
-    delivered = batch.delivered.select("request_id", "group_name")
-    delivered.write.mode("overwrite").parquet(f"{out}/delivered")
-    delivered = spark.read.parquet(f"{out}/delivered")
+    batch.delivered.select("request_id", "group_name").write.mode("overwrite").parquet(f"{out}/delivered")
+    return spark.read.parquet(f"{out}/hours"), spark.read.parquet(f"{out}/delivered")
+
 
-    sorted_within_series(hourly_result(hours, cat)).write.mode("overwrite").parquet(f"{out}/hourly")
+def run_extract(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
+                catalog_df: DataFrame, out: str, outputs=ALL_OUTPUTS) -> DataFrame | None:
+    """Run the batch into folder ``out``; return the status rows if written.
+
+    Writes ``hours`` (landed delivered readings) and the requested
+    ``outputs``, by default all of: ``hourly``, ``daily``, ``monthly``,
+    ``daily_summary`` (summary of hourly results, a sibling of the main
+    output), ``summary_of_rollups``, ``rejects``, ``run_counts`` and
+    ``status``.  Each is its own folder, replaced on a rerun, so rerunning
+    after a stop gives the same outputs and no duplicates.
+    """
+    wanted = []
+    for o in outputs:
+        for n in (*_NEEDS.get(o, ()), o):
+            if n not in wanted:
+                wanted.append(n)
+    cat = load_catalog(catalog_df)
+    decoded = land_decoded(spark, payloads, cat, f"{out}/decoded")
+    batch = plan_batch(docs, payloads, catalog_df, decoded=decoded, catalog=cat)
+    hours, delivered = land_hours(spark, batch, out)
+
+    def write(name: str, df: DataFrame) -> None:
+        if name in wanted:
+            df.write.mode("overwrite").parquet(f"{out}/{name}")
+
+    if "hourly" in wanted:
+        write("hourly", sorted_within_series(hourly_result(hours, cat)))
     for r in ("daily", "monthly"):
-        rollup_result(hours, delivered, cat, r).write.mode("overwrite").parquet(f"{out}/{r}")
-    rollup_result(hours, delivered, cat, "hourly", grain="daily_summary") \
-        .write.mode("overwrite").parquet(f"{out}/daily_summary")
-    summary_of_rollups(hours, delivered, cat).write.mode("overwrite").parquet(f"{out}/summary_of_rollups")
-    batch.rejects().write.mode("overwrite").parquet(f"{out}/rejects")
+        if r in wanted:
+            write(r, rollup_result(hours, delivered, cat, r))
+    if "daily_summary" in wanted:
+        write("daily_summary", rollup_result(hours, delivered, cat, "hourly", grain="daily_summary"))
+    if "summary_of_rollups" in wanted:
+        write("summary_of_rollups", summary_of_rollups(spark, out, delivered, cat))
+    if "rejects" in wanted:
+        write("rejects", batch.rejects())
+    if "run_counts" not in wanted and "status" not in wanted:
+        return None
 
     counts = result_rows(out, spark)
+    if "run_counts" in wanted:
+        write("run_counts", run_counts_table(batch, counts))
+    if "status" in wanted:
+        write("status", status_table(batch, counts))
+        return spark.read.parquet(f"{out}/status")
+    return None
+
+
+def run_counts_table(batch: Batch, counts: DataFrame) -> DataFrame:
+    """One audit row per served request and delivered group."""
+    cat = batch.catalog
     group_rows = batch.decoded_latest.select("call_id", F.col("n_times").alias("group_rows"))
     widths = {g: len(cat.variables(g)) for g in cat.names}
     width = F.create_map(*[x for g, n in widths.items() for x in (F.lit(g), F.lit(n))])
@@ -200,32 +280,33 @@ def run_extract(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
     measures = (served.groupBy("request_id", "resolution")
                 .agg(F.sum(width[F.col("group_name")]).alias("__vars")))
     mult = F.create_map(*[x for r, n in RESULT_MULTIPLIER.items() for x in (F.lit(r), F.lit(n))])
-    run_counts = (served.join(group_rows, "call_id", "inner")
-                  .join(measures, ["request_id", "resolution"], "inner")
-                  .join(counts, "request_id", "left")
-                  .select("request_id", "group_name", "group_rows", "resolution",
-                          F.coalesce(F.col("result_rows"), F.lit(0)).cast("long").alias("result_rows"),
-                          (F.col("__vars") * mult[F.col("resolution")]).cast("int").alias("measures")))
-    run_counts.write.mode("overwrite").parquet(f"{out}/run_counts")
+    return (served.join(group_rows, "call_id", "inner")
+            .join(measures, ["request_id", "resolution"], "inner")
+            .join(counts, "request_id", "left")
+            .select("request_id", "group_name", "group_rows", "resolution",
+                    F.coalesce(F.col("result_rows"), F.lit(0)).cast("long").alias("result_rows"),
+                    (F.col("__vars") * mult[F.col("resolution")]).cast("int").alias("measures")))
+
 
+def status_table(batch: Batch, counts: DataFrame) -> DataFrame:
+    """One row per request with a current document: served, unserved or invalid."""
     n_delivered = batch.delivered.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("delivered"))
     status = (batch.validated.select("request_id", "valid", "reason", "resolution", "output_file")
               .join(batch.unserved.select("request_id", F.col("reason").alias("__ureason")), "request_id", "left")
               .join(n_delivered, "request_id", "left")
               .join(counts, "request_id", "left"))
-    status = status.select(
+    served = F.col("valid") & F.col("__ureason").isNull()
+    return status.select(
         "request_id",
         F.when(~F.col("valid"), "invalid").when(F.col("__ureason").isNotNull(), "unserved")
          .otherwise("served").alias("status"),
         F.when(~F.col("valid"), F.col("reason")).otherwise(F.col("__ureason")).alias("reason"),
         "resolution",
         F.coalesce(F.col("delivered"), F.lit(0)).cast("int").alias("delivered"),
-        F.when(F.col("valid") & F.col("__ureason").isNull(),
-               F.coalesce(F.col("result_rows"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("result_rows"),
+        F.when(served, F.coalesce(F.col("result_rows"), F.lit(0))).otherwise(F.lit(0))
+         .cast("long").alias("result_rows"),
         "output_file",
     )
-    status.write.mode("overwrite").parquet(f"{out}/status")
-    return spark.read.parquet(f"{out}/status")
 
 
 def read_output(spark: SparkSession, out: str, name: str) -> DataFrame:

@@ -22,6 +22,7 @@ from hourlyframe.operators.rollups import (
     rollup,
     rollup_layout,
     rollup_long,
+    summary_of_rollup,
 )
 from hourlyframe.plans import extract as X
 from hourlyframe.plans import versioned
@@ -143,14 +144,14 @@ def solar_summary_of_daily(spark: SparkSession, root: str) -> DataFrame:
     cat = _catalog(spark, root)
     daily = rollup(read_hourly(spark, root, "solar_radiation"), "daily",
                    measures=cat.variables("solar_radiation"))
-    return rollup(daily, "daily_summary")
+    return summary_of_rollup(daily)
 
 
 def soil_summary_of_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Daily summary of the monthly soil rollup (the daily option on monthly output)."""
     cat = _catalog(spark, root)
     monthly = rollup(read_hourly(spark, root, "soil"), "monthly", measures=cat.variables("soil"))
-    return rollup(monthly, "daily_summary")
+    return summary_of_rollup(monthly)
 
 
 def basic_summary_head(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
@@ -356,10 +357,10 @@ def batch_rejects(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------- extract
 
 
-def _run(spark: SparkSession, root: str, job: str) -> str:
+def _run(spark: SparkSession, root: str, job: str, outputs=X.ALL_OUTPUTS) -> str:
     out = run_folder(spark, job)
     X.run_extract(spark, read_request_docs(spark, root), read_payloads(spark, root),
-                  read_catalog(spark, root), out)
+                  read_catalog(spark, root), out, outputs)
     return out
 
 
@@ -370,37 +371,37 @@ def extraction(spark: SparkSession, root: str) -> DataFrame:
 
 def extraction_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly dataset of the batch job, read back in series order."""
-    return X.read_output(spark, _run(spark, root, "extract_hourly"), "hourly")
+    return X.read_output(spark, _run(spark, root, "extract_hourly", ("hourly",)), "hourly")
 
 
 def extraction_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily dataset of the batch job."""
-    return X.read_output(spark, _run(spark, root, "extract_daily"), "daily")
+    return X.read_output(spark, _run(spark, root, "extract_daily", ("daily",)), "daily")
 
 
 def extraction_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly dataset of the batch job."""
-    return X.read_output(spark, _run(spark, root, "extract_monthly"), "monthly")
+    return X.read_output(spark, _run(spark, root, "extract_monthly", ("monthly",)), "monthly")
 
 
 def extraction_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily summary of the batch job's hourly results (its second output)."""
-    return X.read_output(spark, _run(spark, root, "extract_daily_summary"), "daily_summary")
+    return X.read_output(spark, _run(spark, root, "extract_daily_summary", ("hourly", "daily_summary")), "daily_summary")
 
 
 def extraction_summary_of_rollups(spark: SparkSession, root: str) -> DataFrame:
     """Daily summary of the batch job's daily and monthly results."""
-    return X.read_output(spark, _run(spark, root, "extract_summary_of_rollups"), "summary_of_rollups")
+    return X.read_output(spark, _run(spark, root, "extract_summary_of_rollups", ("daily", "monthly", "summary_of_rollups")), "summary_of_rollups")
 
 
 def extraction_run_counts(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows of the batch job per served request and delivered group."""
-    return X.read_output(spark, _run(spark, root, "run_counts"), "run_counts")
+    return X.read_output(spark, _run(spark, root, "run_counts", ("run_counts",)), "run_counts")
 
 
 def extraction_daily_json(spark: SparkSession, root: str) -> DataFrame:
     """The batch job's daily dataset written as JSON Lines and read back."""
-    out = _run(spark, root, "extract_daily_json")
+    out = _run(spark, root, "extract_daily_json", ("daily",))
     daily = X.read_output(spark, out, "daily")
     sinks.write_json(daily, f"{out}/daily_json")
     return sinks.read_json(spark, f"{out}/daily_json", sinks.text_schema(daily, "json"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,13 +13,18 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs that land intermediate tables, stream checkpoints or datasets write
     below it, so that every executor sees them and a lost executor loses
-    nothing.
+    nothing.  A session in local mode without the setting (a test or a
+    laptop) gets a fresh folder of its own; a cluster session must name one.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        d = tempfile.mkdtemp(prefix="hourlyframe-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
