@@ -45,8 +45,8 @@ def align_groups(tables: Sequence[DataFrame], keys: Sequence[str] = ("request_id
     A full outer equi-join with null-safe keys is associative, so the tables
     are joined smallest-last-shuffled: the later tables are joined first and
     the first (widest) table last, which keeps the intermediate result that
-    must be re-shuffled narrow.  Column order follows ``tables`` order, or
-    ``columns`` when given.
+    must be re-shuffled narrow.  Column order is the keys and time, then
+    the other columns in ``tables`` order, or ``columns`` when given.
     """
     on = [*keys, time_col]
     if len(tables) == 1:
@@ -62,7 +62,7 @@ def align_groups(tables: Sequence[DataFrame], keys: Sequence[str] = ("request_id
         tail = reduce(lambda a, b: full_align(a, b, on), trimmed[1:])
         out = full_align(trimmed[0], tail, on)
         if columns is None:
-            columns = seen
+            columns = [*on, *[c for c in seen if c not in on]]
     if columns is not None:
         out = out.select(*columns)
     return out
