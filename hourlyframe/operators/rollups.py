@@ -68,7 +68,7 @@ def _p(m: str, part: str) -> str:
     return quote(f"{m}__{part}")
 
 
-def _partials(measures: Sequence[str]) -> list:
+def partial_aggregates(measures: Sequence[str]) -> list:
     """Mergeable per-measure partial aggregates: exact total, count, min, max."""
     out = []
     for m in measures:
@@ -106,7 +106,7 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _emit(parts: DataFrame, ids: Sequence[str], measures: Sequence[str], stats: Sequence[str],
+def finish(parts: DataFrame, ids: Sequence[str], measures: Sequence[str], stats: Sequence[str],
           long: bool, present_of: Callable[[str], str | None] = lambda m: None) -> DataFrame:
     """Finish the partials: wide ``{measure}_{stat}`` columns, or long rows.
 
@@ -147,8 +147,8 @@ def rollup(df: DataFrame, grain: str, measures: Sequence[str] | None = None,
     stats = tuple(stats or GRAIN_STATS[grain])
     measures = list(measures or default_measures(df, keys, time_col))
     rows, group_cols, key_name = _bucketed(df, grain, keys, time_col)
-    parts = rows.groupBy(*group_cols).agg(*_partials(measures))
-    return _emit(parts, [*keys, key_name], measures, stats, long)
+    parts = rows.groupBy(*group_cols).agg(*partial_aggregates(measures))
+    return finish(parts, [*keys, key_name], measures, stats, long)
 
 
 def rollup_long(df: DataFrame, grain: str, measures: Sequence[str] | None = None,
@@ -190,7 +190,7 @@ def summary_of_rollup(rolled: DataFrame, measures: Sequence[str] | None = None,
             f"CAST({missing_as_null_sql(m)} IS NOT NULL AS BIGINT) AS {_p(m, 'c')}",
             f"{missing_as_null_sql(m)} AS {_p(m, 'lo')}",
             f"{missing_as_null_sql(m)} AS {_p(m, 'hi')}")])
-    return _emit(parts, [*keys, "date"], measures, FULL_STATS, long)
+    return finish(parts, [*keys, "date"], measures, FULL_STATS, long)
 
 
 def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[str]],
@@ -226,7 +226,7 @@ def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[s
     hours = parts.where(F.col(time_col).isNotNull())
 
     counts = [F.expr(f"count_if(__g = {i}) AS __n{i}") for i in range(len(groups))]
-    per_time = hours.groupBy(*keys, time_col).agg(*counts, *_partials(measures))
+    per_time = hours.groupBy(*keys, time_col).agg(*counts, *partial_aggregates(measures))
 
     agg = []
     for i, g in enumerate(groups):
@@ -244,7 +244,7 @@ def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[s
              .agg(*[F.expr(f"max(group_name = {_literal(g)}) AS __p{i}") for i, g in enumerate(groups)]))
     joined = per_bucket.join(flags, list(keys), "left")
     group_index = {m: i for i, g in enumerate(groups) for m in variables[g]}
-    return _emit(joined, [*keys, key_name], measures, stats, long,
+    return finish(joined, [*keys, key_name], measures, stats, long,
                  present_of=lambda m: f"coalesce(__p{group_index[m]}, false)")
 
 

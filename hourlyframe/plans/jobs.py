@@ -139,6 +139,11 @@ def basic_monthly(spark: SparkSession, root: str) -> DataFrame:
                        measures=_basic_measures(spark, root))
 
 
+def soil_monthly_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rollup of the soil table from hourly rows (wide)."""
+    return rollup(read_hourly(spark, root, "soil"), "monthly", measures=_catalog(spark, root).variables("soil"))
+
+
 def solar_summary_of_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily summary of the daily solar rollup (the daily option on daily output)."""
     cat = _catalog(spark, root)
@@ -289,12 +294,17 @@ def requests_current(spark: SparkSession, root: str) -> DataFrame:
     return merged.join(versions, "request_id", "inner")
 
 
+def _current(spark: SparkSession, root: str) -> DataFrame:
+    return R.request_latest(R.request_scan(read_request_docs(spark, root), _catalog(spark, root)))
+
+
 def requests_validated(spark: SparkSession, root: str) -> DataFrame:
     """Verdict per current request; valid and rejected requests written apart."""
-    v = _batch(spark, root).validated.select("request_id", "valid", "reason", "start", "end", "resolution")
+    v = R.validate(_current(spark, root)).select("request_id", "valid", "reason", "start", "end", "resolution")
     out = run_folder(spark, "validate_requests")
     v.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/verdicts")
-    return spark.read.parquet(f"{out}/verdicts").select(
+    schema = "request_id bigint, reason string, start date, end date, resolution string, valid boolean"
+    return spark.read.schema(schema).parquet(f"{out}/verdicts").select(
         "request_id", "valid", "reason", "start", "end", "resolution")
 
 

@@ -1,15 +1,18 @@
-"""Keyed tables that are upserted by writing a new version folder.
-
-Without a transactional table format, an upsert is done copy-on-write:
-the current version and the new rows are combined, the latest row per key
-is kept, and the result is written as the next version folder.  Readers
-take the highest complete version, so a failed write never exposes a half
-merge and a rerun simply writes the same version again.
+"""Keyed tables maintained by writing numbered version folders.
+
+Without a transactional table format, a merge is done copy-on-write: the
+current version and the new rows are combined and written as the next
+version folder ``v=<n>``; readers take the highest version whose write
+committed (``_SUCCESS``).  A failed write therefore never exposes a half
+merge.  Streaming sinks number versions by micro-batch id, so a batch that
+is replayed after a failure reads the version before it and rewrites its
+own version: the merge is applied exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +20,16 @@ from pyspark.sql import functions as F
 _MARK = "_SUCCESS"
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
+    return jvm, p, p.getFileSystem(conf)
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers of the table at ``path``, ascending."""
+    jvm, p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
@@ -32,16 +40,30 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def current_version(spark: SparkSession, path: str) -> int | None:
-    v = _versions(spark, path)
+def current_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The newest committed version, or the newest below ``before``."""
+    v = [x for x in versions(spark, path) if before is None or x < before]
     return v[-1] if v else None
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    v = current_version(spark, path)
+def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    v = current_version(spark, path, before)
     return None if v is None else spark.read.parquet(f"{path}/v={v}")
 
 
+def _write(spark: SparkSession, path: str, df: DataFrame, version: int) -> DataFrame:
+    df.write.mode("overwrite").parquet(f"{path}/v={version}")
+    return spark.read.parquet(f"{path}/v={version}")
+
+
+def _next(spark: SparkSession, path: str, version: int | None) -> tuple[DataFrame | None, int]:
+    """The version to merge into and the number to write."""
+    if version is not None:
+        return read_current(spark, path, before=version), version
+    cur = current_version(spark, path)
+    return read_current(spark, path), 0 if cur is None else cur + 1
+
+
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the greatest ``order`` per key (one partial-aggregating shuffle)."""
     cols = [c for c in df.columns if c not in keys]
@@ -51,39 +73,31 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str],
-           order: Sequence[Column | str]) -> DataFrame:
+           order: Sequence[Column | str], version: int | None = None) -> DataFrame:
     """Merge ``rows`` into the keyed table at ``path``; the latest by ``order`` wins."""
-    cur = read_current(spark, path)
+    cur, nxt = _next(spark, path, version)
     merged = rows if cur is None else cur.select(*rows.columns).unionByName(rows)
-    nxt = 0 if cur is None else current_version(spark, path) + 1
-    keep_latest(merged, keys, order).write.mode("overwrite").parquet(f"{path}/v={nxt}")
-    return spark.read.parquet(f"{path}/v={nxt}")
+    return _write(spark, path, keep_latest(merged, keys, order), nxt)
+
 
+def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool) -> Column:
+    return reduce(lambda a, b: a & b, [
+        left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k] for k in keys])
 
-def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace every key present in ``rows`` by exactly ``rows``' rows for it.
 
-    Keys may hold many rows (a request's result rows); keys absent from
-    ``rows`` keep their rows.
+def replace_keys(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str],
+                 touched: DataFrame | None = None, version: int | None = None,
+                 null_safe: bool = False) -> DataFrame:
+    """Replace the rows of every touched key by exactly ``rows``' rows for it.
+
+    ``touched`` lists the keys to replace (default: the keys in ``rows``); a
+    touched key with no row in ``rows`` is deleted.  A key may hold many
+    rows; untouched keys keep theirs.  With ``null_safe``, null key values
+    match each other.
     """
-    cur = read_current(spark, path)
-    if cur is None:
-        merged = rows
-        nxt = 0
-    else:
-        kept = cur.join(rows.select(*keys).distinct(), list(keys), "left_anti")
-        merged = kept.unionByName(rows.select(*cur.columns))
-        nxt = current_version(spark, path) + 1
-    merged.write.mode("overwrite").parquet(f"{path}/v={nxt}")
-    return spark.read.parquet(f"{path}/v={nxt}")
-
-
-def delete_keys(spark: SparkSession, path: str, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Drop every row whose key is in ``keys_df``."""
-    cur = read_current(spark, path)
+    cur, nxt = _next(spark, path, version)
     if cur is None:
-        return None
-    nxt = current_version(spark, path) + 1
-    cur.join(keys_df.select(*keys).distinct(), list(keys), "left_anti") \
-       .write.mode("overwrite").parquet(f"{path}/v={nxt}")
-    return spark.read.parquet(f"{path}/v={nxt}")
+        return _write(spark, path, rows, nxt)
+    t = (rows if touched is None else touched).select(*keys).distinct()
+    kept = cur.join(t, _key_match(cur, t, keys, null_safe), "left_anti")
+    return _write(spark, path, kept.unionByName(rows.select(*cur.columns)), nxt)
