@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Readings carry at most three decimals; six leave room for re-aggregating
-# rounded statistics.  Twelve integer digits bound magnitudes at 10^12.
-EXACT_TYPE = "decimal(18,6)"
+# Exact totals are fixed point with six decimals, held in a long: readings
+# carry at most three decimals, and six leave room for re-aggregating rounded
+# statistics.  A long keeps totals exact up to 9.2e12 in magnitude and makes
+# the sum a plain integer addition inside generated code (a decimal wider
+# than 18 digits would be summed as a Java BigDecimal).  Converting the
+# integer total to double rounds exactly as converting the same decimal
+# would while the total stays below 2^53 units (about 9e9).
+FIXED_POINT_SCALE = 1_000_000
 
 # The archive's local time text: 'YYYY-MM-DDTHH:MM', nothing else.
 LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
@@ -57,9 +62,23 @@ def missing_as_null(x: Column | str) -> Column:
     return F.nanvl(_col(x), F.lit(None).cast("double"))
 
 
+def fixed_point_sql(x: str) -> str:
+    """SQL text of ``x`` in fixed-point units (an exact long); overflow fails."""
+    return f"CAST(rint(({x}) * {FIXED_POINT_SCALE}D) AS BIGINT)"
+
+
+def from_fixed_point_sql(units: str) -> str:
+    """SQL text of a fixed-point total as a double."""
+    return f"(CAST({units} AS DOUBLE) / {FIXED_POINT_SCALE}D)"
+
+
 def exact_total(x: Column | str) -> Column:
-    """Sum in fixed point so that totals do not depend on row order."""
-    return F.sum(missing_as_null(x).cast(EXACT_TYPE))
+    """Exact fixed-point total of ``x`` as a double; it does not depend on row order."""
+    name = x if isinstance(x, str) else None
+    if name is None:
+        units = F.sum(F.rint(missing_as_null(x) * F.lit(float(FIXED_POINT_SCALE))).cast("bigint"))
+        return units.cast("double") / F.lit(float(FIXED_POINT_SCALE))
+    return F.expr(from_fixed_point_sql(f"sum({fixed_point_sql(missing_as_null_sql(name))})"))
 
 
 def round_stat_sql(v: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlyframe.functions.columns import EXACT_TYPE, day_of, round_stat
+from hourlyframe.functions.columns import day_of, exact_total, round_stat
 
 
 def day_coverage(df: DataFrame, time_col: str = "time") -> DataFrame:
@@ -51,7 +51,7 @@ def site_daily(df: DataFrame, measure: str = "temperature_2m", prefix: str = "te
               .withColumn("date", day_of(time_col)))
     stats = tuples.groupBy(*site_day).agg(
         F.count_distinct(time_col).alias("hours"),
-        F.sum(x.cast(EXACT_TYPE)).alias("__s"),
+        exact_total(measure).alias("__s"),
         F.count(x).alias("__c"),
         F.min(x).alias("__lo"),
         F.max(x).alias("__hi"),
@@ -60,7 +60,7 @@ def site_daily(df: DataFrame, measure: str = "temperature_2m", prefix: str = "te
             .distinct().groupBy(*site_day).agg(F.count(F.lit(1)).alias("requests")))
     return stats.join(reqs, site_day, "inner").select(
         *site_day, "hours", "requests",
-        round_stat(F.col("__s").cast("double") / F.col("__c").cast("double")).alias(f"{prefix}_mean"),
+        round_stat(F.col("__s") / F.col("__c").cast("double")).alias(f"{prefix}_mean"),
         round_stat(F.col("__lo")).alias(f"{prefix}_min"),
         round_stat(F.col("__hi")).alias(f"{prefix}_max"),
     )

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hourlyframe.functions.columns import (
-    EXACT_TYPE,
+    fixed_point_sql,
+    from_fixed_point_sql,
     day_of,
     day_start,
     missing_as_null_sql,
@@ -69,11 +70,11 @@ def _p(m: str, part: str) -> str:
 
 
 def partial_aggregates(measures: Sequence[str]) -> list:
-    """Mergeable per-measure partial aggregates: exact total, count, min, max."""
+    """Mergeable per-measure partial aggregates: fixed-point total, count, min, max."""
     out = []
     for m in measures:
         x = missing_as_null_sql(m)
-        out += [F.expr(f"sum(CAST({x} AS {EXACT_TYPE})) AS {_p(m, 's')}"),
+        out += [F.expr(f"sum({fixed_point_sql(x)}) AS {_p(m, 's')}"),
                 F.expr(f"count({x}) AS {_p(m, 'c')}"),
                 F.expr(f"min({x}) AS {_p(m, 'lo')}"),
                 F.expr(f"max({x}) AS {_p(m, 'hi')}")]
@@ -89,13 +90,13 @@ def _finish(m: str, stat: str, present: str | None = None) -> str:
     """
     s, c = _p(m, "s"), _p(m, "c")
     if stat == "mean":
-        v = f"CASE WHEN {c} > 0 THEN CAST({s} AS DOUBLE) / CAST({c} AS DOUBLE) END"
+        v = f"CASE WHEN {c} > 0 THEN {from_fixed_point_sql(s)} / CAST({c} AS DOUBLE) END"
     elif stat == "min":
         v = _p(m, "lo")
     elif stat == "max":
         v = _p(m, "hi")
     elif stat == "sum":
-        v = f"coalesce(CAST({s} AS DOUBLE), 0D)"
+        v = f"coalesce({from_fixed_point_sql(s)}, 0D)"
     else:
         raise ValueError(f"unknown statistic {stat!r}")
     r = round_stat_sql(v)
@@ -186,7 +187,7 @@ def summary_of_rollup(rolled: DataFrame, measures: Sequence[str] | None = None,
     parts = rows.selectExpr(
         *[quote(k) for k in keys], f"CAST({quote(time_col)} AS DATE) AS date",
         *[e for m in measures for e in (
-            f"CAST({missing_as_null_sql(m)} AS {EXACT_TYPE}) AS {_p(m, 's')}",
+            f"{fixed_point_sql(missing_as_null_sql(m))} AS {_p(m, 's')}",
             f"CAST({missing_as_null_sql(m)} IS NOT NULL AS BIGINT) AS {_p(m, 'c')}",
             f"{missing_as_null_sql(m)} AS {_p(m, 'lo')}",
             f"{missing_as_null_sql(m)} AS {_p(m, 'hi')}")])

@@ -104,11 +104,17 @@ def land_decoded(spark: SparkSession, payloads: DataFrame, catalog: Catalog, pat
 
 
 def plan_batch(docs: DataFrame, payloads: DataFrame, catalog_df: DataFrame,
-               decoded: DataFrame | None = None, catalog: Catalog | None = None) -> Batch:
-    """Plan every stage of a batch lazily; ``decoded`` may be already landed."""
+               decoded: DataFrame | None = None, catalog: Catalog | None = None,
+               only: DataFrame | None = None) -> Batch:
+    """Plan every stage of a batch lazily; ``decoded`` may be already landed.
+
+    ``only`` (a table of request_id) restricts the batch to those requests.
+    """
     catalog = catalog or load_catalog(catalog_df)
     quarantine = R.request_quarantine(docs)
     current = R.request_latest(R.request_scan(docs, catalog))
+    if only is not None:
+        current = current.join(only.select("request_id").distinct(), "request_id", "left_semi")
     validated = R.validate(current)
     valid = validated.where(F.col("valid"))
     active = R.active_groups(valid, catalog_df)
@@ -219,11 +225,14 @@ def land_hours(spark: SparkSession, batch: Batch, out: str) -> tuple[DataFrame,
     hours = P.explode_hours(ok, cat, carry=("resolution",))
     hours.write.mode("overwrite").partitionBy("resolution", "group_name").parquet(f"{out}/hours")
     batch.delivered.select("request_id", "group_name").write.mode("overwrite").parquet(f"{out}/delivered")
-    return spark.read.parquet(f"{out}/hours"), spark.read.parquet(f"{out}/delivered")
+    # A batch may deliver nothing, which writes no partition folder: read with the schema.
+    return (spark.read.schema(hours.schema).parquet(f"{out}/hours"),
+            spark.read.parquet(f"{out}/delivered"))
 
 
 def run_extract(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
-                catalog_df: DataFrame, out: str, outputs=ALL_OUTPUTS) -> DataFrame | None:
+                catalog_df: DataFrame, out: str, outputs=ALL_OUTPUTS,
+                only: DataFrame | None = None) -> DataFrame | None:
     """Run the batch into folder ``out``; return the status rows if written.
 
     Writes ``hours`` (landed delivered readings) and the requested
@@ -231,7 +240,8 @@ def run_extract(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
     ``daily_summary`` (summary of hourly results, a sibling of the main
     output), ``summary_of_rollups``, ``rejects``, ``run_counts`` and
     ``status``.  Each is its own folder, replaced on a rerun, so rerunning
-    after a stop gives the same outputs and no duplicates.
+    after a stop gives the same outputs and no duplicates.  ``only`` (a
+    table of request_id) restricts the run to those requests.
     """
     wanted = []
     for o in outputs:
@@ -240,7 +250,7 @@ def run_extract(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
                 wanted.append(n)
     cat = load_catalog(catalog_df)
     decoded = land_decoded(spark, payloads, cat, f"{out}/decoded")
-    batch = plan_batch(docs, payloads, catalog_df, decoded=decoded, catalog=cat)
+    batch = plan_batch(docs, payloads, catalog_df, decoded=decoded, catalog=cat, only=only)
     hours, delivered = land_hours(spark, batch, out)
 
     def write(name: str, df: DataFrame) -> None:

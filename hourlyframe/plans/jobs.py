@@ -415,3 +415,13 @@ def extraction_daily_json(spark: SparkSession, root: str) -> DataFrame:
     daily = X.read_output(spark, out, "daily")
     sinks.write_json(daily, f"{out}/daily_json")
     return sinks.read_json(spark, f"{out}/daily_json", sinks.text_schema(daily, "json"))
+
+
+def extraction_incremental(spark: SparkSession, root: str, out: str | None = None,
+                           batches: int = 4) -> DataFrame:
+    """The batch job applied batch by batch over landings; the final status rows."""
+    from hourlyframe.plans.incremental import run_incremental
+
+    out = out or run_folder(spark, "extract_incremental")
+    return run_incremental(spark, read_request_docs(spark, root), read_payloads(spark, root),
+                           read_catalog(spark, root), out, batches).select(*X.STATUS_COLUMNS)
