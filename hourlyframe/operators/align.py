@@ -76,13 +76,14 @@ def sort_by_time(df: DataFrame, keys: Sequence[str] = ("request_id",),
 
 def sorted_within_series(df: DataFrame, keys: Sequence[str] = ("request_id",),
                          time_col: str = "time") -> DataFrame:
-    """Cluster each series into one partition and sort it by time.
+    """Range-partition by (keys, time) and sort each partition, for writing.
 
-    For writing: no global range shuffle, each series' rows are contiguous
-    and time-ordered inside its file.
+    Files come out in series and time order without a single global sort
+    task, and a very long series is split over several partitions at time
+    boundaries instead of landing in one task.
     """
-    return (df.repartition(*[F.col(k) for k in keys])
-            .sortWithinPartitions(*[F.col(k) for k in keys], F.col(time_col).asc_nulls_last()))
+    order = [*[F.col(k).asc() for k in keys], F.col(time_col).asc_nulls_last()]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

@@ -258,17 +258,33 @@ def group_presence(tables: dict[str, DataFrame], keys: Sequence[str] = ("request
     return out
 
 
-def first_buckets(df: DataFrame, n: int, keys: Sequence[str] = ("request_id",),
+def first_buckets(buckets: DataFrame, n: int, keys: Sequence[str] = ("request_id",),
                   key_col: str = "date") -> DataFrame:
-    """Rows whose bucket is among the first ``n`` buckets of their series.
+    """The first ``n`` distinct buckets of each series: (keys..., key_col).
 
-    The rank is taken over distinct buckets of each series (dense rank), so
-    a long rollup keeps every variable row of the first ``n`` days.
+    Ranking distinct buckets keeps the window small, and the filter on the
+    rank lets Spark keep only ``n`` candidates per series in each task
+    before the shuffle.
     """
     from pyspark.sql import Window
 
     w = Window.partitionBy(*keys).orderBy(F.col(key_col).asc())
-    return df.withColumn("__rank", F.dense_rank().over(w)).where(F.col("__rank") <= n).drop("__rank")
+    return (buckets.select(*keys, key_col).distinct()
+            .withColumn("__rank", F.row_number().over(w))
+            .where(F.col("__rank") <= n).drop("__rank"))
+
+
+def summary_head(df: DataFrame, n: int = 5, measures: Sequence[str] | None = None,
+                 keys: Sequence[str] = ("request_id",), time_col: str = "time") -> DataFrame:
+    """The daily summary rows of each series' first ``n`` dates, long.
+
+    The first dates are found from the hourly rows, and only those days'
+    rows are summarised.
+    """
+    rows = df.where(F.col(time_col).isNotNull()).withColumn("__date", day_of(time_col))
+    first = first_buckets(rows.select(*keys, F.col("__date").alias("date")), n, keys, "date")
+    picked = rows.join(first.withColumnRenamed("date", "__date"), [*keys, "__date"], "left_semi")
+    return rollup(picked.drop("__date"), "daily_summary", measures, keys, time_col, long=True)
 
 
 def rollup_layout(catalog_rows: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from hourlyframe.operators.align import align_groups, dedup_rows, sort_by_time
 from hourlyframe.operators.profile import day_coverage, series_extent, site_daily
 from hourlyframe.operators.rollups import (
     aligned_rollup,
-    first_buckets,
     rollup,
     rollup_layout,
     rollup_long,
+    summary_head,
     summary_of_rollup,
 )
 from hourlyframe.plans import extract as X
@@ -161,7 +161,8 @@ def soil_summary_of_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def basic_summary_head(spark: SparkSession, root: str, days: int = 5) -> DataFrame:
     """The daily summary rows of each request's first ``days`` dates."""
-    return first_buckets(basic_daily_summary(spark, root), days)
+    return summary_head(read_hourly(spark, root, "basic_weather"), days,
+                        measures=_basic_measures(spark, root))
 
 
 def solar_day_bucket(spark: SparkSession, root: str) -> DataFrame:
