@@ -52,14 +52,26 @@ def latest_calls(payloads: DataFrame) -> DataFrame:
                  F.count_distinct("call_id").alias("attempts")))
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` over every core of the cluster.
+
+    Landed answers are few, fat rows whose decoding is CPU work; adaptive
+    execution would pack such a small shuffle into one task, so the
+    partition count is fixed at the cluster's parallelism instead.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *[F.col(c) for c in cols])
+
+
 def latest_attempts(payloads: DataFrame) -> DataFrame:
     """The latest attempt of every (request_id, group_name), columns unchanged.
 
     The bodies are joined to the small table of latest call ids, so only the
-    winning bodies travel and each only once.
+    winning bodies travel, each once, spread over the cluster by call_id
+    (which also makes the de-duplication local).
     """
     latest = latest_calls(payloads).select("call_id", "attempts")
-    return (payloads.join(latest, "call_id", "inner")
+    return (spread(payloads.join(latest, "call_id", "inner"), "call_id")
             .dropDuplicates(["call_id"])
             .select("request_id", "group_name", "call_id", "fetched_at", "error", "body", "attempts"))
 

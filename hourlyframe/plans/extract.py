@@ -222,7 +222,7 @@ def land_hours(spark: SparkSession, batch: Batch, out: str) -> tuple[DataFrame,
     res = batch.delivered.join(batch.valid.select("request_id", "resolution"), "request_id", "inner")
     ok = (batch.decoded_latest.where(F.col("status") == "ok")
           .join(res.select("call_id", "resolution"), "call_id", "inner"))
-    hours = P.explode_hours(ok, cat, carry=("resolution",))
+    hours = P.explode_hours(P.spread(ok, "call_id"), cat, carry=("resolution",))
     hours.write.mode("overwrite").partitionBy("resolution", "group_name").parquet(f"{out}/hours")
     batch.delivered.select("request_id", "group_name").write.mode("overwrite").parquet(f"{out}/delivered")
     # A batch may deliver nothing, which writes no partition folder: read with the schema.
