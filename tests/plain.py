@@ -154,3 +154,65 @@ def latest_attempts(payloads):
             best = p
         out[k] = (best, n + 1)
     return out
+
+
+def served_series(docs, payloads, catalog):
+    """request_id -> (resolution, {group: [(time, [values...]), ...]}) of served requests."""
+    groups = [g for _, g, _ in catalog]
+    variables = {g: vs for _, g, vs in catalog}
+    latest = latest_attempts(payloads)
+    out = {}
+    for rid, r in current(docs, groups).items():
+        v = validate(r)
+        if not v["valid"]:
+            continue
+        series = {}
+        for g in r["groups_on"]:
+            if (rid, g) not in latest:
+                continue
+            status, n, times, arrays = decode(latest[(rid, g)][0], variables[g])
+            if status != "ok":
+                continue
+            rows = []
+            for i, t in enumerate(times):
+                vals = []
+                for x in variables[g]:
+                    a = arrays.get(x)
+                    vals.append(None if a is None or a[i] is None else float(a[i]))
+                rows.append((local_time(t) if t not in (None, "") else None, vals))
+            series[g] = rows
+        if series:
+            out[rid] = (v["resolution"], series)
+    return out
+
+
+def align(series, catalog):
+    """Full outer alignment on time of one request's group rows, catalog order."""
+    groups = [g for _, g, _ in catalog]
+    width = {g: len(vs) for _, g, vs in catalog}
+    times = []
+    for g in groups:
+        for t, _ in series.get(g, []):
+            if t not in times:
+                times.append(t)
+    out = []
+    for t in times:
+        combos = [[]]
+        for g in groups:
+            rows = [vals for tt, vals in series.get(g, []) if tt == t] or [[None] * width[g]]
+            combos = [c + vals for c in combos for vals in rows]
+        out += [(t, c) for c in combos]
+    return out
+
+
+def round_stat(v):
+    return None if v is None else round(v * 100.0) / 100.0 + 0.0
+
+
+def stats(values):
+    """(mean, min, max, sum) of one bucket, NaN and None missing, rounded."""
+    xs = [x for x in values if x is not None and x == x]
+    if not xs:
+        return None, None, None, 0.0
+    total = sum(round(x * 1_000_000) for x in xs) / 1_000_000.0
+    return (round_stat(total / len(xs)), round_stat(min(xs)), round_stat(max(xs)), round_stat(total))

@@ -104,3 +104,31 @@ def test_incremental_ends_where_the_whole_job_ends(spark, odd_run):
     assert _rows(final) == _rows(spark.read.parquet(f"{out}/status"))
     for n in ("hourly", "daily", "monthly", "daily_summary", "run_counts"):
         assert _rows(read_incremental(spark, inc, n)) == _rows(spark.read.parquet(f"{out}/{n}")), n
+
+
+def test_hourly_and_daily_results_equal_a_plain_reading(spark, odd_run):
+    sf_dir, out, _ = odd_run
+    docs = [r.asDict() for r in spark.read.parquet(f"{sf_dir}/request_docs.parquet").collect()]
+    payloads = [r.asDict() for r in spark.read.parquet(f"{sf_dir}/payloads.parquet").collect()]
+    catalog = [(r.group_pos, r.group_name, list(r.variables)) for r in
+               spark.read.parquet(f"{sf_dir}/group_catalog.parquet").orderBy("group_pos").collect()]
+    names = [x for _, _, vs in catalog for x in vs]
+    group_of = {x: g for _, g, vs in catalog for x in vs}
+    hourly, daily = Counter(), Counter()
+    for rid, (res, series) in plain.served_series(docs, payloads, catalog).items():
+        aligned = plain.align(series, catalog)
+        if res == "hourly":
+            hourly.update((rid, t, *[norm(v) for v in vals]) for t, vals in aligned)
+        elif res == "daily":
+            days = {}
+            for t, vals in aligned:
+                if t is not None:
+                    days.setdefault(t.replace(hour=0, minute=0), []).append(vals)
+            for day, rows in days.items():
+                for i, x in enumerate(names):
+                    m, lo, hi, _ = plain.stats([r[i] for r in rows])
+                    if group_of[x] not in series:
+                        m = lo = hi = None
+                    daily[(rid, day, x, m, lo, hi)] += 1
+    assert _rows(spark.read.parquet(f"{out}/hourly")) == hourly
+    assert _rows(spark.read.parquet(f"{out}/daily")) == daily
