@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlyframe.functions.columns import day_of, exact_total, round_stat
+from hourlyframe.functions.columns import day_of, exact_total, month_start, round_stat
 
 
 def day_coverage(df: DataFrame, time_col: str = "time") -> DataFrame:
@@ -64,3 +64,34 @@ def site_daily(df: DataFrame, measure: str = "temperature_2m", prefix: str = "te
         round_stat(F.col("__lo")).alias(f"{prefix}_min"),
         round_stat(F.col("__hi")).alias(f"{prefix}_max"),
     )
+
+
+def site_monthly_total(df: DataFrame, measure: str = "precipitation", prefix: str = "precipitation",
+                       time_col: str = "time") -> DataFrame:
+    """Monthly total, maximum and wet hours per site, each reading counted once.
+
+    Like ``site_daily``: the distinct (site, time, value) tuples are
+    aggregated, so requests that overlap at a site do not add its rain
+    twice.  ``hours`` counts distinct times with a reading, ``wet_hours``
+    those whose value is above zero, and ``requests`` the requests that
+    contributed.  Sum and maximum are rounded as statistics.
+    """
+    x = F.col(measure)
+    base = df.where(F.col(time_col).isNotNull() & F.col("latitude").isNotNull()
+                    & F.col("longitude").isNotNull() & x.isNotNull() & ~F.isnan(x))
+    site_month = ["latitude", "longitude", "month"]
+    tuples = (base.select("latitude", "longitude", time_col, measure).distinct()
+              .withColumn("month", month_start(time_col)))
+    stats = tuples.groupBy(*site_month).agg(
+        F.count_distinct(time_col).alias("hours"),
+        F.count_distinct(F.when(x > 0, F.col(time_col))).alias("wet_hours"),
+        exact_total(measure).alias("__s"),
+        F.max(x).alias("__hi"),
+    )
+    reqs = (base.select("latitude", "longitude", month_start(time_col).alias("month"), "request_id")
+            .distinct().groupBy(*site_month).agg(F.count(F.lit(1)).alias("requests")))
+    return stats.join(reqs, site_month, "inner").select(
+        *site_month, "hours", "wet_hours", "requests",
+        round_stat(F.col("__s")).alias(f"{prefix}_sum"),
+        round_stat(F.col("__hi")).alias(f"{prefix}_max"),
+    )

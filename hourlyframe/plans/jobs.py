@@ -15,7 +15,7 @@ from hourlyframe.functions.columns import day_of, day_start, month_start, parse_
 from hourlyframe.operators import payloads as P
 from hourlyframe.operators import requests as R
 from hourlyframe.operators.align import align_groups, dedup_rows, sort_by_time
-from hourlyframe.operators.profile import day_coverage, series_extent, site_daily
+from hourlyframe.operators.profile import day_coverage, series_extent, site_daily, site_monthly_total
 from hourlyframe.operators.rollups import (
     aligned_rollup,
     rollup,
@@ -75,6 +75,11 @@ def site_daily_temperature(spark: SparkSession, root: str) -> DataFrame:
     return site_daily(read_hourly(spark, root, "basic_weather"))
 
 
+def site_monthly_precipitation(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly precipitation per site, each hourly reading once however many requests overlap."""
+    return site_monthly_total(read_hourly(spark, root, "basic_weather"))
+
+
 def basic_day_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct hours and repeats per request and day of the basic table."""
     return day_coverage(read_hourly(spark, root, "basic_weather"))

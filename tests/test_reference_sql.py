@@ -14,6 +14,7 @@ JOBS = {
     "monthly_all_groups": jobs.monthly_all_groups,
     "daily_summary_all_groups": jobs.daily_summary_all_groups,
     "site_daily_temperature": jobs.site_daily_temperature,
+    "site_monthly_precipitation": jobs.site_monthly_precipitation,
     "day_coverage": jobs.basic_day_coverage,
     "series_extent": jobs.basic_series_extent,
     "rollup_layout": jobs.layout_of_rollups,
