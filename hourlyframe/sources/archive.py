@@ -24,10 +24,17 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The fetch runs in Python workers; shipping this module's functions by
+# value means the workers need nothing of the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The public historical weather archive's endpoint, and its time limit per call.
 ARCHIVE_ENDPOINT = "https://archive-api.open-meteo.com/v1/archive"
 TIMEOUT_SECONDS = 60
