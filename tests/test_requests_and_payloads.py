@@ -121,3 +121,48 @@ def test_explode_and_times(spark, data_dir, name):
     assert _rows(e) == _expect(long_rows, e.columns)
     t = jobs.payload_times(spark, sf_dir)
     assert _rows(t) == _expect(time_rows, t.columns)
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_refetch_unserved_and_rejects(spark, data_dir, name):
+    sf_dir = table_set(data_dir, name)
+    catalog = _catalog(spark, sf_dir)
+    groups = [g for _, g, _ in catalog]
+    variables = {g: vs for _, g, vs in catalog}
+    docs = _docs(spark, sf_dir)
+    cur = plain.current(docs, groups)
+    latest = plain.latest_attempts(_payloads(spark, sf_dir))
+    verdicts = {k: plain.validate(r) for k, r in cur.items()}
+    retry, unserved = [], []
+    for rid, r in cur.items():
+        if not verdicts[rid]["valid"]:
+            continue
+        delivered = 0
+        for g in r["groups_on"]:
+            if (rid, g) not in latest:
+                retry.append({"request_id": rid, "group_name": g, "reason": "not_fetched", "attempts": 0})
+                continue
+            p, n = latest[(rid, g)]
+            status = plain.decode(p, variables[g])[0]
+            if status == "ok":
+                delivered += 1
+            else:
+                retry.append({"request_id": rid, "group_name": g, "reason": status, "attempts": n})
+        if delivered == 0:
+            unserved.append({"request_id": rid, "active": len(r["groups_on"]),
+                             "reason": "no_active_group" if not r["groups_on"] else "no_delivered_group"})
+    rf = jobs.groups_to_refetch(spark, sf_dir)
+    assert _rows(rf) == _expect(retry, rf.columns)
+    us = jobs.requests_unserved(spark, sf_dir)
+    assert _rows(us) == _expect(unserved, us.columns)
+
+    rejects = [{"stage": "document", "doc_id": d["doc_id"], "request_id": None, "group_name": None,
+                "reason": plain.parse(d["body"])[1]} for d in docs if plain.parse(d["body"])[1]]
+    rejects += [{"stage": "request", "doc_id": None, "request_id": k, "group_name": None, "reason": v["reason"]}
+                for k, v in verdicts.items() if not v["valid"]]
+    rejects += [{"stage": "request", "doc_id": None, "request_id": u["request_id"], "group_name": None,
+                 "reason": u["reason"]} for u in unserved]
+    rejects += [{"stage": "group", "doc_id": None, **{k: x[k] for k in ("request_id", "group_name", "reason")}}
+                for x in retry]
+    rj = jobs.batch_rejects(spark, sf_dir)
+    assert _rows(rj) == _expect(rejects, rj.columns)
