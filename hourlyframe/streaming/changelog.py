@@ -1,0 +1,51 @@
+"""Keyed tables kept by streams as an append-only change log.
+
+Each micro-batch appends, under its batch id, the new rows of every key it
+touched (``rows/batch=<id>``) and then the touched keys themselves
+(``keys/batch=<id>``).  The current table is, for each key, the rows of
+the latest batch that touched it; a touched key without rows in that batch
+is deleted.  A write therefore costs the size of the batch, not of the
+table, and a replayed batch overwrites its own folders, so it is applied
+exactly once.  The keys folder is written last: a batch cut short before
+it is ignored by readers until it is replayed.
+
+Reading resolves the latest batch per key with one aggregation of the key
+log and one semi-join; a periodic batch job can materialise that view.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def append_batch(table: str, rows: DataFrame, touched: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Record one batch: the rows of its touched keys, then the keys."""
+    rows.write.mode("overwrite").parquet(f"{table}/rows/batch={batch_id}")
+    touched.select(*keys).distinct().write.mode("overwrite").parquet(f"{table}/keys/batch={batch_id}")
+
+
+def read_current(spark: SparkSession, table: str, schema: str, keys: Sequence[str],
+                 null_safe: bool = False) -> DataFrame:
+    """The current rows: for each key, those of the latest batch that touched it."""
+    row_schema = StructType.fromDDL(schema)
+    with_batch = StructType([*row_schema.fields, StructField("batch", IntegerType())])
+    if not _exists(spark, f"{table}/keys"):
+        return spark.createDataFrame([], row_schema)
+    key_schema = StructType([*[row_schema[k] for k in keys], StructField("batch", IntegerType())])
+    latest = (spark.read.schema(key_schema).parquet(f"{table}/keys")
+              .groupBy(*keys).agg(F.max("batch").alias("batch")))
+    rows = spark.read.schema(with_batch).parquet(f"{table}/rows")
+    match = [rows[k].eqNullSafe(latest[k]) if null_safe else rows[k] == latest[k] for k in keys]
+    cond = reduce(lambda a, b: a & b, match) & (rows["batch"] == latest["batch"])
+    return rows.join(latest, cond, "left_semi").select(*[f.name for f in row_schema.fields])

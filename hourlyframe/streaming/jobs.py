@@ -19,6 +19,7 @@ from hourlyframe.operators.align import align_groups
 from hourlyframe.operators.rollups import DAILY_STATS, FULL_STATS, finish, partial_aggregates
 from hourlyframe.plans import versioned
 from hourlyframe.plans.workspace import run_folder
+from hourlyframe.streaming import changelog
 from hourlyframe.sources.tables import (
     GROUP_VARIABLES,
     GROUPS,
@@ -70,7 +71,7 @@ def request_stream_upsert(spark: SparkSession, root: str, out: str | None = None
     out = out or run_folder(spark, "request_stream_upsert")
     current = _current_requests(spark, root, out, files_per_trigger)
     keep_keys_current(current, f"{out}/requests", ["request_id"], f"{out}/_checkpoints/requests")
-    return read_table(spark, f"{out}/requests", REQUEST_LATEST_SCHEMA).select(
+    return read_table(spark, f"{out}/requests", REQUEST_LATEST_SCHEMA, ["request_id"]).select(
         *[c.split()[0] for c in REQUEST_LATEST_SCHEMA.split(", ")])
 
 
@@ -82,7 +83,7 @@ def request_stream_validate(spark: SparkSession, root: str, out: str | None = No
     cols = [c.split()[0] for c in VERDICT_SCHEMA.split(", ")]
     keep_keys_current(current, f"{out}/verdicts", ["request_id"], f"{out}/_checkpoints/verdicts",
                       finish=lambda b: R.validate(b).select(*cols))
-    return read_table(spark, f"{out}/verdicts", VERDICT_SCHEMA).select(*cols)
+    return read_table(spark, f"{out}/verdicts", VERDICT_SCHEMA, ["request_id"]).select(*cols)
 
 
 def _payload_stream(spark: SparkSession, root: str, files_per_trigger: int | None) -> DataFrame:
@@ -109,7 +110,7 @@ def payload_stream_decode(spark: SparkSession, root: str, out: str | None = None
 
     keep_keys_current(latest, f"{out}/status", ["request_id", "group_name"],
                       f"{out}/_checkpoints/status", finish=status)
-    return read_table(spark, f"{out}/status", STATUS_SCHEMA)
+    return read_table(spark, f"{out}/status", STATUS_SCHEMA, ["request_id", "group_name"])
 
 
 def payload_stream_explode(spark: SparkSession, root: str, out: str | None = None,
@@ -146,12 +147,12 @@ def payload_stream_explode(spark: SparkSession, root: str, out: str | None = Non
         attempts = batch.join(winners.select("call_id"), "call_id", "left_semi").dropDuplicates(["call_id"])
         ok = P.decode(attempts, cat, keep_arrays=True).where(F.col("status") == "ok")
         rows = P.explode_long(P.explode_hours(ok, cat), cat)
-        versioned.replace_keys(spark_, rows_t, rows, keys, touched=winners.select(*keys), version=batch_id)
+        changelog.append_batch(rows_t, rows, winners.select(*keys), keys, batch_id)
         batch.unpersist()
 
     run(_payload_stream(spark, root, files_per_trigger).writeStream.foreachBatch(sink),
         f"{out}/_checkpoints/hours")
-    return read_table(spark, rows_t, LONG_HOURS_SCHEMA)
+    return read_table(spark, rows_t, LONG_HOURS_SCHEMA, keys)
 
 
 def _rollup_stream(spark: SparkSession, root: str, group: str, grain: str, stats, bucket,
@@ -168,7 +169,7 @@ def _rollup_stream(spark: SparkSession, root: str, group: str, grain: str, stats
                       finish=lambda b: finish(b, ["request_id", "time"], measures, stats, long=False))
     schema = ", ".join(["request_id bigint", "time timestamp_ntz",
                         *[f"{m}_{s} double" for m in measures for s in stats]])
-    return read_table(spark, f"{out}/{grain}", schema)
+    return read_table(spark, f"{out}/{grain}", schema, ["request_id", "time"])
 
 
 def hourly_stream_daily(spark: SparkSession, root: str, out: str | None = None,
@@ -218,9 +219,8 @@ def hourly_stream_align(spark: SparkSession, root: str, out: str | None = None,
         cond = rows["request_id"].eqNullSafe(touched["request_id"]) & rows["time"].eqNullSafe(touched["time"])
         rows = rows.join(touched, cond, "left_semi")
         tables = [rows.where(F.col("group_name") == g).select(*keys, *cat.variables(g)) for g in cat.names]
-        versioned.replace_keys(spark_, aligned_t, align_groups(tables, columns=columns), keys,
-                               touched=touched, version=batch_id, null_safe=True)
+        changelog.append_batch(aligned_t, align_groups(tables, columns=columns), touched, keys, batch_id)
 
     run(streams.writeStream.foreachBatch(sink), f"{out}/_checkpoints/aligned")
     schema = ", ".join(["request_id bigint", "time timestamp_ntz", *[f"{v} double" for v in cat.all_variables]])
-    return read_table(spark, aligned_t, schema)
+    return read_table(spark, aligned_t, schema, keys, null_safe=True)

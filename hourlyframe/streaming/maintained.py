@@ -7,13 +7,15 @@ Two shapes cover every stream here:
   statistics per day or month) with no watermark, so rows that arrive late
   for any past key still count.  Spark keeps the per-key aggregate in its
   checkpointed state store and emits, each micro-batch, the full current
-  aggregate of every key the batch touched; the sink replaces those keys in
-  a versioned table.  Replacement by full aggregates is idempotent, so a
-  replayed batch changes nothing.
+  aggregate of every key the batch touched; the sink appends those rows to
+  the table's change log (``changelog.py``), which supersedes the key's
+  earlier rows.  A replayed batch rewrites its own log entry.
 * **Landed rows, recomputed keys.**  Where a key's result depends on rows
   of several streams (alignment) or on a superseding attempt (exploded
   payloads), each micro-batch lands its raw rows under its batch id and
-  recomputes only the keys it touched from the landed rows.
+  recomputes only the keys it touched, appending them to the change log.
+
+Every write costs the size of its micro-batch, never of the whole table.
 
 Every query starts with ``trigger(availableNow=True)`` by default: it takes
 what has landed, in as many micro-batches as the source limits allow, and
@@ -27,7 +29,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlyframe.plans import versioned
+from hourlyframe.streaming import changelog
 
 
 def read_stream(spark: SparkSession, path: str, schema: str,
@@ -63,15 +65,14 @@ def run(query_writer, checkpoint: str, available_now: bool = True) -> None:
 def keep_keys_current(stream: DataFrame, table: str, keys: Sequence[str], checkpoint: str,
                       finish: Callable[[DataFrame], DataFrame] = lambda df: df,
                       available_now: bool = True) -> None:
-    """Sink an updating aggregation: replace each emitted key in ``table``.
+    """Sink an updating aggregation: each emitted key supersedes its earlier rows.
 
     ``stream`` must be an aggregation keyed by ``keys``; ``finish`` turns the
-    emitted aggregate rows into table rows.  Versions are numbered by
-    micro-batch id.
+    emitted aggregate rows into table rows.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versioned.replace_keys(spark, table, finish(batch), keys, version=batch_id)
+        rows = finish(batch)
+        changelog.append_batch(table, rows, rows, keys, batch_id)
 
     run(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
@@ -82,7 +83,7 @@ def append_once(stream: DataFrame, path: str, checkpoint: str, available_now: bo
         checkpoint, available_now)
 
 
-def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The current version of a maintained table (empty before any batch)."""
-    cur = versioned.read_current(spark, table)
-    return cur if cur is not None else spark.createDataFrame([], schema)
+def read_table(spark: SparkSession, table: str, schema: str, keys: Sequence[str],
+               null_safe: bool = False) -> DataFrame:
+    """The current rows of a maintained table (empty before any batch)."""
+    return changelog.read_current(spark, table, schema, keys, null_safe)
