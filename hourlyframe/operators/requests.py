@@ -147,7 +147,8 @@ def validate(current: DataFrame) -> DataFrame:
 def active_groups(valid: DataFrame, catalog_df: DataFrame) -> DataFrame:
     """(request_id, group_name, group_pos) for each switched-on group of a valid request.
 
-    The catalog is a fixed three-row dimension, so it is broadcast.
+    The catalog is a small dimension whose size load_catalog checks when the
+    plan is built (at most MAX_CATALOG_GROUPS rows), so it is broadcast.
     """
     on = valid.select("request_id", F.explode("groups_on").alias("group_name"))
     return on.join(F.broadcast(catalog_df.select("group_name", "group_pos")), "group_name", "inner") \

@@ -101,9 +101,20 @@ class Catalog:
         return {v: g for _, g, vs in self.groups for v in vs}
 
 
+# Most groups a catalog may hold.  Jobs broadcast the catalog and turn its
+# variables into output columns, so its size must stay small and bounded.
+MAX_CATALOG_GROUPS = 64
+
+
 def load_catalog(catalog_df: DataFrame) -> Catalog:
-    """Read the (three-row) catalog table into plan-time constants."""
-    rows = catalog_df.orderBy("group_pos").collect()
+    """Read the (three-row) catalog table into plan-time constants.
+
+    At most MAX_CATALOG_GROUPS + 1 rows ever reach the driver; a larger
+    catalog fails the job rather than being broadcast.
+    """
+    rows = catalog_df.orderBy("group_pos").limit(MAX_CATALOG_GROUPS + 1).collect()
+    if len(rows) > MAX_CATALOG_GROUPS:
+        raise ValueError(f"group catalog holds more than {MAX_CATALOG_GROUPS} groups")
     return Catalog(tuple((r.group_pos, r.group_name, tuple(r.variables)) for r in rows))
 
 
