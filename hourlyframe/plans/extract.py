@@ -20,6 +20,8 @@ Every write replaces its folder, so a rerun gives the same outputs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -223,8 +225,12 @@ def land_hours(spark: SparkSession, batch: Batch, out: str) -> tuple[DataFrame,
     ok = (batch.decoded_latest.where(F.col("status") == "ok")
           .join(res.select("call_id", "resolution"), "call_id", "inner"))
     hours = P.explode_hours(P.spread(ok, "call_id"), cat, carry=("resolution",))
-    hours.write.mode("overwrite").partitionBy("resolution", "group_name").parquet(f"{out}/hours")
-    batch.delivered.select("request_id", "group_name").write.mode("overwrite").parquet(f"{out}/delivered")
+    write_together({
+        "hours": lambda: hours.write.mode("overwrite")
+        .partitionBy("resolution", "group_name").parquet(f"{out}/hours"),
+        "delivered": lambda: batch.delivered.select("request_id", "group_name")
+        .write.mode("overwrite").parquet(f"{out}/delivered"),
+    })
     # A batch may deliver nothing, which writes no partition folder: read with the schema.
     return (spark.read.schema(hours.schema).parquet(f"{out}/hours"),
             spark.read.parquet(f"{out}/delivered"))
@@ -253,31 +259,45 @@ def run_extract(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
     batch = plan_batch(docs, payloads, catalog_df, decoded=decoded, catalog=cat, only=only)
     hours, delivered = land_hours(spark, batch, out)
 
-    def write(name: str, df: DataFrame) -> None:
-        if name in wanted:
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
-
-    if "hourly" in wanted:
-        write("hourly", sorted_within_series(hourly_result(hours, cat)))
-    for r in ("daily", "monthly"):
-        if r in wanted:
-            write(r, rollup_result(hours, delivered, cat, r))
-    if "daily_summary" in wanted:
-        write("daily_summary", rollup_result(hours, delivered, cat, "hourly", grain="daily_summary"))
-    if "summary_of_rollups" in wanted:
-        write("summary_of_rollups", summary_of_rollups(spark, out, delivered, cat))
-    if "rejects" in wanted:
-        write("rejects", batch.rejects())
-    if "run_counts" not in wanted and "status" not in wanted:
+    def writes(plans: dict[str, Callable[[], DataFrame]]) -> None:
+        write_together({n: (lambda n=n, plan=plan: plan().write.mode("overwrite").parquet(f"{out}/{n}"))
+                        for n, plan in plans.items() if n in wanted})
+
+    # The results and rejects read only the landed rows, so they are written
+    # together; the outputs that count written results follow.
+    writes({
+        "hourly": lambda: sorted_within_series(hourly_result(hours, cat)),
+        "daily": lambda: rollup_result(hours, delivered, cat, "daily"),
+        "monthly": lambda: rollup_result(hours, delivered, cat, "monthly"),
+        "daily_summary": lambda: rollup_result(hours, delivered, cat, "hourly", grain="daily_summary"),
+        "rejects": batch.rejects,
+    })
+    if not {"summary_of_rollups", "run_counts", "status"} & set(wanted):
         return None
+    counts = result_rows(out, spark) if {"run_counts", "status"} & set(wanted) else None
+    writes({
+        "summary_of_rollups": lambda: summary_of_rollups(spark, out, delivered, cat),
+        "run_counts": lambda: run_counts_table(batch, counts),
+        "status": lambda: status_table(batch, counts),
+    })
+    return spark.read.parquet(f"{out}/status") if "status" in wanted else None
 
-    counts = result_rows(out, spark)
-    if "run_counts" in wanted:
-        write("run_counts", run_counts_table(batch, counts))
-    if "status" in wanted:
-        write("status", status_table(batch, counts))
-        return spark.read.parquet(f"{out}/status")
-    return None
+
+def write_together(steps: dict[str, Callable[[], None]]) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all.
+
+    Each step plans and writes its own folder.  Concurrent jobs share the
+    executors, so a small output does not leave the cluster idle while it
+    runs alone.  The first failure is raised once every step has ended.
+    """
+    if len(steps) <= 1:
+        for step in steps.values():
+            step()
+        return
+    with ThreadPoolExecutor(max_workers=len(steps), thread_name_prefix="write") as pool:
+        futures = [pool.submit(step) for step in steps.values()]
+    for f in futures:
+        f.result()
 
 
 def run_counts_table(batch: Batch, counts: DataFrame) -> DataFrame:
