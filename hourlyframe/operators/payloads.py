@@ -57,9 +57,12 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
 
     Landed answers are few, fat rows whose decoding is CPU work; adaptive
     execution would pack such a small shuffle into one task, so the
-    partition count is fixed at the cluster's parallelism instead.
+    partition count is fixed instead: the cluster's parallelism, or the
+    session's shuffle partition count where that is larger, since a large
+    landing is sized for through that setting.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *[F.col(c) for c in cols])
 
 
