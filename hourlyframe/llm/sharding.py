@@ -10,7 +10,7 @@ Only DataFrame functions are used.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,11 @@ def _step(value: Column, cuts: Sequence[float]) -> Column:
     return F.when(value.isNull(), F.lit(0)).otherwise(search(0, len(cuts)))
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def hilbert_index(axes: Column, dims: int, bits: int = BITS) -> Column:
     """Position along the Hilbert curve of a cell, given as an array of ``dims`` integers below 2**bits.
 
@@ -65,12 +70,19 @@ def hilbert_index(axes: Column, dims: int, bits: int = BITS) -> Column:
         return F.transform(x, lambda v, k: F.when(invert & (k == 0), v.bitwiseXOR(low))
                            .when(~invert & ((k == 0) | (k == s["axis"])), v.bitwiseXOR(swap)).otherwise(v))
 
-    turned = F.aggregate(steps, axes, turn)
-    gray = F.transform(turned, lambda _, k: F.aggregate(F.slice(turned, F.lit(1), k + 1), F.lit(0), lambda a, v: a.bitwiseXOR(v)))
-    flips = F.aggregate(above_last, F.lit(0), lambda t, bit: F.when(
-        F.element_at(gray, -1).bitwiseAND(bit) != 0, t.bitwiseXOR(bit - 1)).otherwise(t))
-    return F.aggregate(steps, F.lit(0).cast("long"), lambda h, s: h * 2 + F.when(
-        F.element_at(gray, s["axis"] + 1).bitwiseXOR(flips).bitwiseAND(s["bit"]) != 0, 1).otherwise(0))
+    def gray(x: Column) -> Column:
+        return F.transform(x, lambda _, k: F.aggregate(F.slice(x, F.lit(1), k + 1), F.lit(0), lambda a, v: a.bitwiseXOR(v)))
+
+    def flip(x: Column) -> Column:
+        flips = F.aggregate(above_last, F.lit(0), lambda t, bit: F.when(
+            F.element_at(x, -1).bitwiseAND(bit) != 0, t.bitwiseXOR(bit - 1)).otherwise(t))
+        return _once(flips, lambda t: F.transform(x, lambda v: v.bitwiseXOR(t)))
+
+    def position(x: Column) -> Column:
+        return F.aggregate(steps, F.lit(0).cast("long"), lambda h, s: h * 2 + F.when(
+            F.element_at(x, s["axis"] + 1).bitwiseAND(s["bit"]) != 0, 1).otherwise(0))
+
+    return _once(F.aggregate(steps, axes, turn), lambda x: _once(gray(x), lambda y: _once(flip(y), position)))
 
 
 def hilbert_shards(df: DataFrame, dims: Sequence[str], shards: int, key: str) -> DataFrame:
