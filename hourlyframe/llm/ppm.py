@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 from hourlyframe.llm.landing import landed
 from hourlyframe.llm.language import held_out
 
-ORDER = 6
+ORDER = 5
 NODE_BITS = 21
 #: Bytes that never occur in UTF-8 stand for what lies before a text and for its end.
 BEFORE, END = 0xFE, 0xFF
-#: Bytes worked on together, and counts a task holds before it passes them on.
-PIECE = 1 << 20
+#: Bytes scored and counted together, and counts a task holds before it passes them on.
+SCORED = 1 << 18
+COUNTED = 1 << 22
 HOLD = 1 << 21
 WORD_BITS = 19
 
@@ -48,9 +49,11 @@ def _tails(keys: np.ndarray, length: int) -> np.ndarray:
 def text_keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of the texts, and each one's end, with the ``order`` bytes before it, as one number each; and where texts start."""
     data = np.frombuffer(b"".join(bytes([BEFORE]) * order + t + bytes([END]) for t in texts), np.uint8)
-    keys = data[order:].astype(np.uint64)
-    for back in range(1, order + 1):
-        keys |= data[order - back:len(data) - back].astype(np.uint64) << np.uint64(8 * back)
+    keys, size = data.astype(np.uint64), 1
+    while size <= order:
+        more = min(size, order + 1 - size)
+        keys = keys[:-more] << np.uint64(8 * more) | _tails(keys[more:], more)
+        size += more
     sizes = np.array([len(t) + 1 for t in texts])
     ends = np.cumsum(sizes + order) - order
     real = np.ones(len(keys), bool)
@@ -59,13 +62,13 @@ def text_keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[real], np.cumsum(sizes) - sizes
 
 
-def pieces(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
-    """Lists of texts of about ``PIECE`` bytes."""
+def pieces(texts: Iterator[bytes], most: int) -> Iterator[list[bytes]]:
+    """Lists of texts that hold ``most`` bytes or, where the last one is long, more."""
     held, size = [], 0
     for t in texts:
         held.append(t)
         size += len(t) + 1
-        if size >= PIECE:
+        if size >= most:
             yield held
             held, size = [], 0
     if held:
@@ -76,7 +79,7 @@ class Table:
     """Unsigned keys to their places, by hashing with open addresses; finds whole arrays at once."""
 
     def __init__(self, keys: np.ndarray):
-        bits = max(4, int(2 * len(keys)).bit_length())
+        bits = max(4, int(4 * len(keys)).bit_length())
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
         self.keys = np.append(keys, np.uint64(0))
         self.slots = np.full(1 << bits, len(keys), np.int32)
@@ -107,15 +110,16 @@ class Table:
 class Level:
     """Contexts of one length.  All values are log10.
 
-    seen: counts of the followers by key (context and byte).  For each context: ``total`` divides its counts
-    and ``escape`` leaves it, if prediction starts there; ``next_total`` and ``next_escape`` are those of
-    the next shorter context once the bytes seen here are excluded.
+    For each follower, keyed by context and byte: ``seen`` is its count and ``first`` its probability if
+    prediction starts here.  For each context: ``escape`` leaves it if prediction starts here; ``next_total``
+    divides the counts of the next shorter context and ``next_escape`` leaves it, once the bytes seen here
+    are excluded.
     """
 
     nodes: Table
     seen: np.ndarray
+    first: np.ndarray
     contexts: Table
-    total: np.ndarray
     escape: np.ndarray
     next_total: np.ndarray
     next_escape: np.ndarray
@@ -130,28 +134,31 @@ class Model:
     def score(self, texts: list[bytes]) -> np.ndarray:
         """log10 probability of each text, its end included."""
         out = []
-        for some in pieces(iter(texts)):
+        for some in pieces(iter(texts), SCORED):
             keys, starts = text_keys(some, len(self.levels) - 1)
             out.append(np.add.reduceat(self._bytes(keys), starts))
         return np.concatenate(out) if out else np.zeros(0)
 
     def _bytes(self, keys: np.ndarray) -> np.ndarray:
-        logs = np.zeros(len(keys))
-        left = np.arange(len(keys))  # bytes not predicted yet; total and escape hold for the level they have reached
-        total, escape = np.full(len(keys), np.nan), np.full(len(keys), np.nan)
-        for length in range(len(self.levels) - 1, -1, -1):
-            level = self.levels[length]
-            own = _tails(keys[left], length + 1)
+        *shorter, longest = self.levels
+        node = longest.nodes.find(keys)
+        logs = longest.first[node]
+        left = np.flatnonzero(node == len(longest.seen) - 1)  # bytes not predicted yet
+        logs[left] = 0
+        total = escape = np.full(len(left), np.nan)  # of the level they have reached; none where prediction has yet to start
+        level, own = longest, keys[left]
+        for length in range(len(shorter), -1, -1):
             context = level.contexts.find(own >> np.uint64(8))
-            fresh = np.isnan(total)
-            total[fresh], escape[fresh] = level.total[context[fresh]], level.escape[context[fresh]]
+            logs[left] += np.nan_to_num(np.where(np.isnan(total), level.escape[context], escape))
+            total, escape = level.next_total[context], level.next_escape[context]
+            if not length:
+                break
+            level, own = shorter[length - 1], _tails(own, length)
             node = level.nodes.find(own)
             hit = node < len(level.seen) - 1
-            logs[left[hit]] += level.seen[node[hit]] - total[hit]
-            miss = ~hit
-            left, context, escape, fresh = left[miss], context[miss], escape[miss], np.isnan(total[miss])
-            logs[left] += np.where(fresh, 0, escape)
-            total, escape = level.next_total[context], level.next_escape[context]
+            at, within = node[hit], total[hit]
+            logs[left[hit]] += np.where(np.isnan(within), level.first[at], level.seen[at] - within)
+            left, own, total, escape = left[~hit], own[~hit], total[~hit], escape[~hit]
         logs[left] += self.unseen
         return logs
 
@@ -185,8 +192,10 @@ def build(levels: list[tuple[np.ndarray, np.ndarray]], texts: int) -> Model:
             before = (contexts, kinds, kept, whole)
             total = np.log10(2 * whole)
             escape = np.log10(2 * (whole - kept) + kinds) - total
-            fields = [np.append(x, np.nan) for x in (total, escape, next_total, next_escape)]
-            out.append(Level(Table(keys), np.append(np.log10(2 * counts - 1), np.nan), Table(contexts), *fields))
+            seen = np.log10(2 * counts - 1)
+            alone = seen - np.repeat(total, kinds.astype(np.int64))
+            seen, alone, *fields = (np.append(x, np.nan) for x in (seen, alone, escape, next_total, next_escape))
+            out.append(Level(Table(keys), seen, alone, Table(contexts), *fields))
     return Model(out, -float(np.log10(255 - len(levels[0][0]) if len(levels[0][0]) < 255 else 1)))
 
 
@@ -210,7 +219,7 @@ def train(texts: DataFrame, text: str, order: int = ORDER, node_bits: int = NODE
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["run", "n"])
 
         held: list[tuple[np.ndarray, np.ndarray]] = []
-        for some in pieces(t for b in batches for t in _texts(b)):
+        for some in pieces((t for b in batches for t in _texts(b)), COUNTED):
             held.append(np.unique(text_keys(some, order)[0], return_counts=True))
             if sum(len(k) for k, _ in held) > HOLD:
                 held = [_merged(held)]
@@ -278,16 +287,24 @@ def text_scores(df: DataFrame, key: str, text: str, training: DataFrame) -> Data
         model, known = shared.value
         for batch in batches:
             texts = _texts(batch, 1)
-            tokens, hits, base, rare = [], [], [], []
+            tokens, hits, base, others, times, ends = [], [], [], [], [], [0]
             for found in map(words, texts):
-                common = [(n, known[w]) for w, n in found.items() if w in known]
+                seen, value = 0, 0.0
+                for word, n in found.items():
+                    if (x := known.get(word)) is None:
+                        others.append(word)
+                        times.append(n)
+                    else:
+                        seen += n
+                        value += n * x
                 tokens.append(found.total())
-                hits.append(sum(n for n, _ in common))
-                base.append(sum(n * x for n, x in common))
-                rare.append([{"word": w, "n": n} for w, n in found.items() if w not in known])
+                hits.append(seen)
+                base.append(value)
+                ends.append(len(others))
+            rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(others, pa.binary()), pa.array(times, pa.int64())], names=["word", "n"]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(tokens, pa.int64()), pa.array(hits, pa.int64()), pa.array(base, pa.float64()), pa.array(model.score(texts)),
-                 pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())])))],
+                [batch.column(0), pa.array(tokens, pa.int64()), pa.array(hits, pa.int64()), pa.array(base, pa.float64()), pa.array(model.score(texts)), rare],
                 names=["key", "n_tokens", "hits", "base", "score", "rare"])
 
     kind = df.schema[key].dataType.simpleString()
