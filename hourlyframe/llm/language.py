@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PIECE = 128
-#: Size of each layer's state, and labelled pieces a language gives to the training sample at most.
+#: Size of each layer's state, and labelled pieces a language gives to the training sample at most: few enough
+#: that Spark picks them before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
 STATE = 8
-SAMPLE = 2500
+SAMPLE = 1000
 STEPS = 350
 #: Pieces that advance together; their arrays fit in a core's cache.
 BLOCK = 2048

@@ -12,11 +12,11 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from hourlyframe.llm.landing import landed
+from hourlyframe.llm.landing import ranked
 
 #: Bits per dimension: 32 quantile steps each.
 BITS = 5
@@ -93,30 +93,15 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], shards: int, key: str) ->
     null or repeated, by their place in the input.  Nulls come first in their dimension; an empty
     table gives an empty result; columns already named like an added one are replaced.
     """
-    spark = df.sparkSession
-    df = df.drop(*[c for c in ("curve", "shard", "slot") if c not in (*dims, key)])
-    numbered = df.select("*", *[_as_number(df, d).alias(f"__axis{i}") for i, d in enumerate(dims)])
-    axes = [f"__axis{i}" for i in range(len(dims))]
+    row = F.struct(*[c for c in df.columns if c not in ("curve", "shard", "slot")]).alias("row")
+    given = df.select(row, F.col(key).alias("key"), *[_as_number(df, d).alias(f"axis{i}") for i, d in enumerate(dims)])
+    axes = given.columns[2:]
     shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    cuts = [sorted(set(c)) for c in numbered.approxQuantile(axes, shares, 0.005)]
+    cuts = [sorted(set(c)) for c in given.approxQuantile(axes, shares, 0.005)]
     cells = F.array(*[_step(F.col(a), c) for a, c in zip(axes, cuts, strict=True)])
-    placed = (numbered.withColumn("__cell", cells).withColumn("curve", hilbert_index(F.col("__cell"), len(dims)))
-              .withColumn("__at", F.monotonically_increasing_id()).drop("__cell", *axes))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = ["curve", key, "__at"]
-    # Written once, so that a row's partition and its place there cannot change any more.
-    runs = landed(placed.repartitionByRange(parts, *order).sortWithinPartitions(*order).drop("__at")
-                  .withColumn("__place", F.monotonically_increasing_id()), "hilbert_shards")
-    part = F.shiftright("__place", 33)
-    sizes = runs.groupBy(part.alias("__part")).agg(F.count("*").alias("__rows"))
-    # One row per partition of the sort, whatever the number of documents.
-    starts = sizes.select("__part", (F.sum("__rows").over(Window.orderBy("__part")) - F.col("__rows")).alias("__start"),
-                          F.sum("__rows").over(Window.partitionBy()).alias("__all"))
-    rank = F.col("__start") + F.col("__place").bitwiseAND((1 << 33) - 1)
-    ranked = runs.withColumn("__part", part).join(F.broadcast(starts), "__part").withColumn("__rank", rank)
-    return (ranked.withColumn("shard", F.expr(f"cast(__rank * {shards} div __all as int)"))
-            .withColumn("slot", F.expr(f"__rank - (shard * __all + {shards - 1}) div {shards}"))
-            .drop("__part", "__place", "__start", "__all", "__rank"))
+    placed = given.withColumn("cell", cells).select("row", hilbert_index(F.col("cell"), len(dims)).alias("curve"), "key")
+    return ranked(placed, ["curve", "key"], "hilbert_shards").withColumn("shard", F.expr(f"cast(rank * {shards} div total as int)")).select(
+        "row.*", "curve", "shard", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}").alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
