@@ -178,8 +178,9 @@ def training_sample(df: DataFrame, text: str, language: str, size: int = SAMPLE)
 def with_language(df: DataFrame, text: str, labelled: DataFrame, language: str) -> DataFrame:
     """``df`` with ``lang_pred`` and ``score``, the language of each whole text and its mean probability.
 
-    Learns from ``text`` and ``language`` of ``labelled`` only.  A null text, a text without a letter, and
-    every text if nothing is labelled is ``und`` with score 0.  Columns already so named are replaced.
+    Learns from ``text`` and ``language`` of ``labelled`` only.  A null text and one without a letter is
+    ``und`` with score 0; if nothing is labelled, both are null for all others.  Columns already so named
+    are replaced.
     """
     sample = training_sample(labelled, text, language).collect()  # SAMPLE rows a language
     tagger = train([bytes(r.piece) for r in sample], [r.label for r in sample]) if sample else None
@@ -195,8 +196,9 @@ def with_language(df: DataFrame, text: str, labelled: DataFrame, language: str)
             yield pa.StructArray.from_arrays([pa.array([tagger.languages[i] for i in best], pa.string()),
                                               pa.array(np.minimum(found.max(axis=1), 1.0))], names=["lang", "score"])
 
-    readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) if sample else F.lit(False)
-    guess = F.arrow_udf(tag, "lang string, score double")(F.when(readable, F.col(text).cast("binary"))) if sample else F.lit(None).cast("struct<lang:string,score:double>")
+    readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    kind = "struct<lang: string, score: double>"
+    guess = F.arrow_udf(tag, kind)(F.when(readable, F.col(text).cast("binary"))) if sample else F.lit(None).cast(kind)
     return (df.withColumn("__guess", guess).withColumn("lang_pred", F.when(readable, F.col("__guess.lang")).otherwise(UNKNOWN))
             .withColumn("score", F.when(readable, F.col("__guess.score")).otherwise(0.0)).drop("__guess"))
 

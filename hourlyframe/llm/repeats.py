@@ -288,6 +288,18 @@ def without_repeats(df: DataFrame, text: str, length: int = LENGTH, crowd: int =
     return joined.withColumn("cut", keep(value, "spans")).select("row.*", "cut.*")
 
 
+def cut_repeats(df: DataFrame, text: str, length: int = LENGTH) -> DataFrame:
+    """``df`` with what ``without_repeats`` keeps of ``text``; a character that a cut splits goes as a whole."""
+
+    def decode(kept: pa.Array) -> pa.Array:
+        return pa.array([None if k is None else k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+
+    rows = df.select(F.struct("*").alias("doc"), F.col(text).alias("text"))
+    cut = without_repeats(rows, "text", length)
+    new = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.arrow_udf(decode, "string")(F.when(F.col("n_removed") > 0, F.col("kept"))))
+    return cut.select(*[new.alias(c) if c == text else F.col("doc")[c].alias(c) for c in df.columns])
+
+
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of every document once passages of 400 bytes and more that occur again are removed."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")

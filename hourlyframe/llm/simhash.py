@@ -142,6 +142,18 @@ def near_duplicates(df: DataFrame, key: str, text: str, width: int = 3, distance
             .select(F.col("key").alias(key), "fingerprint", "component_id"))
 
 
+def one_of_each_group(df: DataFrame, key: str, text: str, width: int = 3, distance: int = 2) -> DataFrame:
+    """The rows of ``df`` that stay when every near-duplicate group keeps the one with its smallest key.
+
+    Rows with null keys come after all others.  Rows with equal keys are told apart by their contents, and
+    of rows equal in every column one stays.
+    """
+    row = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64("*").alias("a"), F.hash("*").alias("b"))
+    rows = df.select(F.struct("*").alias("doc"), row.alias("row"), F.col(text).alias("text"))
+    kept = near_duplicates(rows.select("row", "text"), "row", "text", width, distance).select(F.col("component_id").alias("row")).distinct()
+    return rows.drop("text").join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word runs, fingerprints two bits apart or less."""
     found = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id", "text")

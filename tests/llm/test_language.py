@@ -59,5 +59,5 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert all(0 <= r.score <= 1 for r in got)
     assert [r.lang_pred for r in got if r.text in (None, "", " 12!\n")] == ["und"] * 3
     nothing = with_language(df, "text", labelled.where("false"), "lang").collect()
-    assert {(r.lang_pred, r.score) for r in nothing} == {("und", 0.0)}
+    assert {(r.lang_pred, r.score) for r in nothing} == {("und", 0.0), (None, None)}
     assert with_language(df.where("false"), "text", labelled, "lang").count() == 0
