@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PIECE = 128
-#: Size of each layer's state, and labelled pieces a language gives to the training sample at most: few enough
-#: that Spark picks them before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
+#: Size of each layer's state, and labelled pieces a language gives to the training sample at most.
 STATE = 8
 SAMPLE = 1000
 STEPS = 350
@@ -165,14 +164,21 @@ def train(pieces: list[bytes], labels: list[str], steps: int = STEPS, batch: int
 
 
 def training_sample(df: DataFrame, text: str, language: str, size: int = SAMPLE) -> DataFrame:
-    """(piece, label): at most ``size`` pieces for each language, from texts and places that hashes choose."""
+    """(piece, label): at most ``size`` different pieces for each language, from texts and places that hashes choose.
+
+    The texts with the lowest hashes are taken.  So that no task has to order all texts of a common language,
+    those whose hash lies above twice the range that ``size`` of them should fill are left out first.
+    """
     data = F.col(text).cast("binary")
     spread = F.xxhash64(text)
     start = F.pmod(spread, F.greatest(F.octet_length(text) - PIECE, F.lit(0)) + 1).cast("int") + 1
     labelled = df.where(F.col(text).rlike(r"\p{L}") & F.col(language).isNotNull()).select(
         F.substring(data, start, F.lit(PIECE)).alias("piece"), F.col(language).alias("label"), spread.alias("spread"))
+    range_ = F.lit(2.0**65 * size) / F.approx_count_distinct("spread") - F.lit(2.0**63)
+    ranges = F.broadcast(labelled.groupBy("label").agg(range_.alias("top")))  # one row a language
+    low = labelled.join(ranges, "label").where("spread <= top").dropDuplicates(["label", "spread"])
     rank = F.row_number().over(Window.partitionBy("label").orderBy("spread"))
-    return labelled.withColumn("rank", rank).where(F.col("rank") <= size).orderBy("label", "rank").select("piece", "label")
+    return low.withColumn("rank", rank).where(F.col("rank") <= size).orderBy("label", "rank").select("piece", "label")
 
 
 def with_language(df: DataFrame, text: str, labelled: DataFrame, language: str) -> DataFrame:
