@@ -225,8 +225,10 @@ def repeated_spans(df: DataFrame, text: str, length: int = LENGTH, crowd: int =
     texts = df.select(*_text_key(bytes_), bytes_.alias("text"))
     found = landed(texts.mapInArrow(lambda b: _cut(b, length), "text_hash long, text_crc long, gram long, content long, "
                                     "anchor long, first long, last long"), "repeats_segments")
-    grams = found.groupBy("gram").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-    shared = landed(found.join(grams.where("n > 1").select("gram", (F.col("a") != F.col("b")).alias("mixed")), "gram"), "repeats_shared")
+    # Summaries are written before they are joined: Spark splits a very frequent key only between two plain shuffles.
+    grams = landed(found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("mixed"))
+                   .where("n > 1").drop("n"), "repeats_grams")
+    shared = landed(found.join(grams, "gram"), "repeats_shared")
 
     at = F.struct(*KEY, "anchor", "first", "last")
     kinds = landed(shared.where("mixed").groupBy("gram", "content").agg(F.count("*").alias("copies"), F.min(at).alias("at"))
@@ -282,7 +284,7 @@ def without_repeats(df: DataFrame, text: str, length: int = LENGTH, crowd: int =
     bytes_ = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     row = F.struct(*[c for c in df.columns if c not in ("kept", "n_removed", "n_spans")]).alias("row")
     keyed = df.select(*_text_key(bytes_), row)
-    joined = keyed.join(repeated_spans(df, text, length, crowd), KEY, "left")
+    joined = keyed.join(landed(repeated_spans(df, text, length, crowd), "repeats_spans"), KEY, "left")
     keep = F.arrow_udf(lambda t, s: _keep(t, s, length), "kept binary, n_removed long, n_spans long")
     value = F.coalesce(F.col("row")[text].cast("binary"), F.lit(b""))
     return joined.withColumn("cut", keep(value, "spans")).select("row.*", "cut.*")
