@@ -10,10 +10,10 @@ from __future__ import annotations
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourlyframe.llm.landing import ranked
+from hourlyframe.llm.landing import landed
 
 BUCKETS = 16
 BUDGET = 1 << 17
@@ -46,6 +46,23 @@ def optimal_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> lis
     return bounds[::-1]
 
 
+def _numbered(df: DataFrame) -> DataFrame:
+    """``df`` with ``own``, each row's place from 0 among those of its ``bucket``.
+
+    Rows are dealt out at random, so that the longest texts don't meet in one task, and sorted by bucket there.
+    What a bucket has in earlier partitions is added to the places.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, so that a row's partition and its place there cannot change any more.
+    runs = landed(df.withColumn("at", F.monotonically_increasing_id()).repartition(parts, "mix", "at")
+                  .sortWithinPartitions("bucket", "mix", "at").withColumn("place", F.monotonically_increasing_id()), "packing")
+    runs = runs.withColumn("part", F.shiftright("place", 33))
+    sizes = runs.groupBy("part", "bucket").agg(F.count("*").alias("rows"), F.min("place").alias("first"))
+    before = F.sum("rows").over(Window.partitionBy("bucket").orderBy("part")) - F.col("rows")
+    starts = F.broadcast(sizes.select("part", "bucket", (before - F.col("first")).alias("start")))  # a row for each partition and bucket
+    return runs.join(starts, ["part", "bucket"]).withColumn("own", F.col("place") + F.col("start"))
+
+
 def pack(df: DataFrame, key: str, length: Column, buckets: int = BUCKETS, budget: int = BUDGET) -> DataFrame:
     """``df`` with ``tokens`` (its length), ``bucket``, ``padded`` (the bucket's bound), ``batch`` and ``place`` in the batch.
 
@@ -63,15 +80,14 @@ def pack(df: DataFrame, key: str, length: Column, buckets: int = BUCKETS, budget
     within = np.searchsorted(bounds, bars["longest"])
     rows = [int(bars["n"][within == b].sum()) for b in range(len(bounds))]
     room = [max(1, budget // max(b, 1)) for b in bounds]
-    first_row = [0, *accumulate(rows)]
     first_batch = [0, *accumulate(-(-n // r) for n, r in zip(rows, room, strict=True))]
 
     def of_bucket(values: list[int]) -> Column:
         return F.element_at(F.array(*[F.lit(v).cast("long") for v in values[:len(bounds)]]), F.col("bucket") + 1)
 
     bucket = F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b < F.col("tokens")))
-    own = F.col("rank") - of_bucket(first_row)
-    return ranked(measured.withColumn("bucket", bucket), ["bucket", "mix"], "packing").select(
+    own = F.col("own")
+    return _numbered(measured.withColumn("bucket", bucket)).select(
         "row.*", "tokens", "bucket", of_bucket(bounds).alias("padded"),
         (of_bucket(first_batch) + F.floor(own / of_bucket(room))).alias("batch"), (own % of_bucket(room)).alias("place"))
 
