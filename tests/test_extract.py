@@ -8,7 +8,7 @@ from collections import Counter
 
 import plain
 import pytest
-from conftest import norm, table_set
+from compare import norm, table_set
 from pyspark.sql import functions as F
 
 from hourlyframe.plans import extract as X

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from conftest import norm, table_set
+from compare import norm, table_set
 from pyspark.sql import functions as F
 
 from hourlyframe.operators.rollups import aligned_rollup

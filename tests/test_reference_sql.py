@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, table_set
+from compare import assert_same_rows, table_set
 
 from hourlyframe.plans import jobs
 from hourlyframe.plans.oracle import oracle_queries

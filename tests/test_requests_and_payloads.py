@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import plain
 import pytest
-from conftest import norm, table_set
+from compare import norm, table_set
 
 from hourlyframe.plans import jobs
 

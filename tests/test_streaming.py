@@ -12,7 +12,7 @@ import tempfile
 from collections import Counter
 
 import pytest
-from conftest import norm, table_set
+from compare import norm, table_set
 from pyspark.sql import functions as F
 
 from hourlyframe.plans import jobs
