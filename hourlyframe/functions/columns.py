@@ -9,17 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact totals are fixed point with six decimals, held in a long: readings
-# carry at most three decimals, and six leave room for re-aggregating rounded
-# statistics.  A long keeps totals exact up to 9.2e12 in magnitude and makes
-# the sum a plain integer addition inside generated code (a decimal wider
-# than 18 digits would be summed as a Java BigDecimal).  Converting the
-# integer total to double rounds exactly as converting the same decimal
-# would while the total stays below 2^53 units (about 9e9).
-FIXED_POINT_SCALE = 1_000_000
+# Exact totals come in two parts, both sums of whole numbers in doubles: the readings rounded to whole
+# numbers, and what that leaves of each in billionths.  Such sums don't depend on the order of rows while
+# they stay below 2^53, and larger ones lose digits instead of failing.
+FRACTION = 1e9
 
 # The archive's local time text: 'YYYY-MM-DDTHH:MM', nothing else.
-LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
+LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -62,23 +58,23 @@ def missing_as_null(x: Column | str) -> Column:
     return F.nanvl(_col(x), F.lit(None).cast("double"))
 
 
-def fixed_point_sql(x: str) -> str:
-    """SQL text of ``x`` in fixed-point units (an exact long); overflow fails."""
-    return f"CAST(rint(({x}) * {FIXED_POINT_SCALE}D) AS BIGINT)"
+def total_parts_sql(x: str) -> tuple[str, str]:
+    """SQL texts of the two parts that ``x`` adds to an exact total: its whole number and the rest in billionths."""
+    return f"rint({x})", f"rint(({x} - rint({x})) * {FRACTION:.0f}D)"
 
 
-def from_fixed_point_sql(units: str) -> str:
-    """SQL text of a fixed-point total as a double."""
-    return f"(CAST({units} AS DOUBLE) / {FIXED_POINT_SCALE}D)"
+def total_sql(whole: str, rest: str) -> str:
+    """SQL text of the total of both parts.
+
+    They meet as millionths, so that totals of readings with six decimals or fewer are rounded once only.
+    """
+    return f"(({whole} * 1000000D + {rest} / 1000D) / 1000000D)"
 
 
-def exact_total(x: Column | str) -> Column:
-    """Exact fixed-point total of ``x`` as a double; it does not depend on row order."""
-    name = x if isinstance(x, str) else None
-    if name is None:
-        units = F.sum(F.rint(missing_as_null(x) * F.lit(float(FIXED_POINT_SCALE))).cast("bigint"))
-        return units.cast("double") / F.lit(float(FIXED_POINT_SCALE))
-    return F.expr(from_fixed_point_sql(f"sum({fixed_point_sql(missing_as_null_sql(name))})"))
+def exact_total(name: str) -> Column:
+    """Exact total of the column ``name``; it does not depend on row order."""
+    whole, rest = total_parts_sql(missing_as_null_sql(name))
+    return F.expr(total_sql(f"sum({whole})", f"sum({rest})"))
 
 
 def round_stat_sql(v: str) -> str:

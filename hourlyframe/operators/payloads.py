@@ -1,14 +1,16 @@
 """Landed archive answers: de-duplication, latest attempt, decoding, explosion.
 
 A landed payload row is one fetch attempt of one (request, group).  The
-body is parsed once into a VARIANT with ``try_parse_json``; typed arrays
-are then read out of it with ``try_variant_get``.  Nothing leaves the JVM.
+body is parsed once into a VARIANT; typed arrays are then read out of it
+with ``try_variant_get``.  Nothing leaves the JVM.  Write decoded rows before
+filtering on their status: a filter moves below the parse and repeats it.
 
 Decode status, first that applies:
 
 * ``fetch_error`` -- the attempt has an error text or no body;
+* ``too_large``   -- the body is larger than Spark can hold as one value;
 * ``bad_json``    -- the body is not a JSON object;
-* ``no_hourly``   -- the object has no ``hourly`` member;
+* ``no_hourly``   -- the object has no member ``hourly`` that is an object;
 * ``no_time``     -- ``hourly`` has no ``time`` array;
 * ``ragged``      -- one of the group's variables has another length than time;
 * ``bad_time``    -- a time element is neither null, empty nor 'YYYY-MM-DDTHH:MM';
@@ -23,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlyframe.functions.columns import parse_local_time
+from hourlyframe.functions.json_text import with_json
 from hourlyframe.sources.tables import Catalog
 
-STATUSES = ("fetch_error", "bad_json", "no_hourly", "no_time", "ragged", "bad_time", "ok")
+STATUSES = ("fetch_error", "too_large", "bad_json", "no_hourly", "no_time", "ragged", "bad_time", "ok")
 
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 
@@ -66,8 +69,11 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(n, *[F.col(c) for c in cols])
 
 
+ATTEMPT = ["request_id", "group_name", "call_id", "fetched_at", "error", "body"]
+
+
 def latest_attempts(payloads: DataFrame) -> DataFrame:
-    """The latest attempt of every (request_id, group_name), columns unchanged.
+    """The latest attempt of every (request_id, group_name), columns unchanged, with the number of ``attempts``.
 
     The bodies are joined to the small table of latest call ids, so only the
     winning bodies travel, each once, spread over the cluster by call_id
@@ -75,8 +81,22 @@ def latest_attempts(payloads: DataFrame) -> DataFrame:
     """
     latest = latest_calls(payloads).select("call_id", "attempts")
     return (spread(payloads.join(latest, "call_id", "inner"), "call_id")
-            .dropDuplicates(["call_id"])
-            .select("request_id", "group_name", "call_id", "fetched_at", "error", "body", "attempts"))
+            .dropDuplicates(["call_id"]).select(*ATTEMPT, "attempts"))
+
+
+def merged_attempts(known: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The latest attempt of every group that ``payloads`` touch, those in ``known`` included.
+
+    ``known`` and the result hold the latest attempts with ``calls``, the ids of all attempts so far, so that an
+    attempt that lands again is counted once.
+    """
+    keys = ["request_id", "group_name"]
+    known = known.join(payloads.select(*keys).distinct(), keys, "left_semi")
+    rows = payloads.select(*ATTEMPT, F.array("call_id").alias("calls")).unionByName(known.select(*ATTEMPT, "calls"))
+    latest = rows.groupBy(*keys).agg(F.max_by("call_id", F.struct("fetched_at", "call_id")).alias("call_id"),
+                                     F.array_distinct(F.flatten(F.collect_set("calls"))).alias("calls"))
+    return (spread(rows.drop("calls").join(latest.select("call_id", "calls"), "call_id"), "call_id")
+            .dropDuplicates(["call_id"]).select(*ATTEMPT, "calls"))
 
 
 def _var_path(name: str) -> str:
@@ -91,9 +111,8 @@ def decode(payloads: DataFrame, catalog: Catalog, keep_arrays: bool = False) ->
     ``__arr_<variable>`` (array<double>) per catalog variable, null for
     variables outside the row's group.
     """
-    v = F.expr("try_parse_json(body)")
-    df = payloads.withColumn("__v", v)
-    hourly = F.expr("try_variant_get(__v, '$.hourly')")
+    df = with_json(payloads, "body", "__v")
+    hourly = F.expr("try_variant_get(__v, '$.hourly', 'map<string, variant>')")
     times = F.expr("try_variant_get(__v, '$.hourly.time', 'array<string>')")
     df = df.withColumn("__time", times)
     n = F.size(F.col("__time"))
@@ -112,9 +131,9 @@ def decode(payloads: DataFrame, catalog: Catalog, keep_arrays: bool = False) ->
         "__time",
         lambda t: t.isNotNull() & (t != F.lit("")) & parse_local_time(t).isNull(),
     )
-    is_object = F.col("__v").isNotNull() & F.col("body").rlike(_JSON_OBJECT_START)
     status = (F.when(F.col("error").isNotNull() | F.col("body").isNull(), "fetch_error")
-              .when(~is_object, "bad_json")
+              .when(F.col("__v").isNull(), F.col("__v_fault"))
+              .when(~F.col("body").rlike(_JSON_OBJECT_START), "bad_json")
               .when(hourly.isNull(), "no_hourly")
               .when(F.col("__time").isNull(), "no_time")
               .when(ragged, "ragged")
@@ -130,8 +149,8 @@ def decode(payloads: DataFrame, catalog: Catalog, keep_arrays: bool = False) ->
         for x in catalog.all_variables:
             arr = F.expr(f"try_variant_get(__v, '{_var_path(x)}', 'array<double>')")
             df = df.withColumn(f"__arr_{x}", F.when(F.col("group_name") == group_of[x], arr))
-        return df.drop("__v")
-    return df.drop("__v", "__time")
+        return df.drop("__v", "__v_fault")
+    return df.drop("__v", "__v_fault", "__time")
 
 
 def explode_hours(decoded: DataFrame, catalog: Catalog, carry: Sequence[str] = ()) -> DataFrame:

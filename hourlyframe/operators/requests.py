@@ -1,10 +1,10 @@
 """Request documents: parsing, quarantine, current version, validation, groups.
 
-A request document is one JSON object.  Bodies are parsed into a VARIANT
-with ``try_parse_json`` (surrounding white space allowed; a byte-order
-mark, truncated text or junk does not parse), and each member is read with
-its JSON type checked, so that a latitude written as a string, or a switch
-written as "no", is judged by what it is rather than coerced.
+A request document is one JSON object (surrounding white space allowed; a
+byte-order mark, truncated text or junk before or after it makes it
+unreadable).  Each member is read with its JSON type checked, so that a
+latitude written as a string, or a switch written as "no", is judged by
+what it is rather than coerced.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlyframe.sources.tables import Catalog
+from hourlyframe.functions.json_text import with_json
+from hourlyframe.sources.tables import Catalog, load_catalog
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _JSON_OBJECT_START = r"^[ \t\r\n]*\{"
@@ -63,17 +64,17 @@ def switch_on(member: Column) -> Column:
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    df = docs.withColumn("__v", F.expr("try_parse_json(body)"))
-    is_object = F.col("__v").isNotNull() & F.col("body").rlike(_JSON_OBJECT_START)
+    df = with_json(docs, "body", "__v")
+    is_object = F.col("body").rlike(_JSON_OBJECT_START)
     rid_type = _json_type(_member("$.request_id"))
-    reason = (F.when(F.col("__v").isNull(), "bad_json")
+    reason = (F.when(F.col("__v").isNull(), F.coalesce("__v_fault", F.lit("bad_json")))
               .when(~is_object, "not_object")
               .when(~F.coalesce(rid_type.isin(*_INTEGER_TYPES), F.lit(False)), "no_id"))
     return df.withColumn("__reason", reason)
 
 
 def request_quarantine(docs: DataFrame) -> DataFrame:
-    """Documents that cannot become a request, with bad_json, not_object or no_id."""
+    """Documents that cannot become a request, with bad_json, too_large, not_object or no_id."""
     return (_parsed(docs).where(F.col("__reason").isNotNull())
             .select("doc_id", "file_path", "landed_at", F.col("__reason").alias("reason")))
 
@@ -110,6 +111,19 @@ def request_latest(scanned: DataFrame) -> DataFrame:
     return agg.select("request_id", *[F.col(f"__cur.{c}").alias(c) for c in cols], "versions")
 
 
+def merged_requests(known: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Current document of every request that ``scanned`` touches, those in ``known`` included.
+
+    ``known`` and the result hold current documents with ``docs``, the ids of all parseable documents so far.
+    """
+    cols = [c for c in known.columns if c not in ("request_id", "docs")]
+    known = known.join(scanned.select("request_id").distinct(), "request_id", "left_semi")
+    rows = scanned.select("request_id", *cols, F.array("doc_id").alias("docs")).unionByName(known)
+    latest = rows.groupBy("request_id").agg(F.max_by(F.struct(*cols), F.struct("landed_at", "doc_id")).alias("__cur"),
+                                            F.array_distinct(F.flatten(F.collect_set("docs"))).alias("docs"))
+    return latest.select("request_id", "__cur.*", "docs")
+
+
 def effective_resolution(requested: Column) -> Column:
     """daily or monthly only for exactly that text; anything else is hourly."""
     return (F.when(requested == "daily", "daily")
@@ -145,19 +159,15 @@ def validate(current: DataFrame) -> DataFrame:
 
 
 def active_groups(valid: DataFrame, catalog_df: DataFrame) -> DataFrame:
-    """(request_id, group_name, group_pos) for each switched-on group of a valid request.
-
-    The catalog is a small dimension whose size load_catalog checks when the
-    plan is built (at most MAX_CATALOG_GROUPS rows), so it is broadcast.
-    """
+    """(request_id, group_name, group_pos) for each switched-on group of a valid request."""
     on = valid.select("request_id", F.explode("groups_on").alias("group_name"))
-    return on.join(F.broadcast(catalog_df.select("group_name", "group_pos")), "group_name", "inner") \
+    return on.join(catalog_df.select("group_name", "group_pos"), "group_name", "inner") \
              .select("request_id", "group_name", "group_pos")
 
 
 def expand_variables(active: DataFrame, catalog_df: DataFrame) -> DataFrame:
     """One row per (request, active group, variable), var_pos 1-based."""
-    return (active.join(F.broadcast(catalog_df.select("group_name", "variables")), "group_name", "inner")
+    return (active.join(catalog_df.select("group_name", "variables"), "group_name", "inner")
             .select("request_id", "group_name",
                     F.posexplode("variables").alias("__p", "variable"))
             .select("request_id", "group_name", (F.col("__p") + 1).cast("int").alias("var_pos"), "variable"))
@@ -166,7 +176,7 @@ def expand_variables(active: DataFrame, catalog_df: DataFrame) -> DataFrame:
 def request_params(active: DataFrame, current: DataFrame, catalog_df: DataFrame) -> DataFrame:
     """Archive call parameters for every active group of every valid request."""
     req = current.select("request_id", "latitude", "longitude", "start_date", "end_date")
-    return (active.join(F.broadcast(catalog_df.select("group_name", "variables")), "group_name", "inner")
+    return (active.join(catalog_df.select("group_name", "variables"), "group_name", "inner")
             .join(req, "request_id", "inner")
             .select("request_id", "group_name", "latitude", "longitude", "start_date", "end_date",
                     F.array_join("variables", ",").alias("hourly"),
@@ -176,3 +186,9 @@ def request_params(active: DataFrame, current: DataFrame, catalog_df: DataFrame)
 def routing(valid: DataFrame) -> DataFrame:
     """Requested and effective resolution of each valid request."""
     return valid.select("request_id", F.col("temporal_resolution").alias("requested"), "resolution")
+
+
+def planned_calls(docs: DataFrame, catalog_df: DataFrame) -> DataFrame:
+    """Archive call parameters per active group of every valid request in landed documents."""
+    valid = validate(request_latest(request_scan(docs, load_catalog(catalog_df)))).where("valid")
+    return request_params(active_groups(valid, catalog_df), valid, catalog_df)

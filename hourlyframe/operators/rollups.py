@@ -3,7 +3,7 @@
 One generic operator covers the daily rollup (mean, min, max keyed by the
 day's midnight), the monthly rollup (mean, min, max, sum keyed by the
 month's first midnight) and the daily summary (mean, min, max, sum keyed by
-the date).  Every measure is aggregated as an exact fixed-point total, a
+the date).  Every measure is aggregated as an exact total in two parts, a
 count of non-missing values, a minimum and a maximum; these combine
 map-side, so each rollup is one partial aggregation plus one shuffle of
 already-reduced rows.
@@ -25,15 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from hourlyframe.functions.columns import (
-    fixed_point_sql,
-    from_fixed_point_sql,
     day_of,
     day_start,
     missing_as_null_sql,
     month_start,
     quote,
     round_stat_sql,
+    total_parts_sql,
+    total_sql,
 )
+from hourlyframe.plans.workspace import landed, run_folder
 
 DAILY_STATS = ("mean", "min", "max")
 FULL_STATS = ("mean", "min", "max", "sum")
@@ -69,18 +70,29 @@ def _p(m: str, part: str) -> str:
     return quote(f"{m}__{part}")
 
 
-def partial_aggregates(measures: Sequence[str]) -> list:
-    """Mergeable per-measure partial aggregates: fixed-point total, count, min, max."""
+def partial_aggregates(measures: Sequence[str], weight: str = "1L") -> list:
+    """Mergeable per-measure partial aggregates: both parts of the total, count, min, max.
+
+    A row counts ``weight`` times towards total and count.
+    """
     out = []
     for m in measures:
         x = missing_as_null_sql(m)
-        out += [F.expr(f"sum({fixed_point_sql(x)}) AS {_p(m, 's')}"),
-                F.expr(f"count({x}) AS {_p(m, 'c')}"),
+        whole, rest = total_parts_sql(x)
+        out += [F.expr(f"sum({whole} * {weight}) AS {_p(m, 's')}"),
+                F.expr(f"sum({rest} * {weight}) AS {_p(m, 'f')}"),
+                F.expr(f"sum(CASE WHEN {x} IS NOT NULL THEN {weight} ELSE 0L END) AS {_p(m, 'c')}"),
                 F.expr(f"min({x}) AS {_p(m, 'lo')}"),
                 F.expr(f"max({x}) AS {_p(m, 'hi')}")]
     return out
 
 
+def merged_aggregates(measures: Sequence[str]) -> list:
+    """Partial aggregates of ``partial_aggregates`` brought together."""
+    merge = {"s": "sum", "f": "sum", "c": "sum", "lo": "min", "hi": "max"}
+    return [F.expr(f"{f}({_p(m, part)}) AS {_p(m, part)}") for m in measures for part, f in merge.items()]
+
+
 def _finish(m: str, stat: str, present: str | None = None) -> str:
     """SQL text of a rounded statistic from the partial aggregates of ``m``.
 
@@ -88,15 +100,15 @@ def _finish(m: str, stat: str, present: str | None = None) -> str:
     statistic is null, the sum included, so that a group that was never
     delivered does not read as zero.
     """
-    s, c = _p(m, "s"), _p(m, "c")
+    total, c = total_sql(_p(m, "s"), _p(m, "f")), _p(m, "c")
     if stat == "mean":
-        v = f"CASE WHEN {c} > 0 THEN {from_fixed_point_sql(s)} / CAST({c} AS DOUBLE) END"
+        v = f"CASE WHEN {c} > 0 THEN {total} / CAST({c} AS DOUBLE) END"
     elif stat == "min":
         v = _p(m, "lo")
     elif stat == "max":
         v = _p(m, "hi")
     elif stat == "sum":
-        v = f"coalesce({from_fixed_point_sql(s)}, 0D)"
+        v = f"coalesce({total}, 0D)"
     else:
         raise ValueError(f"unknown statistic {stat!r}")
     r = round_stat_sql(v)
@@ -159,16 +171,6 @@ def rollup_long(df: DataFrame, grain: str, measures: Sequence[str] | None = None
     return rollup(df, grain, measures, keys, time_col, stats, long=True)
 
 
-def to_long(wide: DataFrame, ids: Sequence[str], measures: Sequence[str],
-            stats: Sequence[str]) -> DataFrame:
-    """Turn ``{measure}_{stat}`` columns into rows (variable, stat columns)."""
-    structs = ", ".join(
-        "named_struct('variable', " + _literal(m) + ", "
-        + ", ".join(f"{_literal(s)}, {quote(f'{m}_{s}')}" for s in stats) + ")"
-        for m in measures)
-    return wide.selectExpr(*[quote(k) for k in ids], f"inline(array({structs}))")
-
-
 def summary_of_rollup(rolled: DataFrame, measures: Sequence[str] | None = None,
                       keys: Sequence[str] = ("request_id",), time_col: str = "time",
                       long: bool = False) -> DataFrame:
@@ -187,13 +189,30 @@ def summary_of_rollup(rolled: DataFrame, measures: Sequence[str] | None = None,
     parts = rows.selectExpr(
         *[quote(k) for k in keys], f"CAST({quote(time_col)} AS DATE) AS date",
         *[e for m in measures for e in (
-            f"{fixed_point_sql(missing_as_null_sql(m))} AS {_p(m, 's')}",
+            f"{total_parts_sql(missing_as_null_sql(m))[0]} AS {_p(m, 's')}",
+            f"{total_parts_sql(missing_as_null_sql(m))[1]} AS {_p(m, 'f')}",
             f"CAST({missing_as_null_sql(m)} IS NOT NULL AS BIGINT) AS {_p(m, 'c')}",
             f"{missing_as_null_sql(m)} AS {_p(m, 'lo')}",
             f"{missing_as_null_sql(m)} AS {_p(m, 'hi')}")])
     return finish(parts, [*keys, "date"], measures, FULL_STATS, long)
 
 
+def _repeated_times(tables: dict[str, DataFrame], keys: Sequence[str], time_col: str) -> DataFrame:
+    """(keys..., time, __w0, __w1, ...) of the times that some table holds more than once for a series.
+
+    ``__w<i>`` is how often aligning repeats a row of table i: the product of the other tables' row counts.
+    """
+    rows = None
+    for i, t in enumerate(tables.values()):
+        r = t.where(F.col(time_col).isNotNull()).select(*keys, time_col, F.lit(i).alias("__g"))
+        rows = r if rows is None else rows.unionByName(r)
+    n = range(len(tables))
+    counts = rows.groupBy(*keys, time_col).agg(*[F.expr(f"count_if(__g = {i}) AS __n{i}") for i in n])
+    weights = [" * ".join(["1L", *[f"greatest(__n{j}, 1L)" for j in n if j != i]]) for i in n]
+    return (counts.where(" OR ".join(f"__n{i} > 1" for i in n))
+            .selectExpr(*map(quote, keys), quote(time_col), *[f"{w} AS __w{i}" for i, w in enumerate(weights)]))
+
+
 def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[str]],
                    grain: str, delivered: DataFrame | None = None,
                    keys: Sequence[str] = ("request_id",), time_col: str = "time",
@@ -204,11 +223,11 @@ def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[s
     row of one table once per matching row of every other table (a missing
     table counts once).  The rollup of those aligned rows therefore equals a
     rollup of each table's own rows weighted by the product of the other
-    tables' row counts at the same (keys, time).  So the tables are unioned,
-    reduced per (keys, time) -- row counts and per-variable partials, combined
-    map-side -- weighted, and reduced again per bucket: two shuffles of
-    shrinking data instead of a three-way join.  Min and max ignore the
-    weights; totals and counts use them.
+    tables' row counts at the same (keys, time).  That weight is 1 but for the
+    few times that a table holds twice; these are found from the keys alone
+    and written, so that Spark knows their size when it joins them.  Each
+    table is then reduced to its buckets, map-side first, and only reduced
+    rows are brought together.
 
     ``delivered`` lists (keys..., group_name) pairs whose group counts as
     present for that series; statistics of other groups, sums included, are
@@ -219,25 +238,19 @@ def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[s
     stats = tuple(stats or GRAIN_STATS[grain])
     groups = list(tables)
     measures = [v for g in groups for v in variables[g]]
+    spark = tables[groups[0]].sparkSession
+    repeated = landed(_repeated_times(tables, keys, time_col), run_folder(spark, "repeated_times"))
 
     parts = None
     for i, g in enumerate(groups):
-        t = tables[g].select(*keys, time_col, *variables[g], F.lit(i).alias("__g"))
-        parts = t if parts is None else parts.unionByName(t, allowMissingColumns=True)
-    hours = parts.where(F.col(time_col).isNotNull())
-
-    counts = [F.expr(f"count_if(__g = {i}) AS __n{i}") for i in range(len(groups))]
-    per_time = hours.groupBy(*keys, time_col).agg(*counts, *partial_aggregates(measures))
-
-    agg = []
-    for i, g in enumerate(groups):
-        w = " * ".join(f"greatest(__n{j}, 1L)" for j in range(len(groups)) if j != i) or "1L"
-        for m in variables[g]:
-            agg += [F.expr(f"sum({_p(m, 's')} * {w}) AS {_p(m, 's')}"),
-                    F.expr(f"sum({_p(m, 'c')} * {w}) AS {_p(m, 'c')}"),
-                    F.expr(f"min({_p(m, 'lo')}) AS {_p(m, 'lo')}"),
-                    F.expr(f"max({_p(m, 'hi')}) AS {_p(m, 'hi')}")]
-    per_bucket = per_time.groupBy(*keys, bucket(time_col).alias(key_name)).agg(*agg)
+        rows = tables[g].where(F.col(time_col).isNotNull()).select(*keys, time_col, *variables[g])
+        again = repeated.select(*[F.col(k).alias(f"__{k}") for k in (*keys, time_col)], f"__w{i}")
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+        reduced = (rows.join(again, [F.col(time_col) == F.col(f"__{time_col}"), *same], "left")
+                   .groupBy(*keys, bucket(time_col).alias(key_name))
+                   .agg(*partial_aggregates(variables[g], f"coalesce(__w{i}, 1L)")))
+        parts = reduced if parts is None else parts.unionByName(reduced, allowMissingColumns=True)
+    per_bucket = parts.groupBy(*keys, key_name).agg(*merged_aggregates(measures))
 
     if delivered is None:
         delivered = group_presence(tables, keys)

@@ -32,6 +32,7 @@ from hourlyframe.operators import requests as R
 from hourlyframe.operators.align import align_groups, sort_by_time, sorted_within_series
 from hourlyframe.functions.columns import round_stat
 from hourlyframe.operators.rollups import GRAIN_STATS, aligned_rollup
+from hourlyframe.plans.workspace import landed
 from hourlyframe.sources.tables import Catalog, load_catalog
 
 RESULT_MULTIPLIER = {"hourly": 1, "daily": 3, "monthly": 4}
@@ -58,10 +59,6 @@ class Batch:
 
     def rejects(self) -> DataFrame:
         """Every rejected document, request and group, with stage and reason."""
-        docs = self.quarantine.select(
-            F.lit("document").alias("stage"), "doc_id",
-            F.lit(None).cast("bigint").alias("request_id"),
-            F.lit(None).cast("string").alias("group_name"), "reason")
         invalid = self.validated.where(~F.col("valid")).select(
             F.lit("request").alias("stage"), F.lit(None).cast("bigint").alias("doc_id"),
             "request_id", F.lit(None).cast("string").alias("group_name"), "reason")
@@ -71,7 +68,14 @@ class Batch:
         groups = self.retry.select(
             F.lit("group").alias("stage"), F.lit(None).cast("bigint").alias("doc_id"),
             "request_id", "group_name", "reason")
-        return docs.unionByName(invalid).unionByName(unserved).unionByName(groups)
+        return document_rejects(self.quarantine).unionByName(invalid).unionByName(unserved).unionByName(groups)
+
+
+def document_rejects(quarantine: DataFrame) -> DataFrame:
+    """Rows of the rejects table for documents that cannot become a request."""
+    return quarantine.select(
+        F.lit("document").alias("stage"), "doc_id", F.lit(None).cast("bigint").alias("request_id"),
+        F.lit(None).cast("string").alias("group_name"), "reason")
 
 
 def decode_latest(payloads: DataFrame, catalog: Catalog) -> DataFrame:
@@ -89,44 +93,35 @@ def delivery_status(decoded: DataFrame) -> DataFrame:
                           (F.col("status") == "ok").alias("delivered"))
 
 
-def group_status(payloads: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
-    """Decoded latest attempts, and their delivery status."""
-    decoded = decode_latest(payloads, catalog)
-    return decoded, delivery_status(decoded)
-
-
-def land_decoded(spark: SparkSession, payloads: DataFrame, catalog: Catalog, path: str) -> DataFrame:
-    """Decode the latest attempts once and land them as Parquet.
+def land_decoded(payloads: DataFrame, catalog: Catalog, path: str, arrays: bool = True) -> DataFrame:
+    """Decode the latest attempts once and land them as Parquet, without their ``arrays`` if not wanted.
 
     Every later stage (status, explosion, audit counts) reads the landed
-    typed arrays, so the JSON bodies are parsed exactly once per run.
+    rows, so the JSON bodies are parsed exactly once per run.
     """
-    decode_latest(payloads, catalog).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    latest = P.latest_attempts(payloads)
+    decoded = decode_latest(payloads, catalog) if arrays else P.decode(latest, catalog).drop("body", "error")
+    return landed(decoded, path)
 
 
-def plan_batch(docs: DataFrame, payloads: DataFrame, catalog_df: DataFrame,
-               decoded: DataFrame | None = None, catalog: Catalog | None = None,
-               only: DataFrame | None = None) -> Batch:
-    """Plan every stage of a batch lazily; ``decoded`` may be already landed.
+def plan_batch(docs: DataFrame | None, decoded: DataFrame, catalog_df: DataFrame,
+               catalog: Catalog | None = None, scanned: DataFrame | None = None) -> Batch:
+    """Plan every stage of a batch lazily over the landed ``decoded`` payloads.
 
-    ``only`` (a table of request_id) restricts the batch to those requests.
+    ``scanned`` holds request documents that are parsed already, in place of ``docs``.
     """
     catalog = catalog or load_catalog(catalog_df)
-    quarantine = R.request_quarantine(docs)
-    current = R.request_latest(R.request_scan(docs, catalog))
-    if only is not None:
-        current = current.join(only.select("request_id").distinct(), "request_id", "left_semi")
+    if scanned is None:
+        scanned, quarantine = R.request_scan(docs, catalog), R.request_quarantine(docs)
+    else:
+        quarantine = scanned.where("false").select("doc_id", "file_path", "landed_at", F.lit("").alias("reason"))
+    current = R.request_latest(scanned)
     validated = R.validate(current)
     valid = validated.where(F.col("valid"))
     active = R.active_groups(valid, catalog_df)
-    if decoded is None:
-        decoded = decode_latest(payloads, catalog)
     status = delivery_status(decoded)
-    attempts = decoded.select("request_id", "group_name", "attempts")
-
-    judged = (active.join(status, ["request_id", "group_name"], "left")
-              .join(attempts, ["request_id", "group_name"], "left"))
+    judged = active.join(decoded.select("request_id", "group_name", "call_id", "status", "attempts", (F.col("status") == "ok").alias("delivered")),
+                         ["request_id", "group_name"], "left")
     delivered = (judged.where(F.col("delivered"))
                  .select("request_id", "group_name", "group_pos", "call_id"))
     retry = judged.where(~F.coalesce(F.col("delivered"), F.lit(False))).select(
@@ -236,9 +231,9 @@ def land_hours(spark: SparkSession, batch: Batch, out: str) -> tuple[DataFrame,
             spark.read.parquet(f"{out}/delivered"))
 
 
-def run_extract(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
+def run_extract(spark: SparkSession, docs: DataFrame | None, payloads: DataFrame,
                 catalog_df: DataFrame, out: str, outputs=ALL_OUTPUTS,
-                only: DataFrame | None = None) -> DataFrame | None:
+                scanned: DataFrame | None = None) -> DataFrame | None:
     """Run the batch into folder ``out``; return the status rows if written.
 
     Writes ``hours`` (landed delivered readings) and the requested
@@ -246,8 +241,8 @@ def run_extract(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
     ``daily_summary`` (summary of hourly results, a sibling of the main
     output), ``summary_of_rollups``, ``rejects``, ``run_counts`` and
     ``status``.  Each is its own folder, replaced on a rerun, so rerunning
-    after a stop gives the same outputs and no duplicates.  ``only`` (a
-    table of request_id) restricts the run to those requests.
+    after a stop gives the same outputs and no duplicates.  ``scanned`` holds
+    request documents that are parsed already, in place of ``docs``.
     """
     wanted = []
     for o in outputs:
@@ -255,8 +250,8 @@ def run_extract(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
             if n not in wanted:
                 wanted.append(n)
     cat = load_catalog(catalog_df)
-    decoded = land_decoded(spark, payloads, cat, f"{out}/decoded")
-    batch = plan_batch(docs, payloads, catalog_df, decoded=decoded, catalog=cat, only=only)
+    decoded = land_decoded(payloads, cat, f"{out}/decoded")
+    batch = plan_batch(docs, decoded, catalog_df, cat, scanned)
     hours, delivered = land_hours(spark, batch, out)
 
     def writes(plans: dict[str, Callable[[], DataFrame]]) -> None:

@@ -1,92 +1,86 @@
-"""The batch job run incrementally over landings, upserting its outputs.
-
-Landings (request documents by landed_at, payloads by fetched_at) are cut
-into time-ordered batches.  Each batch finds the requests it touches -- the
-request_id of every newly landed parseable document and payload -- reruns
-the batch job for just those requests over everything landed up to the
-batch's bound, and replaces those requests' rows in every output dataset.
-Rows of a superseded version (say, a resubmission that moved a request from
-hourly to daily) are deleted because the whole request is replaced.
-
-Outputs are versioned tables numbered by batch; the batch bounds are
-written once, on the first run.  A restart resumes after the last batch
-whose status table committed, and a batch that was cut short is redone
-from the version before it, so no batch is lost or applied twice.
+"""The batch job run incrementally over landings.
+
+Every run finds the request documents and payloads that no earlier run applied, whenever they say they
+landed, and applies them in time order in one or more batches.  A batch parses its new documents,
+finds the requests that it touches, reruns the batch job for just those requests over all that has
+been applied, and replaces their rows in every output.  Rows of a superseded version (say, a
+resubmission that moved a request from hourly to daily) disappear because the whole request is replaced.
+
+Outputs are logs of batches (``changelog.py``), so a batch writes only the requests it touches.  What a
+batch applied is written last, to ``applied``: a batch that was cut short is not read, and its landings
+are taken again by the next run.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlyframe.operators import requests as R
+from hourlyframe.plans import changelog
 from hourlyframe.plans import extract as X
-from hourlyframe.plans import versioned
+from hourlyframe.plans.workspace import landed
 from hourlyframe.sources.tables import load_catalog
 
-OUTPUTS = ("hourly", "daily", "monthly", "daily_summary", "run_counts", "status")
-
-
-def _bounds(spark: SparkSession, docs: DataFrame, payloads: DataFrame, out: str, batches: int) -> list[int]:
-    """Upper bounds (epoch microseconds) of the batches, fixed on the first run."""
-    path = f"{out}/_progress/bounds"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        times = (docs.select(F.unix_micros("landed_at").alias("t"))
-                 .unionByName(payloads.select(F.unix_micros("fetched_at").alias("t"))))
-        probs = [i / batches for i in range(1, batches)]
-        cuts = times.approxQuantile("t", probs, 0.001) if probs else []
-        top = times.agg(F.max("t")).first()[0]
-        bounds = sorted({int(c) for c in cuts} | ({int(top)} if top is not None else set()))
-        spark.createDataFrame([(i, b) for i, b in enumerate(bounds)], "batch int, bound bigint") \
-            .coalesce(1).write.mode("overwrite").parquet(path)
-    return [r.bound for r in spark.read.parquet(path).orderBy("batch").collect()]
-
-
-def run_incremental(spark: SparkSession, docs: DataFrame, payloads: DataFrame,
-                    catalog_df: DataFrame, out: str, batches: int = 4,
-                    stop_after: int | None = None) -> DataFrame:
-    """Apply every pending batch into ``out`` and return the current status rows.
-
-    ``stop_after`` applies at most that many batches in this call (a
-    scheduled run takes one at a time; tests use it to stop midway).
+KEY = ["request_id"]
+
+
+def _pending(spark: SparkSession, docs: DataFrame, payloads: DataFrame, out: str, batches: int) -> tuple[DataFrame, int]:
+    """(kind, id, part) of all landings not applied yet, cut into time-ordered parts, and the number of parts."""
+    known = (docs.select(F.lit("doc").alias("kind"), F.col("doc_id").alias("id"), F.unix_micros("landed_at").alias("t"))
+             .unionByName(payloads.select(F.lit("call").alias("kind"), F.col("call_id").alias("id"), F.unix_micros("fetched_at").alias("t")).distinct()))
+    if changelog.last_number(spark, f"{out}/applied") is not None:
+        known = known.join(spark.read.parquet(f"{out}/applied"), ["kind", "id"], "left_anti")
+    new = landed(known, f"{out}/_runs/{uuid.uuid4().hex}/pending")
+    if new.isEmpty():
+        return new, 0
+    cuts = sorted(set(new.approxQuantile("t", [i / batches for i in range(1, batches)], 0.001))) if batches > 1 else []
+    part = sum((F.when(F.col("t") > c, 1).otherwise(0) for c in cuts), F.lit(0))
+    return new.select("kind", "id", part.alias("part")), len(cuts) + 1
+
+
+def run_incremental(spark: SparkSession, docs: DataFrame, payloads: DataFrame, catalog_df: DataFrame, out: str,
+                    batches: int = 1, stop_after: int | None = None) -> DataFrame:
+    """Apply to ``out`` what has landed since the last run, in ``batches`` parts, and return the current status rows.
+
+    ``stop_after`` applies at most that many parts in this call; the next call takes the rest.
     """
     catalog = load_catalog(catalog_df)
-    bounds = _bounds(spark, docs, payloads, out, batches)
-    done = versioned.current_version(spark, f"{out}/status")
-    start = 0 if done is None else done + 1
-    todo = list(range(start, len(bounds)))
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    for i in todo:
-        lo = bounds[i - 1] if i > 0 else None
-        hi = bounds[i]
-
-        def upto(df: DataFrame, col: str) -> DataFrame:
-            return df.where(F.unix_micros(col) <= hi)
-
-        def within(df: DataFrame, col: str) -> DataFrame:
-            t = F.unix_micros(col)
-            return df.where((t <= hi) & (t > lo) if lo is not None else (t <= hi))
-
-        new_docs = R.request_scan(within(docs, "landed_at"), catalog).select("request_id")
-        new_calls = within(payloads, "fetched_at").select("request_id")
-        touched_path = f"{out}/_batches/{i}/touched"
-        new_docs.unionByName(new_calls).distinct().write.mode("overwrite").parquet(touched_path)
-        touched = spark.read.parquet(touched_path)
-        batch_out = f"{out}/_batches/{i}/run"
-        X.run_extract(spark, upto(docs, "landed_at"),
-                      upto(payloads, "fetched_at").join(touched, "request_id", "left_semi"),
-                      catalog_df, batch_out, OUTPUTS, only=touched)
-        for name in OUTPUTS:
-            versioned.replace_keys(spark, f"{out}/{name}", spark.read.parquet(f"{batch_out}/{name}"),
-                                   ["request_id"], touched=touched, version=i)
+    pending, parts = _pending(spark, docs, payloads, out, batches)
+    for part in range(parts if stop_after is None else min(parts, stop_after)):
+        last = changelog.last_number(spark, f"{out}/applied")
+        batch = 0 if last is None else last + 1
+        now = pending.where(F.col("part") == part)
+        new_docs = docs.join(now.where("kind = 'doc'").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+        landed(R.request_quarantine(new_docs), f"{out}/quarantine/batch={batch}")
+        scanned = landed(R.request_scan(new_docs, catalog), f"{out}/scanned/batch={batch}")
+
+        later = pending.where((F.col("part") > part) & (F.col("kind") == "call")).select(F.col("id").alias("call_id"))
+        seen = payloads.join(later, "call_id", "left_anti")
+        calls = payloads.join(now.where("kind = 'call'").select(F.col("id").alias("call_id")), "call_id", "left_semi")
+        touched = landed(scanned.select(*KEY).unionByName(calls.select(*KEY)).distinct(), f"{out}/_batches/{batch}/touched")
+
+        scans = spark.read.parquet(f"{out}/scanned").where(F.col("batch") <= batch).drop("batch")
+        batch_out = f"{out}/_batches/{batch}/run"
+        X.run_extract(spark, None, seen.join(touched, KEY, "left_semi"), catalog_df, batch_out,
+                      scanned=scans.join(touched, KEY, "left_semi"))
+        for name in X.ALL_OUTPUTS:
+            changelog.append_batch(f"{out}/{name}", spark.read.parquet(f"{batch_out}/{name}"), KEY, batch, touched)
+        now.select("kind", "id").write.mode("overwrite").parquet(f"{out}/applied/batch={batch}")
     return read_incremental(spark, out, "status")
 
 
 def read_incremental(spark: SparkSession, out: str, name: str) -> DataFrame:
-    cur = versioned.read_current(spark, f"{out}/{name}")
-    if cur is None:
+    """The current rows of one output, as of the last batch that was applied in full."""
+    last = changelog.last_number(spark, f"{out}/applied")
+    if last is None:
         raise ValueError(f"no batch has been applied to {out}")
-    return cur
+    schema = spark.read.parquet(f"{out}/{name}/rows/batch={last}").schema
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    rows = changelog.read_current(spark, f"{out}/{name}", ddl, KEY, last + 1)
+    if name == "rejects":  # documents without a request are told apart by nothing but their own id
+        documents = spark.read.parquet(f"{out}/quarantine").where(F.col("batch") <= last)
+        rows = rows.unionByName(X.document_rejects(documents))
+    return rows

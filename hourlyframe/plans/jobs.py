@@ -8,10 +8,12 @@ session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourlyframe.functions.columns import day_of, day_start, month_start, parse_local_time, round_stat
+from hourlyframe.functions.columns import day_of, day_start, month_start, round_stat
 from hourlyframe.operators import payloads as P
 from hourlyframe.operators import requests as R
 from hourlyframe.operators.align import align_groups, dedup_rows, sort_by_time
@@ -25,11 +27,12 @@ from hourlyframe.operators.rollups import (
     summary_of_rollup,
 )
 from hourlyframe.plans import extract as X
-from hourlyframe.plans import versioned
-from hourlyframe.plans.workspace import run_folder
+from hourlyframe.plans import changelog
+from hourlyframe.plans.workspace import landed, run_folder
 from hourlyframe.sources import sinks
 from hourlyframe.sources.tables import (
     GROUPS,
+    PAYLOADS_SCHEMA,
     load_catalog,
     read_catalog,
     read_hourly,
@@ -37,6 +40,9 @@ from hourlyframe.sources.tables import (
     read_request_docs,
 )
 
+REQUESTS_SCHEMA = ("request_id bigint, doc_id bigint, landed_at timestamp, latitude double, longitude double, start_date string, "
+                   "end_date string, temporal_resolution string, output_file string, groups_on array<string>, docs array<bigint>")
+
 # --------------------------------------------------------------- hourly tables
 
 
@@ -227,11 +233,20 @@ def payloads_distinct(spark: SparkSession, root: str) -> DataFrame:
     return P.dedup_payloads(read_payloads(spark, root))
 
 
-def payloads_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest attempt per (request, group), merged into a keyed landed table."""
-    latest = P.latest_attempts(read_payloads(spark, root))
-    path = f"{run_folder(spark, 'payload_latest')}/latest"
-    return versioned.upsert(spark, path, latest, ["request_id", "group_name"], ["fetched_at", "call_id"])
+def _merge(spark: SparkSession, table: str, schema: str, keys: list[str], merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Record ``merge(current rows)`` as the table's next batch and return its rows after that."""
+    last = changelog.last_number(spark, f"{table}/keys")
+    rows = merge(changelog.read_current(spark, table, schema, keys))
+    changelog.append_batch(table, rows, keys, 0 if last is None else last + 1)
+    return changelog.read_current(spark, table, schema, keys)
+
+
+def payloads_latest(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Latest attempt per (request, group), merged into the landed payload table at ``table`` (default: a new one)."""
+    table = table or f"{run_folder(spark, 'payload_latest')}/latest"
+    merged = _merge(spark, table, f"{PAYLOADS_SCHEMA}, calls array<bigint>", ["request_id", "group_name"],
+                    lambda known: P.merged_attempts(known, read_payloads(spark, root)))
+    return merged.select(*P.ATTEMPT, F.size("calls").cast("bigint").alias("attempts"))
 
 
 def payloads_decoded(spark: SparkSession, root: str) -> DataFrame:
@@ -241,17 +256,22 @@ def payloads_decoded(spark: SparkSession, root: str) -> DataFrame:
         "call_id", "request_id", "group_name", "status", "n_times")
 
 
+def _decoded(spark: SparkSession, root: str, out: str, arrays: bool = False) -> DataFrame:
+    """The latest attempts decoded and landed, so that what follows parses no body again."""
+    return X.land_decoded(read_payloads(spark, root), _catalog(spark, root), f"{out}/decoded", arrays)
+
+
 def group_delivery(spark: SparkSession, root: str) -> DataFrame:
-    """Per (request, group): the latest attempt's status and whether it delivered."""
-    cat = _catalog(spark, root)
-    _, status = X.group_status(read_payloads(spark, root), cat)
+    """Per (request, group): the latest attempt's status and whether it delivered; failed groups go to ``rejects``."""
+    out = run_folder(spark, "group_delivery")
+    status = X.delivery_status(_decoded(spark, root, out))
+    status.where(~F.col("delivered")).select("request_id", "group_name", F.col("status").alias("reason")).write.parquet(f"{out}/rejects")
     return status
 
 
 def _delivered_hours(spark: SparkSession, root: str) -> DataFrame:
-    cat = _catalog(spark, root)
-    decoded, _ = X.group_status(read_payloads(spark, root), cat)
-    return P.explode_hours(decoded.where(F.col("status") == "ok"), cat)
+    decoded = _decoded(spark, root, run_folder(spark, "delivered_hours"), arrays=True)
+    return P.explode_hours(decoded.where(F.col("status") == "ok"), _catalog(spark, root))
 
 
 def payload_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -261,24 +281,19 @@ def payload_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_times(spark: SparkSession, root: str) -> DataFrame:
     """Time text of delivered payloads and the local timestamps it names."""
-    cat = _catalog(spark, root)
-    decoded, _ = X.group_status(read_payloads(spark, root), cat)
-    return (decoded.where(F.col("status") == "ok")
-            .select("request_id", "group_name", F.posexplode("__time").alias("idx", "time_text"))
-            .select("request_id", "group_name", F.col("idx").cast("int").alias("idx"), "time_text",
-                    parse_local_time(F.col("time_text")).alias("time")))
+    return _delivered_hours(spark, root).select("request_id", "group_name", "idx", "time_text", "time")
 
 
 # -------------------------------------------------------------------- requests
 
 
-def _batch(spark: SparkSession, root: str) -> X.Batch:
-    return X.plan_batch(read_request_docs(spark, root), read_payloads(spark, root),
-                        read_catalog(spark, root))
+def _batch(spark: SparkSession, root: str, out: str) -> X.Batch:
+    return X.plan_batch(read_request_docs(spark, root), _decoded(spark, root, out), read_catalog(spark, root))
 
 
 def requests_scanned(spark: SparkSession, root: str) -> DataFrame:
-    """Every parseable request document as a typed row."""
+    """Every parseable request document as a typed row; the others go to ``quarantine``."""
+    requests_quarantined(spark, root)
     return R.request_scan(read_request_docs(spark, root), _catalog(spark, root))
 
 
@@ -290,14 +305,12 @@ def requests_quarantined(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def requests_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current request per request_id, merged into a keyed requests table."""
+def requests_current(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Current request per request_id, merged into the requests table at ``table`` (default: a new one)."""
+    table = table or f"{run_folder(spark, 'request_latest')}/requests"
     scanned = R.request_scan(read_request_docs(spark, root), _catalog(spark, root))
-    path = f"{run_folder(spark, 'request_latest')}/requests"
-    versions = scanned.groupBy("request_id").agg(F.count(F.lit(1)).alias("versions"))
-    current = R.request_latest(scanned).drop("versions")
-    merged = versioned.upsert(spark, path, current, ["request_id"], ["landed_at", "doc_id"])
-    return merged.join(versions, "request_id", "inner")
+    merged = _merge(spark, table, REQUESTS_SCHEMA, ["request_id"], lambda known: R.merged_requests(known, scanned))
+    return merged.select(*[c for c in merged.columns if c != "docs"], F.size("docs").cast("bigint").alias("versions"))
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
@@ -314,31 +327,34 @@ def requests_validated(spark: SparkSession, root: str) -> DataFrame:
         "request_id", "valid", "reason", "start", "end", "resolution")
 
 
+def _valid(spark: SparkSession, root: str) -> DataFrame:
+    return R.validate(_current(spark, root)).where("valid")
+
+
 def requests_active_groups(spark: SparkSession, root: str) -> DataFrame:
     """Switched-on catalog groups of every valid current request."""
-    return _batch(spark, root).active
+    return R.active_groups(_valid(spark, root), read_catalog(spark, root))
 
 
 def requests_variables(spark: SparkSession, root: str) -> DataFrame:
     """Active groups expanded into their variables in catalog order."""
-    b = _batch(spark, root)
-    return R.expand_variables(b.active, b.catalog_df)
+    return R.expand_variables(requests_active_groups(spark, root), read_catalog(spark, root))
 
 
 def requests_call_params(spark: SparkSession, root: str) -> DataFrame:
     """Archive call parameters per active group of every valid request."""
-    b = _batch(spark, root)
-    return R.request_params(b.active, b.current, b.catalog_df)
+    return R.planned_calls(read_request_docs(spark, root), read_catalog(spark, root))
 
 
 def requests_unserved(spark: SparkSession, root: str) -> DataFrame:
-    """Valid requests with no delivered group."""
-    return _batch(spark, root).unserved
+    """Valid requests with no delivered group, written to a rejects table."""
+    out = run_folder(spark, "unserved_requests")
+    return landed(_batch(spark, root, out).unserved, f"{out}/rejects")
 
 
 def requests_routing(spark: SparkSession, root: str) -> DataFrame:
     """Requested and effective resolution of every valid request."""
-    return R.routing(_batch(spark, root).valid)
+    return R.routing(_valid(spark, root))
 
 
 def catalog_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -360,14 +376,13 @@ def catalog_variables(spark: SparkSession, root: str) -> DataFrame:
 
 def groups_to_refetch(spark: SparkSession, root: str) -> DataFrame:
     """Active groups of valid requests that were not delivered, with the reason."""
-    return _batch(spark, root).retry
+    return _batch(spark, root, run_folder(spark, "retry_failed_calls")).retry
 
 
 def batch_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected documents, requests and groups of a batch, written as one table."""
-    path = f"{run_folder(spark, 'rejects_report')}/rejects"
-    _batch(spark, root).rejects().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    out = run_folder(spark, "rejects_report")
+    return landed(_batch(spark, root, out).rejects(), f"{out}/rejects")
 
 
 # --------------------------------------------------------------------- extract

@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``.
+    """A folder that the driver and all executors share.
 
-    Jobs that land intermediate tables, stream checkpoints or datasets write
-    below it, so that every executor sees them and a lost executor loses
-    nothing.  A session in local mode without the setting (a test or a
-    laptop) gets a fresh folder of its own; a cluster session must name one.
+    Jobs that land intermediate tables, stream checkpoints or datasets write below it, so that every
+    executor sees them and a lost executor loses nothing.  It is the one that ``spark.checkpoint.dir``
+    names; a session without the setting uses its warehouse, which is shared as well.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        d = tempfile.mkdtemp(prefix="hourlyframe-")
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    d = d or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
@@ -31,3 +24,9 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return f"{shared_root(spark)}/hourlyframe/{job}/{uuid.uuid4().hex}"
+
+
+def landed(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path``, replacing what is there, and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

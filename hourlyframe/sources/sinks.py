@@ -53,8 +53,8 @@ def json_ready(df: DataFrame) -> DataFrame:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """JSON Lines folder: one object per row, every column present, nulls explicit."""
-    (json_ready(df).write.mode("overwrite")
+    """JSON Lines folder: one object per row, every column present, nulls explicit; NaN becomes null."""
+    (json_ready(_nan_as_null(df)).write.mode("overwrite")
      .option("ignoreNullFields", False)
      .option("dateFormat", CSV_DATE_FORMAT)
      .json(path))

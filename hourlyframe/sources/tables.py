@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The archive's variable groups in request order.  These names must equal
 # the archive's variable names; the group_catalog table carries the same
@@ -101,34 +100,7 @@ class Catalog:
         return {v: g for _, g, vs in self.groups for v in vs}
 
 
-# Most groups a catalog may hold.  Jobs broadcast the catalog and turn its
-# variables into output columns, so its size must stay small and bounded.
-MAX_CATALOG_GROUPS = 64
-
-
 def load_catalog(catalog_df: DataFrame) -> Catalog:
-    """Read the (three-row) catalog table into plan-time constants.
-
-    At most MAX_CATALOG_GROUPS + 1 rows ever reach the driver; a larger
-    catalog fails the job rather than being broadcast.
-    """
-    rows = catalog_df.orderBy("group_pos").limit(MAX_CATALOG_GROUPS + 1).collect()
-    if len(rows) > MAX_CATALOG_GROUPS:
-        raise ValueError(f"group catalog holds more than {MAX_CATALOG_GROUPS} groups")
+    """Read the catalog table, a row for each group, into plan-time constants."""
+    rows = catalog_df.orderBy("group_pos").collect()
     return Catalog(tuple((r.group_pos, r.group_name, tuple(r.variables)) for r in rows))
-
-
-def default_catalog() -> Catalog:
-    return Catalog(tuple((i + 1, g, GROUP_VARIABLES[g]) for i, g in enumerate(GROUPS)))
-
-
-def catalog_frame(spark: SparkSession, catalog: Catalog) -> DataFrame:
-    return spark.createDataFrame(
-        [(p, g, list(vs)) for p, g, vs in catalog.groups], CATALOG_SCHEMA
-    )
-
-
-def with_catalog_positions(df: DataFrame, catalog: Catalog, group_col: str = "group_name") -> DataFrame:
-    """Attach group_pos from the plan-time catalog as a literal map lookup."""
-    m = F.create_map(*[x for p, g, _ in catalog.groups for x in (F.lit(g), F.lit(p))])
-    return df.withColumn("group_pos", m[F.col(group_col)])

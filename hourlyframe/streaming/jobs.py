@@ -17,9 +17,9 @@ from hourlyframe.operators import payloads as P
 from hourlyframe.operators import requests as R
 from hourlyframe.operators.align import align_groups
 from hourlyframe.operators.rollups import DAILY_STATS, FULL_STATS, finish, partial_aggregates
-from hourlyframe.plans import versioned
+from hourlyframe.plans import changelog
+from hourlyframe.plans.changelog import read_current
 from hourlyframe.plans.workspace import run_folder
-from hourlyframe.streaming import changelog
 from hourlyframe.sources.tables import (
     GROUP_VARIABLES,
     GROUPS,
@@ -35,7 +35,6 @@ from hourlyframe.streaming.maintained import (
     append_once,
     keep_keys_current,
     read_stream,
-    read_table,
     run,
 )
 
@@ -45,6 +44,7 @@ REQUEST_LATEST_SCHEMA = (
     "groups_on array<string>, versions bigint")
 VERDICT_SCHEMA = "request_id bigint, valid boolean, reason string, start date, end date, resolution string"
 STATUS_SCHEMA = "request_id bigint, group_name string, call_id bigint, status string, delivered boolean"
+ATTEMPT_SCHEMA = "request_id bigint, group_name string, fetched_at timestamp, call_id bigint"
 LONG_HOURS_SCHEMA = ("request_id bigint, group_name string, idx int, variable string, "
                      "time timestamp_ntz, value double")
 
@@ -61,7 +61,7 @@ def _current_requests(spark: SparkSession, root: str, out: str, files_per_trigge
 
 
 def request_stream_upsert(spark: SparkSession, root: str, out: str | None = None,
-                          files_per_trigger: int | None = 1) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Current request per request_id, kept by a streaming upsert.
 
     Unparseable documents are appended to ``quarantine``; parseable ones are
@@ -71,19 +71,19 @@ def request_stream_upsert(spark: SparkSession, root: str, out: str | None = None
     out = out or run_folder(spark, "request_stream_upsert")
     current = _current_requests(spark, root, out, files_per_trigger)
     keep_keys_current(current, f"{out}/requests", ["request_id"], f"{out}/_checkpoints/requests")
-    return read_table(spark, f"{out}/requests", REQUEST_LATEST_SCHEMA, ["request_id"]).select(
+    return read_current(spark, f"{out}/requests", REQUEST_LATEST_SCHEMA, ["request_id"]).select(
         *[c.split()[0] for c in REQUEST_LATEST_SCHEMA.split(", ")])
 
 
 def request_stream_validate(spark: SparkSession, root: str, out: str | None = None,
-                            files_per_trigger: int | None = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Verdict of each request's current document, kept current as documents stream in."""
     out = out or run_folder(spark, "request_stream_validate")
     current = _current_requests(spark, root, out, files_per_trigger)
     cols = [c.split()[0] for c in VERDICT_SCHEMA.split(", ")]
     keep_keys_current(current, f"{out}/verdicts", ["request_id"], f"{out}/_checkpoints/verdicts",
                       finish=lambda b: R.validate(b).select(*cols))
-    return read_table(spark, f"{out}/verdicts", VERDICT_SCHEMA, ["request_id"]).select(*cols)
+    return read_current(spark, f"{out}/verdicts", VERDICT_SCHEMA, ["request_id"]).select(*cols)
 
 
 def _payload_stream(spark: SparkSession, root: str, files_per_trigger: int | None) -> DataFrame:
@@ -91,7 +91,7 @@ def _payload_stream(spark: SparkSession, root: str, files_per_trigger: int | Non
 
 
 def payload_stream_decode(spark: SparkSession, root: str, out: str | None = None,
-                          files_per_trigger: int | None = 1) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Delivery status of each (request, group), its latest attempt deciding.
 
     Each landed attempt is decoded to a status as it arrives; the state
@@ -110,11 +110,11 @@ def payload_stream_decode(spark: SparkSession, root: str, out: str | None = None
 
     keep_keys_current(latest, f"{out}/status", ["request_id", "group_name"],
                       f"{out}/_checkpoints/status", finish=status)
-    return read_table(spark, f"{out}/status", STATUS_SCHEMA, ["request_id", "group_name"])
+    return read_current(spark, f"{out}/status", STATUS_SCHEMA, ["request_id", "group_name"])
 
 
 def payload_stream_explode(spark: SparkSession, root: str, out: str | None = None,
-                           files_per_trigger: int | None = 1) -> DataFrame:
+                           files_per_trigger: int | None = None) -> DataFrame:
     """Long hourly rows of each group's latest attempt, replaced as newer attempts land.
 
     Per micro-batch: the batch's latest attempt per group is compared with
@@ -133,26 +133,19 @@ def payload_stream_explode(spark: SparkSession, root: str, out: str | None = Non
         mine = (batch.groupBy(*keys)
                 .agg(F.max(F.struct("fetched_at", "call_id")).alias("o"))
                 .select(*keys, F.col("o.fetched_at").alias("fetched_at"), F.col("o.call_id").alias("call_id")))
-        seen = versioned.read_current(spark_, latest_t, before=batch_id)
-        if seen is None:
-            winners = mine
-        else:
-            s = seen.select(*keys, F.struct("fetched_at", "call_id").alias("so"))
-            winners = (mine.join(s, keys, "left")
-                       .where(F.col("so").isNull() | (F.struct("fetched_at", "call_id") > F.col("so")))
-                       .drop("so"))
-        winners = versioned.upsert(spark_, latest_t, winners, keys, ["fetched_at", "call_id"],
-                                   version=batch_id).join(mine.select(*keys, "call_id"), [*keys, "call_id"],
-                                                          "left_semi")
+        seen = read_current(spark_, latest_t, ATTEMPT_SCHEMA, keys, before=batch_id).select(
+            *keys, F.struct("fetched_at", "call_id").alias("so"))
+        newer = mine.join(seen, keys, "left").where(F.col("so").isNull() | (F.struct("fetched_at", "call_id") > F.col("so"))).drop("so")
+        winners = changelog.append_batch(latest_t, newer, keys, batch_id)
         attempts = batch.join(winners.select("call_id"), "call_id", "left_semi").dropDuplicates(["call_id"])
         ok = P.decode(attempts, cat, keep_arrays=True).where(F.col("status") == "ok")
         rows = P.explode_long(P.explode_hours(ok, cat), cat)
-        changelog.append_batch(rows_t, rows, winners.select(*keys), keys, batch_id)
+        changelog.append_batch(rows_t, rows, keys, batch_id, touched=winners)
         batch.unpersist()
 
     run(_payload_stream(spark, root, files_per_trigger).writeStream.foreachBatch(sink),
         f"{out}/_checkpoints/hours")
-    return read_table(spark, rows_t, LONG_HOURS_SCHEMA, keys)
+    return read_current(spark, rows_t, LONG_HOURS_SCHEMA, keys)
 
 
 def _rollup_stream(spark: SparkSession, root: str, group: str, grain: str, stats, bucket,
@@ -169,11 +162,11 @@ def _rollup_stream(spark: SparkSession, root: str, group: str, grain: str, stats
                       finish=lambda b: finish(b, ["request_id", "time"], measures, stats, long=False))
     schema = ", ".join(["request_id bigint", "time timestamp_ntz",
                         *[f"{m}_{s} double" for m in measures for s in stats]])
-    return read_table(spark, f"{out}/{grain}", schema, ["request_id", "time"])
+    return read_current(spark, f"{out}/{grain}", schema, ["request_id", "time"])
 
 
 def hourly_stream_daily(spark: SparkSession, root: str, out: str | None = None,
-                        files_per_trigger: int | None = 1) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Daily rollup of basic readings, updated by every arriving row, late ones included.
 
     The state holds mergeable partials per (request, day) with no watermark,
@@ -184,18 +177,18 @@ def hourly_stream_daily(spark: SparkSession, root: str, out: str | None = None,
 
 
 def hourly_stream_monthly(spark: SparkSession, root: str, out: str | None = None,
-                          files_per_trigger: int | None = 1) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Monthly rollup of soil readings, updated by every arriving row, late ones included."""
     return _rollup_stream(spark, root, "soil", "monthly", FULL_STATS, month_start,
                           out, files_per_trigger)
 
 
 def hourly_stream_align(spark: SparkSession, root: str, out: str | None = None,
-                        files_per_trigger: int | None = 1) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """The three group streams aligned on (request_id, time) as rows arrive.
 
-    Each micro-batch lands its rows under its batch id, then re-aligns only
-    the (request_id, time) keys it touched from all landed rows and replaces
+    Each micro-batch lands its rows under its batch id and month, then re-aligns only
+    the (request_id, time) keys it touched, reading no other months, and replaces
     them in the aligned table, so late rows and repeats give exactly the
     multiplicities of a batch alignment.  Null times are a key of their own.
     """
@@ -210,17 +203,22 @@ def hourly_stream_align(spark: SparkSession, root: str, out: str | None = None,
         streams = s if streams is None else streams.unionByName(s, allowMissingColumns=True)
     columns = ["request_id", "time", *cat.all_variables]
     keys = ["request_id", "time"]
+    row_schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in streams.schema], "month int"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
-        rows = spark_.read.parquet(landed).where(F.col("batch") <= batch_id)
-        touched = spark_.read.parquet(f"{landed}/batch={batch_id}").select(*keys).distinct()
+        month = F.coalesce(F.date_format("time", "yyyyMM").cast("int"), F.lit(0)).alias("month")
+        batch.select("*", month).write.mode("overwrite").partitionBy("month").parquet(f"{landed}/batch={batch_id}")
+        mine = spark_.read.schema(row_schema).parquet(f"{landed}/batch={batch_id}")
+        months = [r.month for r in mine.select("month").distinct().collect()]  # as many as the calendar has
+        touched = mine.select(*keys).distinct()
+        rows = spark_.read.schema(f"{row_schema}, batch int").parquet(landed).where(
+            (F.col("batch") <= batch_id) & F.col("month").isin(months))
         cond = rows["request_id"].eqNullSafe(touched["request_id"]) & rows["time"].eqNullSafe(touched["time"])
         rows = rows.join(touched, cond, "left_semi")
         tables = [rows.where(F.col("group_name") == g).select(*keys, *cat.variables(g)) for g in cat.names]
-        changelog.append_batch(aligned_t, align_groups(tables, columns=columns), touched, keys, batch_id)
+        changelog.append_batch(aligned_t, align_groups(tables, columns=columns), keys, batch_id, touched)
 
     run(streams.writeStream.foreachBatch(sink), f"{out}/_checkpoints/aligned")
     schema = ", ".join(["request_id bigint", "time timestamp_ntz", *[f"{v} double" for v in cat.all_variables]])
-    return read_table(spark, aligned_t, schema, keys, null_safe=True)
+    return read_current(spark, aligned_t, schema, keys)

@@ -29,7 +29,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlyframe.streaming import changelog
+from hourlyframe.plans import changelog
 
 
 def read_stream(spark: SparkSession, path: str, schema: str,
@@ -71,8 +71,7 @@ def keep_keys_current(stream: DataFrame, table: str, keys: Sequence[str], checkp
     emitted aggregate rows into table rows.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch)
-        changelog.append_batch(table, rows, rows, keys, batch_id)
+        changelog.append_batch(table, finish(batch), keys, batch_id)
 
     run(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
@@ -81,9 +80,3 @@ def append_once(stream: DataFrame, path: str, checkpoint: str, available_now: bo
     """Append a stream to a Parquet folder with the file sink (exactly once)."""
     run(stream.writeStream.outputMode("append").format("parquet").option("path", path),
         checkpoint, available_now)
-
-
-def read_table(spark: SparkSession, table: str, schema: str, keys: Sequence[str],
-               null_safe: bool = False) -> DataFrame:
-    """The current rows of a maintained table (empty before any batch)."""
-    return changelog.read_current(spark, table, schema, keys, null_safe)

@@ -126,10 +126,10 @@ def decode(row, variables):
         return "bad_json", None, None, None
     if not isinstance(v, dict):
         return "bad_json", None, None, None
-    if "hourly" not in v or v["hourly"] is None:
+    h = v.get("hourly")
+    if not isinstance(h, dict):
         return "no_hourly", None, None, None
-    h = v["hourly"]
-    if not isinstance(h, dict) or not isinstance(h.get("time"), list):
+    if not isinstance(h.get("time"), list):
         return "no_time", None, None, None
     times = [None if t is None else str(t) for t in h["time"]]
     n = len(times)

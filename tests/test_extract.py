@@ -96,17 +96,22 @@ def test_rerun_gives_the_same_outputs(spark, odd_run):
     assert before == after
 
 
-def test_incremental_ends_where_the_whole_job_ends(spark, odd_run):
-    sf_dir, out, status = odd_run
+def test_incremental_runs_end_where_the_whole_job_ends(spark, odd_run):
+    """Landings come in two runs; the first one is stopped midway, and the second holds older rows as well as newer ones."""
+    sf_dir, out, _ = odd_run
+    docs, payloads, catalog = _inputs(spark, sf_dir)
     inc = tempfile.mkdtemp(prefix="incremental-")
-    run_incremental(spark, *_inputs(spark, sf_dir), inc, batches=3, stop_after=1)
-    final = run_incremental(spark, *_inputs(spark, sf_dir), inc, batches=3)
+    some = docs.where(F.xxhash64("doc_id") % 2 == 0), payloads.where(F.xxhash64("call_id") % 3 == 0), catalog
+    run_incremental(spark, *some, inc, batches=3, stop_after=1)
+    run_incremental(spark, *some, inc)
+    final = run_incremental(spark, docs, payloads, catalog, inc)
     assert _rows(final) == _rows(spark.read.parquet(f"{out}/status"))
-    for n in ("hourly", "daily", "monthly", "daily_summary", "run_counts"):
+    for n in X.ALL_OUTPUTS:
         assert _rows(read_incremental(spark, inc, n)) == _rows(spark.read.parquet(f"{out}/{n}")), n
+    assert _rows(run_incremental(spark, docs, payloads, catalog, inc)) == _rows(final)
 
 
-def test_hourly_and_daily_results_equal_a_plain_reading(spark, odd_run):
+def test_results_equal_a_plain_reading(spark, odd_run):
     sf_dir, out, _ = odd_run
     docs = [r.asDict() for r in spark.read.parquet(f"{sf_dir}/request_docs.parquet").collect()]
     payloads = [r.asDict() for r in spark.read.parquet(f"{sf_dir}/payloads.parquet").collect()]
@@ -114,21 +119,29 @@ def test_hourly_and_daily_results_equal_a_plain_reading(spark, odd_run):
                spark.read.parquet(f"{sf_dir}/group_catalog.parquet").orderBy("group_pos").collect()]
     names = [x for _, _, vs in catalog for x in vs]
     group_of = {x: g for _, g, vs in catalog for x in vs}
-    hourly, daily = Counter(), Counter()
+    hourly, summary, rollups, counts = Counter(), Counter(), Counter(), Counter()
+    results = {"daily": Counter(), "monthly": Counter()}
     for rid, (res, series) in plain.served_series(docs, payloads, catalog).items():
         aligned = plain.align(series, catalog)
         if res == "hourly":
             hourly.update((rid, t, *[norm(v) for v in vals]) for t, vals in aligned)
-        elif res == "daily":
-            days = {}
-            for t, vals in aligned:
-                if t is not None:
-                    days.setdefault(t.replace(hour=0, minute=0), []).append(vals)
-            for day, rows in days.items():
-                for i, x in enumerate(names):
-                    m, lo, hi, _ = plain.stats([r[i] for r in rows])
-                    if group_of[x] not in series:
-                        m = lo = hi = None
-                    daily[(rid, day, x, m, lo, hi)] += 1
-    assert _rows(spark.read.parquet(f"{out}/hourly")) == hourly
-    assert _rows(spark.read.parquet(f"{out}/daily")) == daily
+        buckets = {}
+        for t, vals in aligned:
+            if t is not None:
+                buckets.setdefault(t.replace(day=1 if res == "monthly" else t.day, hour=0, minute=0), []).append(vals)
+        for start, rows in buckets.items():
+            for i, x in enumerate(names):
+                found = plain.stats([r[i] for r in rows]) if group_of[x] in series else (None,) * 4
+                if res == "hourly":
+                    summary[(rid, start.date(), x, *found)] += 1
+                    continue
+                kinds = ("mean", "min", "max", "sum")[:3 if res == "daily" else 4]
+                results[res][(rid, start, x, *found[:len(kinds)])] += 1
+                for kind, v in zip(kinds, found, strict=False):
+                    total = (v or 0.0) if group_of[x] in series else None
+                    rollups[(rid, res, start.date(), f"{x}_{kind}", v, v, v, total)] += 1
+        measures = sum(len(vs) for _, g, vs in catalog if g in series) * {"hourly": 1, "daily": 3, "monthly": 4}[res]
+        for g, rows in series.items():
+            counts[(rid, g, len(rows), res, len(aligned) if res == "hourly" else len(buckets) * len(names), measures)] += 1
+    for name, want in {"hourly": hourly, **results, "daily_summary": summary, "summary_of_rollups": rollups, "run_counts": counts}.items():
+        assert _rows(spark.read.parquet(f"{out}/{name}")) == want, name
