@@ -41,6 +41,16 @@ def month_start(t: Column | str) -> Column:
     return F.trunc(day_of(t), "MM").cast("timestamp_ntz")
 
 
+def clock_hour(t: Column | str) -> Column:
+    """The number of the wall-clock hour of ``t``, counted from 1970-01-01 00:00."""
+    return F.floor(epoch_millis(t) / 3_600_000).cast("int")
+
+
+def hour_start(hour: Column | str) -> Column:
+    """First instant of a clock hour given by its number."""
+    return F.timestamp_add("HOUR", _col(hour), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def parse_local_time(text: Column | str) -> Column:
     """Archive time text to a local wall-clock timestamp.
 

@@ -9,7 +9,7 @@ what it is rather than coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourlyframe.functions.json_text import with_json
@@ -188,7 +188,30 @@ def routing(valid: DataFrame) -> DataFrame:
     return valid.select("request_id", F.col("temporal_resolution").alias("requested"), "resolution")
 
 
+def valid_requests(docs: DataFrame, catalog_df: DataFrame) -> DataFrame:
+    """The valid current requests of landed documents."""
+    return validate(request_latest(request_scan(docs, load_catalog(catalog_df)))).where("valid")
+
+
 def planned_calls(docs: DataFrame, catalog_df: DataFrame) -> DataFrame:
     """Archive call parameters per active group of every valid request in landed documents."""
-    valid = validate(request_latest(request_scan(docs, load_catalog(catalog_df)))).where("valid")
+    valid = valid_requests(docs, catalog_df)
     return request_params(active_groups(valid, catalog_df), valid, catalog_df)
+
+
+def shared_calls(calls: DataFrame) -> DataFrame:
+    """Calls for one place and group merged where their dates overlap or touch.
+
+    ``calls`` has latitude, longitude, group_name and the first and last day, ``start`` and ``end``.  Calls that
+    start on one day are brought together first, so that a place has no more rows to put in order than days.
+    """
+    place = ["latitude", "longitude", "group_name"]
+    days = F.date_diff("end", "start") + 1
+    by_start = calls.groupBy(*place, "start").agg(F.max("end").alias("end"), F.count("*").alias("requests"), F.sum(days).alias("asked"))
+    before = Window.partitionBy(*place).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*place).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.coalesce(F.date_diff("start", F.max("end").over(before)) > 1, F.lit(True))
+    return (by_start.withColumn("__apart", apart.cast("int")).withColumn("__set", F.sum("__apart").over(upto))
+            .groupBy(*place, "__set").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                          F.sum("requests").alias("requests"), F.sum("asked").alias("asked"))
+            .select(*place, "start", "end", days.cast("bigint").alias("days"), "requests", (F.col("asked") - days).alias("saved_days")))

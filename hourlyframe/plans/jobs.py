@@ -9,6 +9,7 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from hourlyframe.functions.columns import day_of, day_start, month_start, round_
 from hourlyframe.operators import payloads as P
 from hourlyframe.operators import requests as R
 from hourlyframe.operators.align import align_groups, dedup_rows, sort_by_time
+from hourlyframe.operators import profile
 from hourlyframe.operators.profile import day_coverage, series_extent, site_daily, site_monthly_total
 from hourlyframe.operators.rollups import (
     aligned_rollup,
@@ -86,6 +88,17 @@ def site_monthly_precipitation(spark: SparkSession, root: str) -> DataFrame:
     return site_monthly_total(read_hourly(spark, root, "basic_weather"))
 
 
+def site_month_anomaly(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's mean temperature per site against the same calendar month of all years."""
+    return profile.site_month_anomaly(read_hourly(spark, root, "basic_weather"))
+
+
+def hourly_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of missing hours in every request's series, per group."""
+    gaps = [profile.hourly_gaps(t).withColumn("group_name", F.lit(g)) for g, t in _tables(spark, root).items()]
+    return reduce(DataFrame.unionByName, gaps).select("request_id", "group_name", "gap_start", "gap_end", "hours", "latitude", "longitude")
+
+
 def basic_day_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct hours and repeats per request and day of the basic table."""
     return day_coverage(read_hourly(spark, root, "basic_weather"))
@@ -328,7 +341,7 @@ def requests_validated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:
-    return R.validate(_current(spark, root)).where("valid")
+    return R.valid_requests(read_request_docs(spark, root), read_catalog(spark, root))
 
 
 def requests_active_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -346,6 +359,22 @@ def requests_call_params(spark: SparkSession, root: str) -> DataFrame:
     return R.planned_calls(read_request_docs(spark, root), read_catalog(spark, root))
 
 
+def calls_shared(spark: SparkSession, root: str) -> DataFrame:
+    """Planned calls for one place and group merged where their dates overlap or touch."""
+    valid = _valid(spark, root)
+    active = R.active_groups(valid, read_catalog(spark, root))
+    return R.shared_calls(active.join(valid.select("request_id", "latitude", "longitude", "start", "end"), "request_id"))
+
+
+def value_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Hours with a value of every delivered variable against the request's date range."""
+    cat = _catalog(spark, root)
+    decoded = _decoded(spark, root, run_folder(spark, "value_coverage"), arrays=True)
+    batch = X.plan_batch(read_request_docs(spark, root), decoded, read_catalog(spark, root), cat)
+    wanted = R.expand_variables(batch.delivered, batch.catalog_df).join(batch.valid.select("request_id", "start", "end"), "request_id")
+    return profile.value_coverage(P.explode_hours(decoded.where("status = 'ok'"), cat), wanted, cat.all_variables)
+
+
 def requests_unserved(spark: SparkSession, root: str) -> DataFrame:
     """Valid requests with no delivered group, written to a rejects table."""
     out = run_folder(spark, "unserved_requests")

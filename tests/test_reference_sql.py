@@ -15,6 +15,8 @@ JOBS = {
     "daily_summary_all_groups": jobs.daily_summary_all_groups,
     "site_daily_temperature": jobs.site_daily_temperature,
     "site_monthly_precipitation": jobs.site_monthly_precipitation,
+    "site_month_anomaly": jobs.site_month_anomaly,
+    "hourly_gaps": jobs.hourly_gaps,
     "day_coverage": jobs.basic_day_coverage,
     "series_extent": jobs.basic_series_extent,
     "rollup_layout": jobs.layout_of_rollups,
