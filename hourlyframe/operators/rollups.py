@@ -224,10 +224,10 @@ def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[s
     table counts once).  The rollup of those aligned rows therefore equals a
     rollup of each table's own rows weighted by the product of the other
     tables' row counts at the same (keys, time).  That weight is 1 but for the
-    few times that a table holds twice; these are found from the keys alone
-    and written, so that Spark knows their size when it joins them.  Each
-    table is then reduced to its buckets, map-side first, and only reduced
-    rows are brought together.
+    few times that a table holds twice.  These are found from the keys alone,
+    and only the readings at these times are joined and added once more, with
+    what their weight has above 1.  Each table is reduced to its buckets where
+    it is read, and only reduced rows are brought together.
 
     ``delivered`` lists (keys..., group_name) pairs whose group counts as
     present for that series; statistics of other groups, sums included, are
@@ -244,11 +244,9 @@ def aligned_rollup(tables: dict[str, DataFrame], variables: dict[str, Sequence[s
     parts = None
     for i, g in enumerate(groups):
         rows = tables[g].where(F.col(time_col).isNotNull()).select(*keys, time_col, *variables[g])
-        again = repeated.select(*[F.col(k).alias(f"__{k}") for k in (*keys, time_col)], f"__w{i}")
-        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
-        reduced = (rows.join(again, [F.col(time_col) == F.col(f"__{time_col}"), *same], "left")
-                   .groupBy(*keys, bucket(time_col).alias(key_name))
-                   .agg(*partial_aggregates(variables[g], f"coalesce(__w{i}, 1L)")))
+        again = repeated.where(F.col(f"__w{i}") > 1).select(*keys, time_col, (F.col(f"__w{i}") - 1).alias("__w"))
+        reduced = (rows.withColumn("__w", F.lit(1).cast("bigint")).unionByName(rows.join(again, [*keys, time_col]))
+                   .groupBy(*keys, bucket(time_col).alias(key_name)).agg(*partial_aggregates(variables[g], "__w")))
         parts = reduced if parts is None else parts.unionByName(reduced, allowMissingColumns=True)
     per_bucket = parts.groupBy(*keys, key_name).agg(*merged_aggregates(measures))
 
