@@ -149,6 +149,8 @@ def one_of_each_group(df: DataFrame, key: str, text: str, width: int = 3, distan
     of rows equal in every column one stays.
     """
     row = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.xxhash64("*").alias("a"), F.hash("*").alias("b"))
+    # The type that it has when read back, so that documents are shuffled once for the join and what follows.
+    row = row.cast(f"struct<last: boolean, key: {df.schema[key].dataType.simpleString()}, a: bigint, b: int>")
     rows = df.select(F.struct("*").alias("doc"), row.alias("row"), F.col(text).alias("text"))
     kept = near_duplicates(rows.select("row", "text"), "row", "text", width, distance).select(F.col("component_id").alias("row")).distinct()
     return rows.drop("text").join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
