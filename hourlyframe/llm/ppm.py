@@ -6,9 +6,11 @@ counts.  A byte's probability comes from the longest known context in which it w
 one is left by an escape, which takes half a count from every different byte seen there (method D), and
 the bytes seen there are excluded from the shorter contexts.
 
-Only followers with at least a 2**-``NODE_BITS`` share of all counts are kept, so that no level of the
-trie has more than 2**``NODE_BITS`` nodes, however large the corpus is; what the others had goes to the
-escape.  The trie is therefore small enough to be sent to every worker.
+All counted runs are kept, in a table.  What a byte's probability needs from contexts of ``NEAR`` bytes and
+more lies in runs whose contexts end in the same ``NEAR`` bytes, so the table is dealt out by these; counts
+of shorter contexts are limited by the alphabet, not by the corpus, and are sent to every worker.
+Probabilities of the most frequent runs, at most 2**``RUN_BITS``, are sent along; the other runs of a text
+are joined to the table.
 
 Beside the model's score stands that of a plain word model, for comparison: every word by its share of
 the training words.  Counts of the most frequent words, at most 2**``WORD_BITS``, are sent to the workers;
@@ -24,14 +26,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlyframe.llm.landing import landed
 from hourlyframe.llm.language import held_out
 
 ORDER = 5
-NODE_BITS = 21
+NEAR = 3
+RUN_BITS = 23
+#: Parts in which a task builds its share of the trie, one after the other.
+PARTS = 16
 #: Bytes that never occur in UTF-8 stand for what lies before a text and for its end.
 BEFORE, END = 0xFE, 0xFF
 #: Bytes scored and counted together, and counts a task holds before it passes them on.
@@ -163,40 +168,63 @@ class Model:
         return logs
 
 
-def build(levels: list[tuple[np.ndarray, np.ndarray]], texts: int) -> Model:
-    """The model from each level's (keys, counts), shortest contexts first, and the number of training texts."""
-    levels = [(k[o], c[o].astype(np.float64)) for k, c in levels for o in [np.argsort(k)]]
-    out: list[Level] = []
+class Counts:
+    """Followers of the contexts of one length: how often each occurred, and each context's kinds and total."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys, self.counts = keys, counts.astype(np.float64)
+        self.contexts, self.first = np.unique(keys >> np.uint64(8), return_index=True)
+        self.kinds = np.diff(np.append(self.first, len(keys))).astype(np.float64)
+        self.total = self.sums(self.counts)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each context's followers."""
+        return np.add.reduceat(values, self.first) if len(self.first) else np.zeros(0)
+
+
+def _level(own: Counts, shorter: Counts | None, length: int) -> Level:
     with np.errstate(divide="ignore"):
-        for length, (keys, counts) in enumerate(levels):
-            contexts, first = np.unique(keys >> np.uint64(8), return_index=True)
-            kinds = np.diff(np.append(first, len(keys))).astype(np.float64)
-            kept = np.add.reduceat(counts, first) if len(first) else kinds
-            if length == 0:
-                whole = np.full(len(contexts), counts.sum())
-                next_total = next_escape = np.zeros(len(contexts))
-            else:
-                shorter_keys, shorter_counts = levels[length - 1]
-                at = np.minimum(np.searchsorted(shorter_keys, contexts), len(shorter_keys) - 1)
-                whole = np.where(shorter_keys[at] == contexts, shorter_counts[at], texts)  # else nothing lies before
-                whole = np.maximum(whole, kept)
-                # the next shorter context without the bytes seen in this one
-                same = np.searchsorted(shorter_keys, _tails(keys, length))
-                excluded = np.add.reduceat(shorter_counts[same], first) if len(first) else kinds
-                up = np.searchsorted(before[0], _tails(contexts, length - 1))
-                rest_kinds = before[1][up] - kinds
-                rest = 2 * (before[3][up] - excluded)
-                leave = 2 * (before[3][up] - before[2][up]) + rest_kinds
-                next_total = np.log10(np.maximum(rest, 1e-9))
-                next_escape = np.where(rest > 0, np.log10(np.maximum(leave, 1e-9)) - next_total, 0)
-            before = (contexts, kinds, kept, whole)
-            total = np.log10(2 * whole)
-            escape = np.log10(2 * (whole - kept) + kinds) - total
-            seen = np.log10(2 * counts - 1)
-            alone = seen - np.repeat(total, kinds.astype(np.int64))
-            seen, alone, *fields = (np.append(x, np.nan) for x in (seen, alone, escape, next_total, next_escape))
-            out.append(Level(Table(keys), seen, alone, Table(contexts), *fields))
-    return Model(out, -float(np.log10(255 - len(levels[0][0]) if len(levels[0][0]) < 255 else 1)))
+        if shorter is None:
+            next_total = next_escape = np.zeros(len(own.contexts))
+        else:  # the next shorter context without the bytes seen in this one
+            excluded = own.sums(shorter.counts[np.searchsorted(shorter.keys, _tails(own.keys, length))])
+            up = np.searchsorted(shorter.contexts, _tails(own.contexts, length - 1))
+            rest = 2 * (shorter.total[up] - excluded)
+            next_total = np.log10(np.maximum(rest, 1e-9))
+            next_escape = np.where(rest > 0, np.log10(np.maximum(shorter.kinds[up] - own.kinds, 1e-9)) - next_total, 0)
+        total = np.log10(2 * own.total)
+        seen = np.log10(2 * own.counts - 1)
+    first = seen - np.repeat(total, own.kinds.astype(np.int64))
+    seen, first, *fields = (np.append(x, np.nan) for x in (seen, first, np.log10(own.kinds) - total, next_total, next_escape))
+    return Level(Table(own.keys), seen, first, Table(own.contexts), *fields)
+
+
+@dataclass
+class Trie:
+    """Levels from the shortest contexts on, and the counts of the last one, on which longer ones build."""
+
+    levels: list[Level]
+    last: Counts | None
+    unseen: float
+
+    def grown(self, keys: np.ndarray, counts: np.ndarray, order: int) -> Trie:
+        """With levels up to ``order`` from these runs, which must hold every run that shares their contexts' ends."""
+        levels, last, unseen = [*self.levels], self.last, self.unseen
+        for length in range(len(levels), order + 1):
+            own = Counts(*_merged([(_tails(keys, length + 1), counts)]))
+            levels.append(_level(own, last, length))
+            if not length:
+                unseen = -float(np.log10(max(255 - len(own.keys), 1)))
+            last = own
+        return Trie(levels, last, unseen)
+
+    def model(self) -> Model:
+        return Model(self.levels, self.unseen)
+
+
+def build(keys: np.ndarray, counts: np.ndarray, order: int) -> Trie:
+    """The trie of all runs of ``order`` + 1 bytes and their counts."""
+    return Trie([], None, 0.0).grown(keys, counts, order)
 
 
 def _texts(batch: pa.RecordBatch, column: int = 0) -> list[bytes]:
@@ -207,12 +235,12 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.append(True, np.diff(keys) != 0))
-    return keys[first], np.add.reduceat(counts, first)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def train(texts: DataFrame, text: str, order: int = ORDER, node_bits: int = NODE_BITS) -> Model:
-    """The byte model of all texts; without any, every byte is as likely as any other."""
+def run_counts(texts: DataFrame, text: str, order: int = ORDER) -> DataFrame:
+    """(run, n, total): every run of ``order`` + 1 bytes, how often it occurred, and how often its context did."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -229,15 +257,53 @@ def train(texts: DataFrame, text: str, order: int = ORDER, node_bits: int = NODE
             yield batch(*_merged(held))
 
     counted = texts.select(F.col(text).cast("binary")).mapInArrow(count, "run long, n long")
-    runs = landed(counted.groupBy("run").agg(F.sum("n").alias("n")), "ppm_runs")
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for length in range(order + 1):
-        tail = F.col("run").bitwiseAND((1 << 8 * (length + 1)) - 1)
-        kept = runs.groupBy(tail.alias("run")).agg(F.sum("n").alias("n")).where(F.col("n") * (1 << node_bits) >= total).toArrow()
-        levels.append((kept["run"].to_numpy().astype(np.uint64), kept["n"].to_numpy()))
-    ends = runs.where(F.col("run").bitwiseAND(0xFF) == END).agg(F.sum("n")).first()[0] or 0
-    return build(levels, ends)
+    context = Window.partitionBy(F.shiftright("run", 8))
+    return counted.groupBy("run").agg(F.sum("n").alias("n")).withColumn("total", F.sum("n").over(context))
+
+
+def short_contexts(runs: DataFrame, order: int = ORDER) -> Trie:
+    """The levels of contexts below ``NEAR`` bytes; without any runs, every byte is as likely as any other."""
+    length = min(order, NEAR - 1)
+    tail = F.col("run").bitwiseAND((1 << 8 * (length + 1)) - 1)
+    found = runs.groupBy(tail.alias("run")).agg(F.sum("n").alias("n")).toArrow()
+    return build(found["run"].to_numpy().astype(np.uint64), found["n"].to_numpy(), length)
+
+
+def run_scores(asked: DataFrame, runs: DataFrame, short: Trie, order: int = ORDER) -> DataFrame:
+    """(row, score) for ``asked`` (row, run, n): sums of ``n`` times the run's log10 probability, several for a row.
+
+    Asked runs meet the counted ones whose contexts end in the same bytes.  Of these a task holds one part at a
+    time; the asked ones pass by.
+    """
+    shared = asked.sparkSession.sparkContext.broadcast(short)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held, model = None, [], None
+        for batch in batches:
+            parts, runs, times = (batch.column(i).to_numpy() for i in (0, 2, 3))
+            runs, counted = runs.astype(np.uint64), batch.column(1).is_null().to_numpy(zero_copy_only=False)
+            rows = batch.column(1).fill_null(-1).to_numpy()
+            starts = np.flatnonzero(np.append(True, parts[1:] != parts[:-1])[:len(parts)])
+            values = np.zeros(len(runs))
+            for start, end in zip(starts, np.append(starts[1:], len(parts)), strict=True):
+                if parts[start] != part:
+                    part, held, model = parts[start], [], None
+                middle = start + int(counted[start:end].sum())
+                if middle > start:
+                    held.append((runs[start:middle], times[start:middle]))
+                if end > middle:
+                    if model is None:
+                        held.append((runs[:0], times[:0]))
+                        model, held = shared.value.grown(*_merged(held), order).model(), []
+                    values[middle:end] = model._bytes(runs[middle:end]) * times[middle:end]
+            found, at = np.unique(rows[~counted], return_inverse=True)
+            if len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(at, values[~counted]))], names=["row", "score"])
+
+    near = F.shiftright("run", 8).bitwiseAND((1 << 8 * NEAR) - 1)
+    met = runs.select(F.lit(None).cast("long").alias("row"), "run", "n").unionByName(asked)
+    return (met.repartition(near).select(F.pmod(F.xxhash64(near), F.lit(PARTS)).alias("part"), "row", "run", "n")
+            .sortWithinPartitions("part", F.col("row").asc_nulls_first()).mapInArrow(score, "row long, score double"))
 
 
 def words(text: bytes) -> Counter:
@@ -267,7 +333,27 @@ def word_counts(texts: DataFrame, text: str) -> DataFrame:
     return texts.select(F.col(text).cast("binary")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count")).where("count > 0")
 
 
-def text_scores(df: DataFrame, key: str, text: str, training: DataFrame) -> DataFrame:
+def known_runs(texts: list[bytes], table: Table, logs: np.ndarray, order: int) -> tuple[np.ndarray, pa.ListArray]:
+    """Each text's sum over the runs in ``table``, and its other runs with their counts."""
+    sums, sizes, others, times = [], [], [], []
+    for some in pieces(iter(texts), SCORED):
+        keys, starts = text_keys(some, order)
+        place = table.find(keys)
+        sums.append(np.add.reduceat(logs[place], starts))
+        left = np.flatnonzero(place == len(logs) - 1)
+        text, run = np.searchsorted(starts, left, "right") - 1, keys[left]
+        by = np.lexsort((run, text))
+        text, run = text[by], run[by]
+        first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (run[1:] != run[:-1]))[:len(run)])
+        others.append(run[first].view(np.int64))
+        times.append(np.diff(np.append(first, len(run))))
+        sizes.append(np.bincount(text[first], minlength=len(some)))
+    sums, sizes, others, times = (np.concatenate(x) if x else np.zeros(0, t) for x, t in ((sums, float), (sizes, int), (others, int), (times, int)))
+    runs = pa.StructArray.from_arrays([pa.array(others), pa.array(times)], names=["run", "n"])
+    return sums, pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), runs)
+
+
+def text_scores(df: DataFrame, key: str, text: str, training: DataFrame, order: int = ORDER, run_bits: int = RUN_BITS) -> DataFrame:
     """How well ``training`` predicts each row's text: (``key``, n_tokens, n_known, train_tokens, base_score, score).
 
     ``score`` is the byte model's log10 probability of the whole text and its end.  ``base_score`` is that of
@@ -275,16 +361,20 @@ def text_scores(df: DataFrame, key: str, text: str, training: DataFrame) -> Data
     ``n_known`` those that occur in training.  A null text is an empty one.  Rows are scored on their own,
     repeated ones and those with null keys too.
     """
-    model = train(training, text)
+    runs = landed(run_counts(training, text, order), "ppm_runs")
+    short = short_contexts(runs, order)
+    all_runs = runs.agg(F.sum("n")).first()[0] or 0
+    often = runs.where(F.col("n") * (1 << run_bits) >= all_runs).select("run", F.log10((2 * F.col("n") - 1) / (2 * F.col("total"))).alias("log")).toArrow()
+    frequent_runs = Table(often["run"].to_numpy().astype(np.uint64)), np.append(often["log"].to_numpy(), 0.0)
     vocabulary = landed(word_counts(training, text), "ppm_words")
     size, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     frequent = vocabulary.where(F.col("count") * (1 << WORD_BITS) >= total).toArrow()
     floor = math.log10(total + size + 1)
     known = {w.as_py(): math.log10(n.as_py() + 1) - floor for w, n in zip(frequent["word"], frequent["count"], strict=True)}
-    shared = df.sparkSession.sparkContext.broadcast((model, known))
+    shared = df.sparkSession.sparkContext.broadcast((frequent_runs, known))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = shared.value
+        (table, logs), known = shared.value
         for batch in batches:
             texts = _texts(batch, 1)
             tokens, hits, base, others, times, ends = [], [], [], [], [], [0]
@@ -303,21 +393,26 @@ def text_scores(df: DataFrame, key: str, text: str, training: DataFrame) -> Data
                 ends.append(len(others))
             rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
                 [pa.array(others, pa.binary()), pa.array(times, pa.int64())], names=["word", "n"]))
+            sums, rare_runs = known_runs(texts, table, logs, order)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(tokens, pa.int64()), pa.array(hits, pa.int64()), pa.array(base, pa.float64()), pa.array(model.score(texts)), rare],
-                names=["key", "n_tokens", "hits", "base", "score", "rare"])
+                [batch.column(0), pa.array(tokens, pa.int64()), pa.array(hits, pa.int64()), pa.array(base, pa.float64()), pa.array(sums), rare, rare_runs],
+                names=["key", "n_tokens", "hits", "base", "known_score", "rare", "rare_runs"])
 
     kind = df.schema[key].dataType.simpleString()
     scored = df.select(F.col(key).alias("key"), F.col(text).cast("binary")).mapInArrow(
-        score, f"key {kind}, n_tokens long, hits long, base double, score double, rare array<struct<word: binary, n: long>>")
+        score, f"key {kind}, n_tokens long, hits long, base double, known_score double, "
+               "rare array<struct<word: binary, n: long>>, rare_runs array<struct<run: long, n: long>>")
     scored = landed(scored.withColumn("row", F.monotonically_increasing_id()), "ppm_scores")
     times = F.coalesce("count", F.lit(0))
-    rare = (scored.select("row", F.inline("rare")).join(vocabulary, "word", "left").groupBy("row")
-            .agg(F.sum(F.when(times > 0, F.col("n")).otherwise(0)).alias("more_hits"),
-                 F.sum(F.col("n") * (F.log10(times + 1) - floor)).alias("more_base")))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    rare = scored.select("row", F.inline("rare")).join(vocabulary, "word", "left").select(
+        "row", F.when(times > 0, F.col("n")).otherwise(0).alias("hits"), (F.col("n") * (F.log10(times + 1) - floor)).alias("base"), F.lit(0.0).alias("score"))
+    rare_runs = run_scores(scored.select("row", F.inline("rare_runs")), runs, short, order).select(
+        "row", F.lit(0).cast("long").alias("hits"), F.lit(0.0).alias("base"), "score")
+    more = rare.unionByName(rare_runs).groupBy("row").agg(*(F.sum(c).alias(f"more_{c}") for c in ("hits", "base", "score")))
+    return scored.drop("rare", "rare_runs").join(more, "row", "left").select(
         F.col("key").alias(key), "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"), "score")
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
+        (F.col("known_score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from hourlyframe.llm.ppm import END, Table, build, text_scores, train
+from hourlyframe.llm.ppm import END, Table, build, text_keys, text_scores
 
 
 def plain_probability(texts, order, history, byte):
@@ -42,21 +42,39 @@ def test_table_finds_every_key_and_no_other():
     assert Table(keys[:0]).find(asked).tolist() == [0] * len(asked)
 
 
+def byte_model(texts, order):
+    return build(*np.unique(text_keys([t.encode() for t in texts], order)[0], return_counts=True), order).model()
+
+
 @pytest.mark.parametrize("order", [1, 3])
-def test_scores_are_those_of_the_plain_version(spark, order):
+def test_scores_are_those_of_the_plain_version(order):
     texts = ["abracadabra", "abra", "", "cadabra é", "bar bar bar"]
-    model = train(spark.createDataFrame([(t,) for t in texts], "t string"), "t", order, node_bits=40)
+    model = byte_model(texts, order)
     data = [t.encode() for t in texts]
     for new in [*data, b"abrax", b"zz", b"", b"cab bar"]:
         want = sum(math.log10(plain_probability(data, order, new[:i], b)) for i, b in enumerate(new + b"\xff"))
         assert model.score([new])[0] == pytest.approx(want)
 
 
-@pytest.mark.parametrize("node_bits", [4, 7, 40])
-def test_probabilities_of_all_next_bytes_add_up_to_one(spark, node_bits):
+@pytest.mark.parametrize(("order", "run_bits"), [(1, 3), (3, 0), (5, 0), (5, 4), (5, 40)])
+def test_rare_runs_count_in_full_whatever_is_sent_to_the_workers(spark, order, run_bits):
+    texts = ["abracadabra", "abra", "", "cadabra é", "bar bar bar", "a rare word", *["the same text"] * 40]
+    data = [t.encode() for t in texts]
+    asked = [*texts[:7], "abrax", "zz", "cab bar", "a rare bar", "same rare text", "the same cadabra"]
+    df = spark.createDataFrame(list(enumerate(asked)), "id long, t string")
+    training = spark.createDataFrame([(t,) for t in texts], "t string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # counted and asked runs come in many batches
+    try:
+        got = {r.id: r.score for r in text_scores(df, "id", "t", training, order, run_bits).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for i, new in enumerate(t.encode() for t in asked):
+        assert got[i] == pytest.approx(sum(math.log10(plain_probability(data, order, new[:k], b)) for k, b in enumerate(new + b"\xff")))
+
+
+def test_probabilities_of_all_next_bytes_add_up_to_one():
     rng = random.Random(4)
-    texts = ["".join(rng.choice("aab cde") for _ in range(40)) for _ in range(30)]
-    model = train(spark.createDataFrame([(t,) for t in texts], "t string"), "t", 3, node_bits)
+    model = byte_model(["".join(rng.choice("aab cde") for _ in range(40)) for _ in range(30)], 3)
     for history in (b"", b"a", b"ab ", b"zz", b"eeeee"):
         first = sum(int(b) << 8 * (3 - i) for i, b in enumerate((b"\xfe\xfe\xfe" + history)[-3:]))
         keys = np.array([(first + b) % (1 << 32) for b in range(256) if b != 0xFE], np.uint64)
@@ -86,5 +104,4 @@ def test_word_scores_with_odd_rows_and_an_empty_corpus(spark):
 
 
 def test_no_level_is_built_from_nothing():
-    empty = (np.array([], np.uint64), np.array([], np.int64))
-    assert build([empty] * 3, 0).score([b"ab"])[0] == pytest.approx(-3 * math.log10(255)) and END == 255
+    assert build(np.array([], np.uint64), np.array([], np.int64), 2).model().score([b"ab"])[0] == pytest.approx(-3 * math.log10(255)) and END == 255
