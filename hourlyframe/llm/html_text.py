@@ -2,9 +2,11 @@
 
 A page is read as a stream of parser events and cut into lines, one for each block of text.  Lines
 below elements that never hold the article (menus, forms, scripts, adverts, reader comments ...) are
-marked as such by tag, role or class.  Every line has a ratio of text to tags; the ratios are smoothed
-with a Gaussian and those above a threshold form the content cluster.  The region is the element that
-holds the cluster, and all its lines that aren't marked are returned, short ones too.
+marked as such by tag or role.  Every line has a ratio of text to tags; the ratios are smoothed with a
+Gaussian and those above a threshold form the content cluster.  A class or id that names such an element
+marks it too, unless the cluster shows that it holds the article or a part of it.  The region is the
+smallest element that holds the whole cluster, and all its lines that aren't marked are returned, short
+ones too.
 """
 
 from __future__ import annotations
@@ -31,21 +33,28 @@ ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog for
 LABELS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
 gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies respond
 responses share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Those of elements with running text of their own, which ratios can't tell from an article.
+PROSE = frozenset("""comment comments consent cookie cookies disqus gdpr newsletter popup replies respond responses signup
+subscribe""".split())
+#: Their class or id often repeats their own words.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORDS = re.compile("[a-z]+")
 
 #: Width of the Gaussian in lines, and the threshold in standard deviations of the smoothed ratios.
 SIGMA = 1.5
 THRESHOLD = 0.5
-#: Share of the cluster's text that an element must hold to be the region.
-HOLDS = 0.75
+#: Share of text above which an element counts as holding it.
+MOST = 0.5
+#: Share of the cluster's text in an element whose label must then mean what is around the article, not the article.
+WRAPS = 0.8
 
 
 class _Lines(HTMLParser):
-    """Collects lines as (text, tags, element, apart); elements are numbered and know their parent and name."""
+    """Collects lines as (text, tags, element, apart); elements are numbered and know their parent, name and label words."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements: list[tuple[int, str]] = [(0, "page")]
+        self.elements: list[tuple[int, str, frozenset[str]]] = [(0, "page", frozenset())]
         self.open: list[tuple[str, int, bool]] = [("page", 0, False)]
         self.lines: list[tuple[str, int, int, bool]] = []
         self.parts: list[str] = []
@@ -61,11 +70,16 @@ class _Lines(HTMLParser):
     def _is_apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in APART or tag == "header" and not any(name in ("article", "main") for name, *_ in self.open):
             return True
-        if tag in ("html", "body", "article", "main") and not any(name == "article" for name, *_ in self.open):
-            return False
-        given = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role")}
-        return bool(given) and (given.get("role") in ROLES or not LABELS.isdisjoint(
-            _WORDS.findall(f"{given.get('class', '')} {given.get('id', '')}")))
+        return self._plain(tag) and (dict(attrs).get("role") or "").lower() in ROLES
+
+    def _plain(self, tag: str) -> bool:
+        """Whether its attributes can mark the element; those of the page and of the outermost article can't."""
+        return tag not in ("html", "body", "article", "main") or any(name == "article" for name, *_ in self.open)
+
+    def _labels(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        if tag in HEADINGS or not self._plain(tag):
+            return frozenset()
+        return LABELS.intersection(_WORDS.findall(" ".join((v or "").lower() for k, v in attrs if k in ("class", "id"))))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -74,10 +88,11 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         apart = self._is_apart(tag, attrs)
-        if apart or tag in REGIONS:
+        labels = self._labels(tag, attrs)
+        if apart or labels or tag in REGIONS:
             if tag not in BLOCKS and self.parts:
                 self.end_line()
-            self.elements.append((self.open[-1][1], tag))
+            self.elements.append((self.open[-1][1], tag, labels))
             self.open.append((tag, len(self.elements) - 1, apart or self.open[-1][2]))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -97,20 +112,58 @@ class _Lines(HTMLParser):
         self.parts.append(data)
 
 
-def _region(parser: _Lines) -> int:
-    """The element that holds the cluster of lines with high smoothed ratios."""
+def _cluster(parser: _Lines) -> np.ndarray:
+    """Which lines have high ratios, their own and the smoothed ones."""
     ratios = np.array([0 if apart else len(text) / (tags + 1) for text, tags, _, apart in parser.lines])
     reach = int(3 * SIGMA)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SIGMA) ** 2)
     smooth = np.convolve(np.pad(ratios, reach, mode="edge"), kernel / kernel.sum(), "valid")
-    cluster = (smooth >= THRESHOLD * smooth.std()) & (ratios > 0)
+    least = THRESHOLD * smooth.std()
+    cluster = (smooth >= least) & (ratios >= least) & (ratios > 0)
+    return cluster if cluster.any() else ratios > 0
+
+
+def _held(parser: _Lines, lines: np.ndarray) -> np.ndarray:
+    """How much text of these lines each element holds."""
     held = np.zeros(len(parser.elements))
-    for i in np.flatnonzero(cluster):
+    for i in np.flatnonzero(lines):
         held[parser.lines[i][2]] += len(parser.lines[i][0])
     for i in range(len(held) - 1, 0, -1):  # children have higher numbers than their parents
         held[parser.elements[i][0]] += held[i]
-    region = int(np.flatnonzero(held >= HOLDS * held[0])[-1])
-    up = region
+    return held
+
+
+def _marked(parser: _Lines, overruled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Elements at or below a label that holds, and those in articles beside the main ones.
+
+    The main ones are those with the fewest labels around them; they start afresh.
+    """
+    above, prose = np.zeros(len(parser.elements), int), np.zeros(len(parser.elements), bool)
+    for i, (parent, _, labels) in enumerate(parser.elements):
+        above[i] = above[parent] + (bool(labels) and not overruled[i])
+        prose[i] = prose[parent] or not overruled[i] and not PROSE.isdisjoint(labels)
+    articles = [i for i, (_, tag, _) in enumerate(parser.elements) if tag in ("article", "main") and not prose[i]]
+    fewest = min((above[i] for i in articles), default=0)
+    afresh = {i for i in articles if above[i] == fewest}
+    marked, beside = np.zeros((2, len(parser.elements)), bool)
+    others = set(articles) - afresh
+    for i, (parent, _, labels) in enumerate(parser.elements):
+        marked[i] = i not in afresh and (marked[parent] or bool(labels) and not overruled[i])
+        beside[i] = i not in afresh and (beside[parent] or i in others)
+    return marked, beside
+
+
+def _region(parser: _Lines, cluster: np.ndarray) -> int:
+    """The smallest element that holds the whole cluster; where most of it is in articles, all that is in them."""
+    inside = np.zeros(len(parser.elements), bool)
+    for i, (parent, tag, _) in enumerate(parser.elements):
+        inside[i] = inside[parent] or tag in ("article", "main")
+    sizes, at = (np.array([x(line) for line in parser.lines]) for x in (lambda line: len(line[0]), lambda line: line[2]))
+    within = cluster & inside[at]
+    if sizes[within].sum() > MOST * sizes[cluster].sum():
+        cluster = within
+    held = _held(parser, cluster)
+    region = up = int(np.flatnonzero(held == held[0])[-1])
     while up:  # the article around it, if it is in one
         if parser.elements[up][1] in ("article", "main"):
             region = up
@@ -120,6 +173,34 @@ def _region(parser: _Lines) -> int:
     return region
 
 
+def _below(parser: _Lines, region: int) -> np.ndarray:
+    inside = np.zeros(len(parser.elements), bool)
+    for i, (parent, *_) in enumerate(parser.elements):
+        inside[i] = i == region or i > 0 and inside[parent]
+    return inside
+
+
+def _article(parser: _Lines) -> np.ndarray:
+    """Which lines are the article's."""
+    at, apart = np.array([line[2] for line in parser.lines]), np.array([line[3] for line in parser.lines])
+    cluster = _cluster(parser)
+    prose = np.array([not PROSE.isdisjoint(labels) for *_, labels in parser.elements])
+    below = prose.copy()
+    for i, (parent, *_) in enumerate(parser.elements):
+        below[i] |= below[parent]
+    if (cluster & ~below[at]).any():
+        cluster &= ~below[at]
+    else:  # the article itself is below such a label
+        prose[:] = False
+    held = _held(parser, cluster & ~_marked(parser, np.zeros(len(prose), bool))[1][at])
+    overruled = ~prose & (held > WRAPS * held[0])
+    free = ~_marked(parser, overruled)[0][at]
+    region = _below(parser, _region(parser, cluster & free if (cluster & free).any() else cluster))
+    # parts of the article whose label only sounds like something else
+    overruled |= ~prose & region & (held > MOST * _held(parser, ~apart))
+    return region[at] & ~apart & ~_marked(parser, overruled)[0][at]
+
+
 def main_text(html: str | None) -> str:
     """The text of the page's article: lines in page order, joined by a space; empty if there is none."""
     parser = _Lines()
@@ -131,11 +212,7 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if all(apart for *_, apart in parser.lines):
         return ""
-    region = _region(parser)
-    inside = [False] * len(parser.elements)
-    for i, (parent, _) in enumerate(parser.elements):
-        inside[i] = i == region or i > 0 and inside[parent]
-    return " ".join(text for text, _, element, apart in parser.lines if inside[element] and not apart)
+    return " ".join(line[0] for line, kept in zip(parser.lines, _article(parser), strict=True) if kept)
 
 
 def with_main_text(df: DataFrame, html: str, name: str = "text") -> DataFrame:

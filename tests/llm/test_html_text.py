@@ -30,6 +30,33 @@ def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("body", [
+    "<div class='with-sidebar'><article><p>%s</p><p>End.</p></article></div>",
+    "<div class='with-sidebar'><div><p>%s</p><p>End.</p></div></div>",
+    "<div class='with-sidebar'><article><p>%s</p><p>End.</p></article><div class=related><article>Another %s</article></div></div>",
+])
+def test_a_label_around_the_article_does_not_hide_it(body):
+    assert main_text(body.replace("%s", LONG)) == f"{LONG.strip()} End."
+    assert main_text(PAGE % body.replace("%s", LONG * 3)) == f"{(LONG * 3).strip()} End."
+
+
+def test_a_sidebar_with_more_text_than_the_article_stays_out():
+    article = f"<h1>Head</h1><p>{LONG}</p>"
+    for tag in ("div", "main"):
+        assert main_text(f"<{tag}>{article}</{tag}><div class=sidebar><p>{LONG}</p><p>{LONG}</p></div>") == f"Head {LONG.strip()}"
+
+
+def test_parts_of_an_article_stay_whatever_their_labels_sound_like():
+    body = f"<article><p>{LONG}</p><h2 id=social-impact>Social impact</h2><p>{LONG}</p><section id=related-work><h2>Related work</h2><p>{LONG}</p></section></article>"
+    long = LONG.strip()
+    assert main_text(PAGE % body) == f"{long} Social impact {long} Related work {long}"
+
+
+def test_the_region_holds_the_whole_cluster():
+    body = f"<div><div class=a><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><div class=b><p>{LONG}</p></div></div>"
+    assert main_text(PAGE % body) == " ".join([LONG.strip()] * 5)
+
+
 def test_table_with_nulls_repeats_and_a_clashing_column(spark):
     long_page = "<article>" + "<p>word</p>" * 20_000 + "</article>"
     rows = [(1, None, 0), (1, None, 0), (None, "<p>x</p>", 1), (2, long_page, 2)]
