@@ -1,6 +1,6 @@
 """Multidimensional shards: rows sorted along a Hilbert curve over their metadata and cut into runs.
 
-Every dimension is quantised to ``BITS`` bits by approximate quantiles, so that each cell of the
+Every dimension is quantised to ``BITS`` bits by quantiles, exact ones for strings, so that each cell of the
 grid holds a similar number of rows, and the cells are visited along the Hilbert curve.  Rows close
 on the curve are close in every dimension; a run of the curve therefore has narrow minimum and
 maximum values in all dimensions at once, and a reader that filters on any of them skips files.
@@ -20,23 +20,33 @@ from hourlyframe.llm.landing import ranked
 
 #: Bits per dimension: 32 quantile steps each.
 BITS = 5
-#: Bytes of a string that place it in its dimension; they keep the strings' order.
-PREFIX_BYTES = 6
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """The dimension as a double that keeps its order; null and NaN come first."""
+def _axis(df: DataFrame, name: str) -> Column:
+    """The dimension as a double that keeps its order, or as it is where it holds strings; null and NaN come first."""
     kind = df.schema[name].dataType
     if isinstance(kind, (NumericType, BooleanType)):
         value = F.col(name).cast("double")
         return F.when(~F.isnan(value), value)
     if kind.typeName() in ("date", "timestamp", "timestamp_ntz"):
         return F.col(name).cast("timestamp").cast("double")
-    prefix = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, PREFIX_BYTES)), 2 * PREFIX_BYTES, "0")
-    return F.conv(prefix, 16, 10).cast("double")
+    return F.col(name)
 
 
-def _step(value: Column, cuts: Sequence[float]) -> Column:
+def _cuts(given: DataFrame, axes: Sequence[str]) -> list[list[float] | list[str]]:
+    """Ascending values that cut each axis into 2**``BITS`` steps with similar numbers of rows."""
+    steps = 1 << BITS
+    numbers = [a for a in axes if isinstance(given.schema[a].dataType, NumericType)]
+    found = dict(zip(numbers, given.approxQuantile(numbers, [i / steps for i in range(1, steps)], 0.005), strict=True)) if numbers else {}
+    for axis in axes:
+        if axis not in found:
+            placed = ranked(given.select(axis).where(F.col(axis).isNotNull()), [axis], "hilbert_strings")
+            ends = placed.where(f"(rank + 1) * {steps} div total > rank * {steps} div total and rank + 1 < total")
+            found[axis] = [r[0] for r in ends.select(axis).collect()]
+    return [sorted(set(found[a])) for a in axes]
+
+
+def _step(value: Column, cuts: Sequence[float] | Sequence[str]) -> Column:
     """How many of the ascending ``cuts`` lie below ``value``, by binary search."""
 
     def search(lo: int, hi: int) -> Column:
@@ -94,11 +104,9 @@ def hilbert_shards(df: DataFrame, dims: Sequence[str], shards: int, key: str) ->
     table gives an empty result; columns already named like an added one are replaced.
     """
     row = F.struct(*[c for c in df.columns if c not in ("curve", "shard", "slot")]).alias("row")
-    given = df.select(row, F.col(key).alias("key"), *[_as_number(df, d).alias(f"axis{i}") for i, d in enumerate(dims)])
+    given = df.select(row, F.col(key).alias("key"), *[_axis(df, d).alias(f"axis{i}") for i, d in enumerate(dims)])
     axes = given.columns[2:]
-    shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    cuts = [sorted(set(c)) for c in given.approxQuantile(axes, shares, 0.005)]
-    cells = F.array(*[_step(F.col(a), c) for a, c in zip(axes, cuts, strict=True)])
+    cells = F.array(*[_step(F.col(a), c) for a, c in zip(axes, _cuts(given, axes), strict=True)])
     placed = given.withColumn("cell", cells).select("row", hilbert_index(F.col("cell"), len(dims)).alias("curve"), "key")
     return ranked(placed, ["curve", "key"], "hilbert_shards").withColumn("shard", F.expr(f"cast(rank * {shards} div total as int)")).select(
         "row.*", "curve", "shard", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}").alias("slot"))

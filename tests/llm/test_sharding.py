@@ -47,3 +47,11 @@ def test_written_shards_have_narrow_ranges_in_every_dimension(spark, tmp_path):
     assert len(spans) == 16
     assert all(r.x <= 40 and r.y <= 40 for r in spans)
     assert sum(r.x * r.y for r in spans) / 16 < 64 * 64 / 8
+
+
+def test_strings_with_a_common_start_shape_the_shards(spark):
+    name = F.format_string("common_crawl_%04d", F.col("id") % 16)
+    df = spark.range(4096).select("id", name.alias("name"), F.floor(F.col("id") / 16).alias("v"))
+    names = hilbert_shards(df, ["name", "v"], 16, "id").groupBy("shard").agg(F.count_distinct("name").alias("n")).collect()
+    assert len(names) == 16
+    assert sum(r.n for r in names) <= 16 * 8  # a filter on one name skips half of the shards or more
