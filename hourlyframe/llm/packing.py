@@ -17,31 +17,34 @@ from hourlyframe.llm.landing import landed
 
 BUCKETS = 16
 BUDGET = 1 << 17
-#: Lengths above 2**FINE share a bar of the histogram with those in the same 2**-FINE part of a power of two.
-FINE = 6
-
-
-def bar(length: Column) -> Column:
-    """The histogram's bar for a length; at most 2**FINE for each power of two."""
-    shift = F.greatest(F.length(F.bin(length)) - (FINE + 1), F.lit(0))
-    return F.struct(shift.alias("shift"), F.call_function("shiftright", length, shift).alias("top"))
-
 
 def optimal_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """The ascending bounds of at most ``buckets`` buckets that pad least; ``lengths`` ascend."""
-    n = len(lengths)
-    below = np.concatenate([[0.0], np.cumsum(counts, dtype=np.float64)])
-    best, choices = np.where(np.arange(n + 1) == 0, 0, np.inf), []
-    for _ in range(min(buckets, n)):  # best[j]: tokens of the j shortest bars in the buckets so far
-        cost = np.full((n + 1, n + 1), np.inf)
-        cost[:, 1:] = best[:, None] + lengths * (below[1:] - below[:, None])
-        cost[np.tril_indices(n + 1)] = np.inf
-        choices.append(cost.argmin(axis=0))
-        best = cost.min(axis=0)
-        best[0] = np.inf
+    # What j lengths pad with the last bucket from i on is, but for a term of j alone, a line in the j-th length
+    # for each i. Later lines are steeper, so those that can be lowest form a hull that is walked only once.
+    lengths, n = lengths.tolist(), len(lengths)
+    below = [0, *accumulate(counts.tolist())]
+    best = [0, *(x * rows for x, rows in zip(lengths, below[1:], strict=True))]  # tokens of the j shortest in the buckets so far
+    choices = [[0] * (n + 1)]
+    for used in range(1, min(buckets, n)):
+        more, choice, hull, low = [0] * (n + 1), [0] * (n + 1), [], 0
+        for j in range(used + 1, n + 1):
+            i, x = j - 1, lengths[j - 1]
+            while len(hull) - low > 1:
+                a, b = hull[-2:]
+                if (best[i] - best[a]) * (below[b] - below[a]) > (best[b] - best[a]) * (below[i] - below[a]):
+                    break
+                hull.pop()
+            hull.append(i)
+            while low + 1 < len(hull) and best[hull[low + 1]] - x * below[hull[low + 1]] <= best[hull[low]] - x * below[hull[low]]:
+                low += 1
+            choice[j] = hull[low]
+            more[j] = best[hull[low]] + x * (below[j] - below[hull[low]])
+        best = more
+        choices.append(choice)
     bounds, at = [], n
     for choice in reversed(choices):
-        bounds.append(int(lengths[at - 1]))
+        bounds.append(lengths[at - 1])
         at = choice[at]
     return bounds[::-1]
 
@@ -74,11 +77,11 @@ def pack(df: DataFrame, key: str, length: Column, buckets: int = BUCKETS, budget
     added = ("tokens", "bucket", "padded", "batch", "place")
     row = F.struct(*[c for c in df.columns if c not in added]).alias("row")
     measured = df.select(row, F.xxhash64(key).alias("mix"), F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("long").alias("tokens"))
-    bars = (measured.groupBy(bar(F.col("tokens"))).agg(F.max("tokens").alias("longest"), F.count("*").alias("n"))
-            .orderBy("longest").toPandas())  # some thousand rows at most
-    bounds = optimal_bounds(bars["longest"].to_numpy(), bars["n"].to_numpy(), buckets) if len(bars) else [0]
-    within = np.searchsorted(bounds, bars["longest"])
-    rows = [int(bars["n"][within == b].sum()) for b in range(len(bounds))]
+    # One row for each different length: at most the square root of twice all tokens, and one more.
+    found = measured.groupBy("tokens").agg(F.count("*").alias("n")).orderBy("tokens").toPandas()
+    bounds = optimal_bounds(found["tokens"].to_numpy(), found["n"].to_numpy(), buckets) if len(found) else [0]
+    within = np.searchsorted(bounds, found["tokens"])
+    rows = [int(found["n"][within == b].sum()) for b in range(len(bounds))]
     room = [max(1, budget // max(b, 1)) for b in bounds]
     first_batch = [0, *accumulate(-(-n // r) for n, r in zip(rows, room, strict=True))]
 

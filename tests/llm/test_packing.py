@@ -43,3 +43,8 @@ def test_batches_keep_to_the_budget_and_hold_every_row(spark):
 
 def test_no_rows(spark):
     assert pack(spark.createDataFrame([], "id long, n int"), "id", F.col("n")).count() == 0
+
+
+def test_close_lengths_get_buckets_of_their_own_where_that_pads_less(spark):
+    df = spark.range(103).select("id", F.when(F.col("id") < 100, 1000).otherwise(1007).alias("n"))
+    assert pack(df, "id", F.col("n"), 2).where("padded != tokens").count() == 0
