@@ -101,6 +101,14 @@ def _lists(values: np.ndarray, bounds: list[int], kind: pa.DataType) -> pa.ListA
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
 
 
+def _id_lists(tokens: pa.ListArray) -> Iterator[list[int] | None]:
+    """The arrays of ids, null ones as None and null ids as -1."""
+    ids = tokens.values.fill_null(-1).to_numpy(zero_copy_only=False)
+    bounds = tokens.offsets.to_pylist()
+    for valid, a, b in zip(tokens.is_valid().to_pylist(), bounds, bounds[1:], strict=False):
+        yield ids[a:b].tolist() if valid else None
+
+
 def token_ids(text: Column, ranks_path: str, spark: SparkSession) -> Column:
     """The array of a text's token ids, without special tokens, whose strings in a text are ordinary text.
 
@@ -135,7 +143,7 @@ def token_places(text: Column, ids: Column, ranks_path: str, spark: SparkSession
     def locate(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, tokens in columns:
             out = []
-            for t, i in zip(texts.to_pylist(), tokens.to_pylist(), strict=True):
+            for t, i in zip(texts.to_pylist(), _id_lists(tokens), strict=True):
                 starts, ends = character_places((t or "").encode(), np.array([len(shared.value[x]) for x in i or ()], np.int64))
                 out.append([{"start": a, "end": b} for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
             yield pa.array(out, result)
@@ -153,11 +161,8 @@ def decoded_bytes(ids: Column, ranks_path: str, spark: SparkSession) -> Column:
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = shared.value
         for tokens in columns:
-            out = []
-            for i in tokens:
-                parts = [table.get(x) for x in i.as_py()] if i.is_valid else [None]
-                out.append(None if None in parts else b"".join(parts))
-            yield pa.array(out, pa.binary())
+            parts = ([None] if i is None else list(map(table.get, i)) for i in _id_lists(tokens))
+            yield pa.array([None if None in p else b"".join(p) for p in parts], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)
 
@@ -173,7 +178,7 @@ def token_texts(ids: Column, ranks_path: str, spark: SparkSession) -> Column:
     def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for tokens in columns:
             out = []
-            for i in tokens.to_pylist():
+            for i in _id_lists(tokens):
                 reader = codecs.getincrementaldecoder("utf-8")("replace")
                 texts = [reader.decode(shared.value.get(x, b"\xff")) for x in i or ()]
                 if texts:
