@@ -4,7 +4,8 @@ A page is read as a stream of parser events and cut into lines, one for each blo
 below elements that never hold the article (menus, forms, scripts, adverts, reader comments ...) are
 marked as such by tag or role.  Every line has a ratio of text to tags; the ratios are smoothed with a
 Gaussian and those above a threshold form the content cluster.  A class or id that names such an element
-marks it too, unless the cluster shows that it holds the article or a part of it.  The region is the
+marks it too, and so does a form, unless the cluster shows that it holds the article or a part of it.
+Inline elements never end a line, whatever their names.  The region is the
 smallest element that holds the whole cluster, and all its lines that aren't marked are returned, short
 ones too.
 """
@@ -25,7 +26,7 @@ footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol opt
 thead title tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of the article; a header only is if it stands outside one.
-APART = frozenset("""aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template
+APART = frozenset("""aside audio button canvas dialog footer head iframe menu nav noscript object script select style svg template
 textarea title video""".split())
 REGIONS = frozenset("article body div main section table td".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -36,6 +37,9 @@ responses share sharing sidebar signup social sponsor sponsored subscribe toolba
 #: Those of elements with running text of their own, which ratios can't tell from an article.
 PROSE = frozenset("""comment comments consent cookie cookies disqus gdpr newsletter popup replies respond responses signup
 subscribe""".split())
+#: Words that stand beside those in the name of such an element; inside an article, others make the name a topic (comments-on-method).
+STRUCTURE = frozenset("""area block body box container content count entry first group holder inner item last list main meta odd outer page
+panel post reader section text thread title top user view widget wrap wrapper""".split())
 #: Their class or id often repeats their own words.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORDS = re.compile("[a-z]+")
@@ -58,19 +62,23 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = [("page", 0, False)]
         self.lines: list[tuple[str, int, int, bool]] = []
         self.parts: list[str] = []
+        self.owners: list[int] = []
         self.tags = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            _, element, apart = self.open[-1]
+            element, apart = next((element, apart) for tag, element, apart in reversed(self.open) if tag in BLOCKS or tag == "page")
+            if element not in self.owners:  # all of it is in inline elements with a label
+                element = self.owners[0]
             self.lines.append((text, self.tags, element, apart))
             self.tags = 0
         self.parts.clear()
+        self.owners.clear()
 
     def _is_apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in APART or tag == "header" and not any(name in ("article", "main") for name, *_ in self.open):
             return True
-        return self._plain(tag) and (dict(attrs).get("role") or "").lower() in ROLES
+        return tag in BLOCKS and self._plain(tag) and (dict(attrs).get("role") or "").lower() in ROLES
 
     def _plain(self, tag: str) -> bool:
         """Whether its attributes can mark the element; those of the page and of the outermost article can't."""
@@ -79,7 +87,13 @@ class _Lines(HTMLParser):
     def _labels(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
         if tag in HEADINGS or not self._plain(tag):
             return frozenset()
-        return LABELS.intersection(_WORDS.findall(" ".join((v or "").lower() for k, v in attrs if k in ("class", "id"))))
+        inside = any(name in ("article", "main") for name, *_ in self.open)
+        labels = {"form"} if tag == "form" else set()
+        for name in " ".join((v or "").lower() for k, v in attrs if k in ("class", "id")).split():
+            words = _WORDS.findall(name)
+            topic = inside and any(len(w) > 3 and w not in LABELS and w not in STRUCTURE for w in words)
+            labels.update(w for w in words if w in LABELS and not (topic and w in PROSE))
+        return frozenset(labels)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -90,8 +104,6 @@ class _Lines(HTMLParser):
         apart = self._is_apart(tag, attrs)
         labels = self._labels(tag, attrs)
         if apart or labels or tag in REGIONS:
-            if tag not in BLOCKS and self.parts:
-                self.end_line()
             self.elements.append((self.open[-1][1], tag, labels))
             self.open.append((tag, len(self.elements) - 1, apart or self.open[-1][2]))
 
@@ -103,13 +115,17 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         depth = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
-        if tag in BLOCKS or depth:
+        if tag in BLOCKS or any(name in BLOCKS for name, *_ in self.open[depth:] if depth):
             self.end_line()
         if depth:
             del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
-        self.parts.append(data)
+        tag, element, _ = self.open[-1]
+        if tag not in APART or tag in BLOCKS:  # a script or button inside a sentence leaves no trace
+            self.parts.append(data)
+            if data.strip():
+                self.owners.append(element)
 
 
 def _cluster(parser: _Lines) -> np.ndarray:
@@ -197,7 +213,8 @@ def _article(parser: _Lines) -> np.ndarray:
     free = ~_marked(parser, overruled)[0][at]
     region = _below(parser, _region(parser, cluster & free if (cluster & free).any() else cluster))
     # parts of the article whose label only sounds like something else
-    overruled |= ~prose & region & (held > MOST * _held(parser, ~apart))
+    form = np.array(["form" in labels for *_, labels in parser.elements])
+    overruled |= ~prose & ~form & region & (held > MOST * _held(parser, ~apart))
     return region[at] & ~apart & ~_marked(parser, overruled)[0][at]
 
 

@@ -52,6 +52,25 @@ def test_parts_of_an_article_stay_whatever_their_labels_sound_like():
     assert main_text(PAGE % body) == f"{long} Social impact {long} Related work {long}"
 
 
+def test_a_page_inside_one_form():
+    article = f"<h1>Head</h1><p>{LONG}</p><form class=signup><p>Your address</p><input name=a></form><p>End.</p>"
+    for tag in ("div", "article"):
+        page = f"<form id=aspnetForm><input type=hidden name=state><nav>Menu</nav><{tag}>{article}</{tag}><footer>&copy;</footer></form>"
+        assert main_text(page) == f"Head {LONG.strip()} End."
+
+
+def test_inline_elements_never_cut_a_sentence():
+    body = ("<article><p>%s</p><p>It is un<span class='notice'>believ</span>able, <a class=popup href=x>see</a> <em id=comment-1>this</em>"
+            "<script>x()</script>.</p><p><a class=share>Tweet</a> <a class=share>Post</a></p></article>")
+    assert main_text(PAGE % (body % LONG)) == f"{LONG.strip()} It is unbelievable, see this."
+
+
+def test_a_topic_is_no_list_of_comments():
+    topic = f"<section id=comments-on-method><h2>Comments on method</h2><p>{LONG}</p></section>"
+    readers = f"<div class='comments-area wp-comments'><div class=comment-body>{LONG}</div></div>"
+    assert main_text(PAGE % f"<article><p>{LONG}</p>{topic}{readers}</article>") == f"{LONG.strip()} Comments on method {LONG.strip()}"
+
+
 def test_the_region_holds_the_whole_cluster():
     body = f"<div><div class=a><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><div class=b><p>{LONG}</p></div></div>"
     assert main_text(PAGE % body) == " ".join([LONG.strip()] * 5)
