@@ -25,11 +25,11 @@ EDITS = 0.2
 RUN = 3
 #: Places in a sample, share of places that agree after the most edits allowed, and the recall aimed at.
 PLACES = 3
-AGREE = 0.4
+AGREE = 0.3
 RECALL = 0.99
 SAMPLES = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREE**PLACES))
 #: Walks, among which the samples are divided, and steps for each word.
-WALKS = 2
+WALKS = 6
 STEPS = 3
 #: Windows embedded at once, bytes of text read at once, and bytes of items that one pass looks for.
 WINDOWS = 1 << 13
@@ -130,11 +130,22 @@ class Items:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.runs >> np.uint64(44)] = True
         shares = np.random.default_rng(5).random((WALKS, -(-SAMPLES // WALKS), PLACES))
-        self.sampled = (shares[None] * STEPS * self.sizes[:, None, None, None]).astype(np.int64)
         steps = STEPS * int(self.sizes.max(initial=0))
         walks = [walk(words, bounds[:-1], bounds[:-1], bounds[1:], steps, seed) if len(words) else None for seed in range(WALKS)]
+        # Only steps at which the item's own walk is still inside it say anything.
+        inside = np.stack([(w != 0).sum(axis=0) for w in walks]) if len(words) else np.zeros((WALKS, len(self.sizes)), np.int64)
+        self.sampled = (shares * inside.T[:, :, None, None]).astype(np.int64)
         self.walked = [w[self.sampled[:, i], np.arange(len(self.sizes))[:, None, None]] if len(words) else None for i, w in enumerate(walks)]
 
+    def alike(self, words: np.ndarray, item: np.ndarray, start: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Which windows, from ``start`` in the texts between ``low`` and ``high``, agree with their item in some sample."""
+        out = np.zeros(len(item), bool)
+        for seed in range(WALKS):
+            walked = walk(words, start, np.maximum(low, start), np.minimum(high, start + self.sizes[item]), STEPS * int(self.sizes[item].max()), seed)
+            there = walked[self.sampled[item, seed], np.arange(len(item))[:, None, None]]
+            out |= (there == self.walked[seed][item]).all(axis=2).any(axis=1)
+        return out
+
     def find(self, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
         """For each text, (place of the item in ``ids``, edits, first word of the window) of every item in it."""
         words, bounds = word_hashes(texts)
@@ -153,11 +164,7 @@ class Items:
         for i in range(0, windows.shape[1], WINDOWS):
             text, item, start = windows[:, i:i + WINDOWS]
             low, high = bounds[text], bounds[text + 1]
-            alike = np.zeros(len(text), bool)
-            for seed in range(WALKS):
-                walked = walk(words, start, np.maximum(low, start), np.minimum(high, start + self.sizes[item]), STEPS * int(self.sizes[item].max()), seed)
-                there = walked[self.sampled[item, seed], np.arange(len(item))[:, None, None]]
-                alike |= (there == self.walked[seed][item]).all(axis=2).any(axis=1)
+            alike = self.alike(words, item, start, low, high)
             for t, n, s, a, b in zip(*(x[alike].tolist() for x in (text, item, start, low, high)), strict=True):
                 size, most = int(self.sizes[n]), int(self.edits[n])
                 if found[t].get(n, (size, 0))[0] == 0:

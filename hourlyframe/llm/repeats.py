@@ -19,6 +19,7 @@ is not gathered in one task: its strings are counted by hash, spread over all of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from hourlyframe.llm.landing import landed
 LENGTH = 400
 SHALLOW = 16
 CROWD = 4096
+#: A segment that more than this share of all segments equals is told to every task; there can't be more than its inverse.
+HOT = 1 / (1 << 13)
 #: Rows sorted together; a larger group of segments is never split.
 CHUNK = 20_000
 
@@ -244,10 +247,13 @@ def repeated_spans(df: DataFrame, text: str, length: int = LENGTH, crowd: int =
     again = strings.groupBy("high", "low").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     counted = strings.where("copies = 1").join(again, ["high", "low"], "left_semi").select(*KEY, "first", F.col("first").alias("last"))
 
-    repeated = kinds.where("copies > 1").select("gram", "content")
-    whole = (shared.where("not mixed").select(*KEY, "first", "last")
-             .union(shared.where("mixed").join(repeated, ["gram", "content"], "left_semi").select(*KEY, "first", "last")))
-    every = whole.union(sorted_).union(counted).distinct()
+    mixed, hot = shared.where("mixed"), F.col("copies") > HOT * shared.count()
+    frequent = F.broadcast(kinds.where(hot & (F.col("copies") > 1)).select("gram", "content"))
+    repeated = kinds.where(~hot & (F.col("copies") > 1)).select("gram", "content")
+    content_key = ["gram", "content"]
+    whole = [shared.where("not mixed"), mixed.join(frequent, content_key, "left_semi"),
+             mixed.join(frequent, content_key, "left_anti").join(repeated, content_key, "left_semi")]
+    every = reduce(DataFrame.union, [w.select(*KEY, "first", "last") for w in whole]).union(sorted_).union(counted).distinct()
     return every.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,20 @@ def test_recall_at_the_most_edits_and_no_false_reports(size):
         assert all(slow_edits(items[n], t) <= edits <= allowed_edits(size) for n, edits, _ in f)
 
 
+@pytest.mark.parametrize(("size", "most"), [(30, 0.1), (80, 0.02)])
+def test_few_windows_that_only_share_a_run_pass_the_walks(size, most):
+    rng = random.Random(size)
+    items = [[f"w{rng.randrange(5000)}" for _ in range(size)] for _ in range(300)]
+    windows = []
+    for item in items:
+        at = rng.randrange(size - 2)
+        other = [f"w{rng.randrange(5000)}" for _ in range(size)]
+        windows.append(" ".join(other[:at] + item[at:at + 3] + other[at + 3:]).encode())
+    words, bounds = word_hashes(windows)
+    known = Items(list(range(300)), [" ".join(i).encode() for i in items])
+    assert known.alike(words, np.arange(300), bounds[:-1], bounds[:-1], bounds[1:]).mean() <= most
+
+
 def test_tables_with_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     items = spark.createDataFrame([(1, item), (1, item), (None, "alpha beta gamma"), (2, None), (3, ""), (4, "one"), (5, "one  two")], "item_id long, text string")
