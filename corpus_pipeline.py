@@ -4,7 +4,7 @@ Each stage takes the documents that the one before it left and returns those tha
 
 1. language: texts that are in no language, for want of letters, go;
 2. near_duplicates: of every group of nearly equal documents, the one with the smallest id stays;
-3. repeats: passages of 400 bytes and more that occur more than once are cut out of the texts;
+3. repeats: passages of 250 bytes and more, about 50 words, that occur more than once are cut out of the texts;
 4. decontamination: documents that hold an item of the benchmark go;
 5. packing: what is left is put into batches of texts of similar length.
 """
@@ -22,6 +22,10 @@ from hourlyframe.llm.repeats import cut_repeats
 from hourlyframe.llm.simhash import one_of_each_group
 
 
+#: Bytes of a passage that may not occur twice; nearly all runs of 50 words have as many.
+PASSAGE = 250
+
+
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in some language; learns from the documents' own labels.
 
@@ -44,7 +48,7 @@ def repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A text that consists of such passages is left empty and a null one null; n_chars is that of the new text.
     """
-    cut = cut_repeats(docs, "text")
+    cut = cut_repeats(docs, "text", PASSAGE)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
