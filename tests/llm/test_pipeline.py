@@ -49,6 +49,20 @@ def test_each_stage_decides_what_it_says(spark, corpus):
     assert ids(stages["decontamination"](spark, docs, folder)) == [i for i in everyone if i != 126]
 
 
+def test_passages_of_just_over_fifty_words_are_cut(spark, corpus):
+    folder, texts, _ = corpus
+    rng = random.Random(2)
+
+    def prose(n):
+        return " ".join("".join(rng.choice("aeiourstn") for _ in range(rng.randrange(1, 10))) for _ in range(n))
+
+    passage = prose(51)
+    assert 250 < len(passage) < 400
+    rows = [(i, f"{a}\n{passage}\n{b}", None, None, 0, None, None) for i, (a, b) in enumerate([(prose(60), prose(70)), (prose(80), prose(50))])]
+    cut = dict(corpus_pipeline.STAGES)["repeats"](spark, spark.createDataFrame(rows, SCHEMA), folder).collect()
+    assert sorted(r.text for r in cut) == sorted(t.replace(f"\n{passage}\n", "") for _, t, *_ in rows)
+
+
 def test_all_stages_and_an_empty_table(spark, corpus, tmp_path):
     folder, texts, _ = corpus
     out = corpus_pipeline.run(spark, folder).collect()
