@@ -20,17 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-
-def last_number(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
-    """The greatest n, below ``before`` if given, whose subfolder ``<name>=<n>`` was written in full."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    p = path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    names = [(st.getPath(), st.getPath().getName()) for st in fs.listStatus(p)]
-    done = [int(name.split("=")[1]) for at, name in names if "=" in name and fs.exists(path(at, "_SUCCESS"))]
-    return max((n for n in done if before is None or n < before), default=None)
+from hourlyframe.plans.workspace import last_number
 
 
 def append_batch(table: str, rows: DataFrame, keys: Sequence[str], batch: int, touched: DataFrame | None = None) -> DataFrame:

@@ -3,17 +3,21 @@ reruns, and the incremental form ending where the whole job ends."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import plain
 import pytest
 from compare import norm, table_set
 from pyspark.sql import functions as F
 
+from hourlyframe.operators import requests as R
 from hourlyframe.plans import extract as X
-from hourlyframe.plans.incremental import read_incremental, run_incremental
-from hourlyframe.sources.tables import read_catalog, read_payloads, read_request_docs
+from hourlyframe.plans import incremental
+from hourlyframe.plans.incremental import bucket_of, read_incremental, run_incremental
+from hourlyframe.sources.tables import load_catalog, read_catalog, read_payloads, read_request_docs
 
 
 def _inputs(spark, sf_dir):
@@ -111,6 +115,41 @@ def test_incremental_runs_end_where_the_whole_job_ends(spark, odd_run):
     assert _rows(run_incremental(spark, docs, payloads, catalog, inc)) == _rows(final)
 
 
+def _files(folder):
+    """Data files by bucket, with the time of their last change."""
+    found = {}
+    for path in Path(folder).glob("bucket=*/*.parquet"):
+        found.setdefault(path.parent.name, set()).add((path.name, path.stat().st_mtime_ns))
+    return found
+
+
+def test_a_batch_reads_and_rewrites_only_the_buckets_it_touches(spark, odd_run, tmp_path):
+    sf_dir, _, _ = odd_run
+    docs, payloads, catalog = _inputs(spark, sf_dir)
+    one = R.request_scan(docs, load_catalog(catalog)).orderBy("request_id", "doc_id").first()
+    inc, last = str(tmp_path / "inc"), docs.where(F.col("doc_id") == one.doc_id)
+    run_incremental(spark, docs.where(F.col("doc_id") != one.doc_id), payloads, catalog, inc)
+    before = {n: _files(f"{inc}/{n}") for n in X.ALL_OUTPUTS}
+    run_incremental(spark, last, payloads, catalog, inc)
+    own = spark.createDataFrame([(one.request_id,)], "request_id long").select(bucket_of()).first().bucket
+    for n in X.ALL_OUTPUTS:
+        after = _files(f"{inc}/{n}")
+        assert {b for b in after if after[b] != before[n].get(b)} == {f"bucket={own}"}, n
+    plan = incremental._held(spark, inc, "calls", 1, [own])._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = %d\)" % own, plan)
+
+
+def test_a_batch_stopped_while_it_replaces_buckets_is_finished(spark, odd_run, tmp_path, monkeypatch):
+    sf_dir, out, _ = odd_run
+    inputs, inc = _inputs(spark, sf_dir), str(tmp_path / "inc")
+    run_incremental(spark, *inputs, inc, batches=2, stop_after=1)
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_replace", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run_incremental(spark, *inputs, inc)
+    assert _rows(run_incremental(spark, *inputs, inc)) == _rows(spark.read.parquet(f"{out}/status"))
+
+
 def test_results_equal_a_plain_reading(spark, odd_run):
     sf_dir, out, _ = odd_run
     docs = [r.asDict() for r in spark.read.parquet(f"{sf_dir}/request_docs.parquet").collect()]
