@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from compare import assert_same_rows, table_set
 
-from hourlyframe.plans import jobs
+from hourlyframe.plans import jobs, site_jobs
 from hourlyframe.plans.oracle import oracle_queries
 
 # Query name -> the job computing it.
@@ -17,6 +17,10 @@ JOBS = {
     "site_monthly_precipitation": jobs.site_monthly_precipitation,
     "site_month_anomaly": jobs.site_month_anomaly,
     "hourly_gaps": jobs.hourly_gaps,
+    "site_hourly_archive": site_jobs.site_hourly_archive,
+    "asof_fill": site_jobs.gaps_filled,
+    "wind_direction_mean": site_jobs.wind_direction_mean,
+    "wettest_day_window": site_jobs.wettest_day_window,
     "day_coverage": jobs.basic_day_coverage,
     "series_extent": jobs.basic_series_extent,
     "rollup_layout": jobs.layout_of_rollups,
