@@ -109,7 +109,7 @@ def decode(payloads: DataFrame, catalog: Catalog, keep_arrays: bool = False) ->
     Adds ``status`` and ``n_times`` (length of hourly.time for ok, ragged and
     bad_time).  With ``keep_arrays``, adds ``__time`` (array<string>) and one
     ``__arr_<variable>`` (array<double>) per catalog variable, null for
-    variables outside the row's group.
+    variables outside the row's group; and ``__units``, the texts of the answer's hourly_units by variable.
     """
     df = with_json(payloads, "body", "__v")
     hourly = F.expr("try_variant_get(__v, '$.hourly', 'map<string, variant>')")
@@ -149,6 +149,9 @@ def decode(payloads: DataFrame, catalog: Catalog, keep_arrays: bool = False) ->
         for x in catalog.all_variables:
             arr = F.expr(f"try_variant_get(__v, '{_var_path(x)}', 'array<double>')")
             df = df.withColumn(f"__arr_{x}", F.when(F.col("group_name") == group_of[x], arr))
+        units = F.expr("try_variant_get(__v, '$.hourly_units', 'map<string, variant>')")
+        df = df.withColumn("__units", F.transform_values(units, lambda _, u: F.when(
+            F.schema_of_variant(u) == "STRING", F.try_variant_get(u, "$", "string"))))
         return df.drop("__v", "__v_fault")
     return df.drop("__v", "__v_fault", "__time")
 
@@ -181,17 +184,41 @@ def explode_hours(decoded: DataFrame, catalog: Catalog, carry: Sequence[str] = (
     )
 
 
-def explode_long(hours: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per (request, group, idx, variable of the group) from wide hours."""
+def explode_long(hours: DataFrame, catalog: Catalog, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per (request, group, idx, variable of the group) from wide hours; ``carry`` columns come last."""
     branches = None
     for g in catalog.names:
         arr = F.array(*[F.struct(F.lit(x).alias("variable"), F.col(x).alias("value"))
                         for x in catalog.variables(g)])
         branches = (F.when(F.col("group_name") == g, arr) if branches is None
                     else branches.when(F.col("group_name") == g, arr))
-    return hours.select("request_id", "group_name", "idx", "time",
+    return hours.select("request_id", "group_name", "idx", "time", *carry,
                         F.inline(branches)).select(
-        "request_id", "group_name", "idx", "variable", "time", "value")
+        "request_id", "group_name", "idx", "variable", "time", "value", *carry)
+
+
+#: Variables that the archive may report in another unit than the documented one: reported unit, documented unit, factor, divisor.
+CONVERSIONS = {
+    "wind_speed_10m": ("km/h", "m/s", 1.0, 3.6),
+    "snowfall": ("cm", "mm", 10.0, 1.0),
+    "soil_moisture_0_1cm": ("m³/m³", "%", 100.0, 1.0),
+}
+
+
+def in_documented_units(rows: DataFrame) -> DataFrame:
+    """Long rows with ``unit`` and ``converted``, their values in the documented unit where another one was reported.
+
+    ``rows`` carry ``__units``.  Only the units named in ``CONVERSIONS`` are converted, and no value is rounded.
+    """
+    told = F.element_at("__units", F.col("variable"))
+    value, unit, converted = F.col("value"), told, F.lit(False)
+    for variable, (reported, documented, factor, divisor) in CONVERSIONS.items():
+        here = (F.col("variable") == variable) & told.eqNullSafe(F.lit(reported))
+        value = F.when(here, F.col("value") * factor / divisor).otherwise(value)
+        unit = F.when(here, documented).otherwise(unit)
+        converted = converted | here
+    return rows.select(*[c for c in rows.columns if c not in ("value", "__units")], value.alias("value"), unit.alias("unit"),
+                       converted.alias("converted"))
 
 
 def group_table(hours: DataFrame, catalog: Catalog, group: str) -> DataFrame:

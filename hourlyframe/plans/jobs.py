@@ -292,6 +292,14 @@ def payload_rows(spark: SparkSession, root: str) -> DataFrame:
     return P.explode_long(_delivered_hours(spark, root), _catalog(spark, root))
 
 
+def readings_in_documented_units(spark: SparkSession, root: str) -> DataFrame:
+    """``payload_rows`` with units, those that the archive reports otherwise than documented converted."""
+    catalog = _catalog(spark, root)
+    decoded = _decoded(spark, root, run_folder(spark, "readings_in_documented_units"), arrays=True)
+    hours = P.explode_hours(decoded.where(F.col("status") == "ok"), catalog, carry=("__units",))
+    return P.in_documented_units(P.explode_long(hours, catalog, carry=("__units",)))
+
+
 def payload_times(spark: SparkSession, root: str) -> DataFrame:
     """Time text of delivered payloads and the local timestamps it names."""
     return _delivered_hours(spark, root).select("request_id", "group_name", "idx", "time_text", "time")

@@ -222,3 +222,29 @@ def hourly_stream_align(spark: SparkSession, root: str, out: str | None = None,
     run(streams.writeStream.foreachBatch(sink), f"{out}/_checkpoints/aligned")
     schema = ", ".join(["request_id bigint", "time timestamp_ntz", *[f"{v} double" for v in cat.all_variables]])
     return read_current(spark, aligned_t, schema, keys)
+
+
+def overdue_calls_stream(spark: SparkSession, root: str, out: str | None = None, files_per_trigger: int | None = None, days: int = 30) -> DataFrame:
+    """Planned calls without an answer for so many days after their request landed, late answers noted.
+
+    The streams keep three small tables: current requests, each group's earliest answer, and the latest landing,
+    which is the clock.  Rows can arrive in any order.  A call is judged when the report is read, so it
+    becomes overdue as soon as anything lands after its time, and gets its ``answered_at`` with a late answer.
+    """
+    out = out or run_folder(spark, "overdue_calls_stream")
+    catalog = read_catalog(spark, root)
+    requests = request_stream_upsert(spark, root, out, files_per_trigger)
+    landings = _docs_stream(spark, root, files_per_trigger).groupBy(F.lit("request_docs").alias("source")).agg(F.max("landed_at").alias("latest"))
+    keep_keys_current(landings, f"{out}/clock", ["source"], f"{out}/_checkpoints/clock")
+    calls, key = _payload_stream(spark, root, files_per_trigger), ["request_id", "group_name"]
+    answers = calls.groupBy(*key).agg(F.min(F.when(F.col("error").isNull(), F.col("fetched_at"))).alias("answered_at"), F.max("fetched_at").alias("latest"))
+    keep_keys_current(answers, f"{out}/answers", key, f"{out}/_checkpoints/answers")
+
+    answered = read_current(spark, f"{out}/answers", "request_id bigint, group_name string, answered_at timestamp, latest timestamp", key)
+    clock = read_current(spark, f"{out}/clock", "source string, latest timestamp", ["source"])
+    now = clock.select("latest").union(answered.select("latest")).agg(F.max("latest")).first()[0]
+    valid = R.validate(requests).where("valid")
+    due = valid.select("request_id", (F.col("landed_at") + F.make_dt_interval(hours=F.lit(24 * days))).alias("due_at"))
+    planned = R.active_groups(valid, catalog).select(*key).distinct().join(due, "request_id").join(answered.drop("latest"), key, "left")
+    late = F.col("answered_at").isNull() | (F.col("answered_at") > F.col("due_at"))
+    return planned.where(late & (F.col("due_at") < F.lit(now).cast("timestamp"))).select(*key, "due_at", "answered_at")

@@ -49,6 +49,23 @@ def test_an_answer_is_the_whole_body(spark, catalog):
     assert {r.call_id: r.status for r in found} == dict(enumerate(bodies.values()))
 
 
+def test_readings_in_documented_units(spark, tmp_path, catalog):
+    def body(units, **values):
+        return json.dumps({"hourly_units": units, "hourly": {"time": ["2024-01-01T00:00", "2024-01-01T01:00"], **values}})
+
+    rows = [(1, 1, "basic_weather", body({"rain": "mm", "snowfall": "cm"}, rain=[1, None], snowfall=[0.7, None])),
+            (2, 2, "basic_weather", body({"rain": 5, "snowfall": "CM"}, rain=[1, 2], snowfall=[3, 4])),
+            (3, 3, "soil", body(None, soil_moisture_0_1cm=[0.1, 0.2])), (4, 4, "soil", body({"soil_moisture_0_1cm": "m³/m³"}, soil_moisture_0_1cm=[0.25, 0]))]
+    _land(spark, tmp_path, "payloads", [(c, r, g, T, None, b) for c, r, g, b in rows], PAYLOADS_SCHEMA)
+    catalog.write.parquet(f"{tmp_path}/group_catalog.parquet")
+    got = {(r.request_id, r.variable, r.idx): (r.value, r.unit, r.converted) for r in jobs.readings_in_documented_units(spark, str(tmp_path)).collect()}
+    assert got == {
+        (1, "rain", 0): (1.0, "mm", False), (1, "rain", 1): (None, "mm", False), (1, "snowfall", 0): (7.0, "mm", True), (1, "snowfall", 1): (None, "mm", True),
+        (2, "rain", 0): (1.0, None, False), (2, "rain", 1): (2.0, None, False), (2, "snowfall", 0): (3.0, "CM", False), (2, "snowfall", 1): (4.0, "CM", False),
+        (3, "soil_moisture_0_1cm", 0): (0.1, None, False), (3, "soil_moisture_0_1cm", 1): (0.2, None, False),
+        (4, "soil_moisture_0_1cm", 0): (25.0, "%", True), (4, "soil_moisture_0_1cm", 1): (0.0, "%", True)}
+
+
 def test_totals_keep_small_and_large_readings(spark):
     rows = [(1, T, 0.1250004), (1, T, 0.1250004), (2, T, 3e13), (2, T, 1e13), (3, T, 0.1), (3, T, 0.15)]
     out = rollup_long(spark.createDataFrame(rows, "request_id long, time timestamp_ntz, x double"), "daily_summary").collect()

@@ -8,6 +8,7 @@ batch job over the whole table.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from collections import Counter
 
@@ -58,3 +59,28 @@ def test_stream_equals_batch_after_restart(spark, data_dir, name):
     expected = batch_job(spark, root)
     assert final.columns == expected.columns
     assert _rows(final) == _rows(expected)
+
+
+def test_overdue_calls_after_a_restart(spark, data_dir):
+    src = table_set(data_dir, "odd")
+    root, out = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    spark.read.parquet(f"{src}/group_catalog.parquet").write.parquet(f"{root}/group_catalog.parquet")
+    for wave in (0, 1):
+        for t in ("request_docs", "payloads"):
+            _land(spark, src, root, t, wave)
+        found = streams.overdue_calls_stream(spark, root, out=out, days=3)
+        landed = {r.request_id: r.landed_at for r in jobs.requests_current(spark, root).collect()}
+        calls = spark.read.parquet(f"{root}/payloads.parquet").collect()
+        answers = {}
+        for c in calls:
+            if c.error is None:
+                key = c.request_id, c.group_name
+                answers[key] = min(answers.get(key, c.fetched_at), c.fetched_at)
+        now = max(r.landed_at for r in spark.read.parquet(f"{root}/request_docs.parquet").collect())
+        now = max(now, max(c.fetched_at for c in calls))
+        want = Counter()
+        for r in jobs.requests_active_groups(spark, root).collect():
+            due, answer = landed[r.request_id] + dt.timedelta(days=3), answers.get((r.request_id, r.group_name))
+            if due < now and (answer is None or answer > due):
+                want[r.request_id, r.group_name, due, answer] += 1
+        assert Counter(map(tuple, found.collect())) == want and want
