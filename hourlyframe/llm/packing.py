@@ -7,6 +7,7 @@ texts in random order form batches that hold a given number of tokens, padding i
 
 from __future__ import annotations
 
+from array import array
 from itertools import accumulate
 
 import numpy as np
@@ -18,16 +19,18 @@ from hourlyframe.llm.landing import landed
 BUCKETS = 16
 BUDGET = 1 << 17
 
+
 def optimal_bounds(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """The ascending bounds of at most ``buckets`` buckets that pad least; ``lengths`` ascend."""
     # What j lengths pad with the last bucket from i on is, but for a term of j alone, a line in the j-th length
     # for each i. Later lines are steeper, so those that can be lowest form a hull that is walked only once.
-    lengths, n = lengths.tolist(), len(lengths)
-    below = [0, *accumulate(counts.tolist())]
+    # Arrays of plain numbers, but for totals, which may pass 64 bits: a million lengths take less than 200 MB.
+    lengths, n = array("q", lengths.astype(np.int64).tobytes()), len(lengths)
+    below = array("q", accumulate(counts.tolist(), initial=0))
     best = [0, *(x * rows for x, rows in zip(lengths, below[1:], strict=True))]  # tokens of the j shortest in the buckets so far
-    choices = [[0] * (n + 1)]
+    choices = [array("i", bytes(4 * (n + 1)))]
     for used in range(1, min(buckets, n)):
-        more, choice, hull, low = [0] * (n + 1), [0] * (n + 1), [], 0
+        more, choice, hull, low = [0] * (n + 1), array("i", bytes(4 * (n + 1))), array("i"), 0
         for j in range(used + 1, n + 1):
             i, x = j - 1, lengths[j - 1]
             while len(hull) - low > 1:

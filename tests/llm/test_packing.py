@@ -1,5 +1,6 @@
 """Length buckets against all choices of bounds, and batches of made-up tables."""
 
+import tracemalloc
 from collections import defaultdict
 from itertools import combinations
 
@@ -23,6 +24,17 @@ def test_no_other_bounds_pad_less(buckets):
     assert len(bounds) <= buckets and tokens(bounds, lengths, counts) == min(tokens(c, lengths, counts) for c in some)
 
 
+def test_memory_for_very_many_lengths():
+    n = 100_000
+    lengths, counts = np.arange(n) * 3 + 1, np.full(n, 2)
+    tracemalloc.start()
+    bounds = optimal_bounds(lengths, counts, 16)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(bounds) == 16 and bounds[-1] == lengths[-1]
+    assert peak < 200 * n  # bytes for each length, whatever their number
+
+
 def test_batches_keep_to_the_budget_and_hold_every_row(spark):
     rng = np.random.default_rng(3)
     lengths = [int(n) for n in rng.lognormal(4, 1.5, 3000)] + [0, None, 500_000] + [77] * 40
