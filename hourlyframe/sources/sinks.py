@@ -91,7 +91,7 @@ def export(df: DataFrame, path: str, daily: bool = False, fmt: str = "csv",
     the schema to read the written dataset back with.
     """
     if fmt not in FORMATS:
-        raise ValueError(f"Unsupported format: {fmt}")
+        raise ValueError(f"no writer for {fmt!r}; choose one of {', '.join(FORMATS)}")
     if daily:
         df = rollup(df, "daily_summary", keys=keys, time_col=time_col)
     if fmt == "csv":
