@@ -179,7 +179,9 @@ def benchmark_matches(text: Column, items: DataFrame, item_id: str, item_text: s
     """An array of (item, edits, word) for each text: the items in it, their edited words, and where the window starts.
 
     Items of fewer than ``RUN`` words, null and empty ones are in no text, and a null text holds none;
-    items of fewer than seven words have to occur unchanged.  Equal items are each reported.  ``items`` is read
+    items of fewer than seven words have to occur unchanged.  Equal items are each reported.
+    Of windows with equally few edits the first counts, and texts of any length are searched whole.  Without items the
+    array is empty.  ``items`` is read
     a part at a time, each of at most ``ITEM_BYTES`` or a single item.
     """
     result = "array<struct<item: long, edits: int, word: long>>"

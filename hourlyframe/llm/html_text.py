@@ -235,7 +235,8 @@ def main_text(html: str | None) -> str:
 def with_main_text(df: DataFrame, html: str, name: str = "text") -> DataFrame:
     """``df`` with the main text of the pages in ``html``; empty for a null, empty or textless page.
 
-    A column already named ``name`` is replaced.
+    Pages are read one at a time and whole, so a very long one takes memory for itself only; repeated rows get the
+    same text, and an empty table gives an empty one.  A column already named ``name`` is replaced.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

@@ -185,8 +185,9 @@ def with_language(df: DataFrame, text: str, labelled: DataFrame, language: str)
     """``df`` with ``lang_pred`` and ``score``, the language of each whole text and its mean probability.
 
     Learns from ``text`` and ``language`` of ``labelled`` only.  A null text and one without a letter is
-    ``und`` with score 0; if nothing is labelled, both are null for all others.  Columns already so named
-    are replaced.
+    ``und`` with score 0; if nothing is labelled, both are null for all others.  Of languages that are as likely the
+    first by name is taken.  Every row is judged by itself, so repeated rows get the same, and an empty table gives an
+    empty one.  Columns already so named are replaced.
     """
     sample = training_sample(labelled, text, language).collect()  # SAMPLE rows a language
     tagger = train([bytes(r.piece) for r in sample], [r.label for r in sample]) if sample else None

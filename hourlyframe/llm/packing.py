@@ -74,7 +74,7 @@ def pack(df: DataFrame, key: str, length: Column, buckets: int = BUCKETS, budget
 
     A batch holds as many texts of one bucket as ``budget`` tokens allow once padded, one at least: a text
     longer than the budget is a batch of its own.  A null length is 0, and texts without tokens share batches
-    as if they had one.  Keys only mix the order; null and repeated ones are fine.  Columns already
+    as if they had one.  Keys only mix the order; null and repeated ones are fine.  An empty table gives an empty one.  Columns already
     named like an added one are replaced.
     """
     added = ("tokens", "bucket", "padded", "batch", "place")

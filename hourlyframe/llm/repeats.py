@@ -283,7 +283,7 @@ def without_repeats(df: DataFrame, text: str, length: int = LENGTH, crowd: int =
     """``df`` with ``kept`` (the bytes that stay), ``n_removed`` and ``n_spans`` (runs of removed bytes).
 
     Strings are judged on the input, so all copies of a passage go, the first included.  Texts shorter
-    than ``length`` and null texts lose nothing; repeated rows count as copies of each other; columns
+    than ``length`` and null texts lose nothing; repeated rows count as copies of each other; an empty table gives an empty one; columns
     already named like an added one are replaced.  Bytes are removed wherever strings end, which can be
     inside a character.
     """

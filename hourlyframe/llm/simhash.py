@@ -131,6 +131,7 @@ def near_duplicates(df: DataFrame, key: str, text: str, width: int = 3, distance
     fingerprints at most ``distance`` bits apart, the row's own included.  A null text counts as empty;
     all texts without a word have fingerprint 0 and are linked like any other.  Null keys never become a
     component_id unless a component has no other; repeated rows are returned as often as they come.
+    A long text is hashed whole, with memory for its words; an empty table gives an empty one.
     """
     rows = landed(fingerprints(df, key, text, width), "simhash_fingerprints")
     distinct = landed(rows.groupBy("fingerprint").agg(F.min("key").alias("least")), "simhash_distinct")

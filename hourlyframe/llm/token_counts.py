@@ -93,8 +93,9 @@ def frequent_lengths(texts: DataFrame, proto: bytes) -> dict[str, int]:
 def with_token_counts(df: DataFrame, text: str, model_path: str, name: str = "n_tokens") -> DataFrame:
     """``df`` with the number of tokens of ``text``, without begin, end or added special tokens.
 
-    A null or empty text has none; special tokens' strings inside a text are ordinary text.  A column
-    already named ``name`` is replaced.  ``model_path`` is read once, here, and sent to the workers.
+    A null or empty text has none; special tokens' strings inside a text are ordinary text.  A very long text is
+    split into pre-tokens at once; repeated rows get the same count, and an empty table gives an empty one.  A
+    column already named ``name`` is replaced.  ``model_path`` is read once, here, and sent to the workers.
     """
     with open(model_path, "rb") as f:
         proto = f.read()

@@ -83,7 +83,7 @@ def nearest(df: DataFrame, key: str, vector: str, is_query: Column, k: int, scal
     Components are multiplied by ``scale`` and rounded down; the score is the integer product.  Ties go to
     the smaller key.  Rows with a null key and vectors that are null, empty or hold a null or non-finite
     component take no part; vectors of different lengths are not compared.  A repeated row counts each time.
-    Scores beyond the range of a long are returned as its ends.
+    Without queries or other rows the result is empty.  Scores beyond the range of a long are returned as its ends.
     """
     finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < math.inf))
     ready = landed(df.where(F.col(key).isNotNull() & (F.size(vector) > 0) & F.coalesce(finite, F.lit(False))).select(
