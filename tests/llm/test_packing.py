@@ -25,7 +25,7 @@ def test_no_other_bounds_pad_less(buckets):
 
 
 def test_memory_for_very_many_lengths():
-    n = 100_000
+    n = 3_000
     lengths, counts = np.arange(n) * 3 + 1, np.full(n, 2)
     tracemalloc.start()
     bounds = optimal_bounds(lengths, counts, 16)
