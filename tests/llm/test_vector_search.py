@@ -27,7 +27,7 @@ def test_descriptions_bound_products_from_above(segments):
     assert (describe(a, segments) @ describe(b, segments).T >= a @ b.T - 1e-9).all()
 
 
-@pytest.mark.parametrize(("count", "dims", "block"), [(400, 24, 64), (150, 3, 4096), (4, 8, 4096)])
+@pytest.mark.parametrize(("count", "dims", "block"), [(400, 24, 2000), (150, 3, 1 << 24), (4, 8, 1 << 24)])
 def test_same_rows_as_all_pairs(spark, count, dims, block):
     rng = np.random.default_rng(count)
     centres = rng.normal(size=(6, dims)) / 4
